@@ -115,8 +115,9 @@ def knn(
     rh = F.pmod(F.xxhash64(*[F.col(c) for c in r_ids]), F.lit(rb)).cast("int")
     q_cols = list(dict.fromkeys(groups + q_ids + ([exclude[0]] if exclude else []) + ["features"]))
     r_cols = list(dict.fromkeys(groups + r_ids + payload + ([exclude[1]] if exclude else []) + ["features"]))
-    q = queries.select(*q_cols).withColumn("_qb", qh).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
-    r = refs.select(*r_cols).withColumn("_rb", rh).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    # Fresh aliases: queries and references may derive from the same table.
+    q = queries.select(*[F.col(c).alias(c) for c in q_cols]).withColumn("_qb", qh).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
+    r = refs.select(*[F.col(c).alias(c) for c in r_cols]).withColumn("_rb", rh).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     fields = [_field(queries, c) for c in groups + q_ids]
     fields += [T.StructField(f"nb_{c}", _field(refs, c).dataType) for c in r_ids + payload]
     fields.append(T.StructField("distance", T.DoubleType()))
