@@ -347,21 +347,39 @@ def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int =
     return comm.join(label, "community").select("node", F.col("label").alias("community"))
 
 
-def network_features(directed: DataFrame, with_communities: bool = True) -> DataFrame:
+def network_features(directed: DataFrame, with_communities: bool = True, parallel: bool = True) -> DataFrame:
     """Per-country measures: degree, closeness, inverse eccentricity, PageRank, clustering, community.
 
     Nulls become 0 and the five measures round half-even to 6 decimals.
+    The measures are independent jobs; with ``parallel`` they are submitted
+    from separate threads so their many small rounds overlap on the
+    cluster, and each result is written to the checkpoint folder.
     """
-    und = undirected_edges(directed).persist()
+    from concurrent.futures import ThreadPoolExecutor
+
+    from harborcast.sources.tables import materialize
+
+    und = materialize(undirected_edges(directed), "undirected_edges")
     nodes = graph_nodes(directed)
-    deg = weighted_degree(directed)
-    ce = closeness_and_eccentricity(directed)
-    pr = pagerank(directed)
-    cl = weighted_clustering(und).withColumnRenamed("coefficient", "clustering")
-    out = nodes.join(deg, "node", "left").join(ce, "node", "left").join(pr, "node", "left").join(cl, "node", "left")
+    jobs = {
+        "degree": lambda: weighted_degree(directed),
+        "ce": lambda: closeness_and_eccentricity(directed),
+        "rank": lambda: pagerank(directed),
+        "clustering": lambda: weighted_clustering(und).withColumnRenamed("coefficient", "clustering"),
+    }
     if with_communities:
-        out = out.join(louvain_communities(und), "node", "left")
+        jobs["community"] = lambda: louvain_communities(und)
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            futures = {k: pool.submit(lambda f=f, k=k: materialize(f(), f"graph_{k}")) for k, f in jobs.items()}
+            parts = {k: fut.result() for k, fut in futures.items()}
     else:
+        parts = {k: materialize(f(), f"graph_{k}") for k, f in jobs.items()}
+    out = nodes
+    for k in ("degree", "ce", "rank", "clustering", "community"):
+        if k in parts:
+            out = out.join(parts[k], "node", "left")
+    if "community" not in parts:
         out = out.withColumn("community", F.lit(None).cast("string"))
 
     def r6(c):

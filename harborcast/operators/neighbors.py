@@ -13,13 +13,19 @@ Ties in distance go to the smaller reference id, everywhere the same way.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The block function runs in Python workers; ship this module's code with
+# it so executors need only NumPy and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QUERY_BLOCK_ROWS = 1024
 REF_BLOCK_ROWS = 16384
 CHUNK = 64
