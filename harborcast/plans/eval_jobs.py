@@ -148,3 +148,19 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     board = fs.ws.stored("model_leaderboard", lambda: metrics.model_leaderboard(leaderboard_scores(spark, base)))
     write_json_summary(board.where(F.col("rank") == 1), f"{fs.ws.root}/best_model_summary")
     return board
+
+
+def mutual_information_topk(spark: SparkSession, base: str, k: int = 40) -> DataFrame:
+    """Model features ranked by nearest-neighbour mutual information with the label on test rows."""
+    from harborcast.operators.information import mutual_information, top_features
+
+    fs = FeatureSpace.of(spark, base)
+    names = fs.model_names()
+    rows = fs.model_rows(fs.test()).select(
+        F.concat_ws("|", "join_key", F.col("year").cast("string")).alias("row_id"), F.col("label").alias("y"), "features"
+    )
+    name_arr = F.array(*[F.lit(n) for n in names])
+    long = rows.select("row_id", "y", F.posexplode("features").alias("p", "x")).select(
+        name_arr[F.col("p")].alias("feature"), F.xxhash64("row_id").alias("row_id"), "x", "y"
+    )
+    return top_features(mutual_information(long), k)
