@@ -8,25 +8,31 @@ convergence scalar to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborcast.functions.numeric import round_half_even
 
 from harborcast.operators.util import attach_row
-from harborcast.session import ensure_checkpoint_dir
 
 COST_EPS = 1e-6
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Checkpoint the round's state to the shared checkpoint folder.
+def _advance(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write a round's state under the checkpoint folder and read it back.
 
-    The state is referenced several times in the next round, so without a
-    cut its plan would grow geometrically with the round number.
+    The read-back table has no lineage to earlier rounds, so plans do not
+    grow with the round number; the convergence scalars are then one small
+    aggregate over the written table.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from harborcast.sources.tables import fresh_path
+
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    back = spark.read.parquet(path)
+    values = back.agg(*[expr.alias(k) for k, expr in metrics.items()]).first().asDict() if metrics else {}
+    return back, values
 
 
 def directed_edges(bilateral: DataFrame) -> DataFrame:
@@ -83,10 +89,9 @@ def connected_components(nodes: DataFrame, adj: DataFrame, max_rounds: int = 100
         nxt = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("chg")
         )
-        nxt = _cut(nxt, r)
-        changed = nxt.where(F.col("chg")).limit(1).count()
+        nxt, m = _advance(nxt, "components", changed=F.count_if(F.col("chg")))
         labels = nxt.select("node", "label")
-        if changed == 0:
+        if not m["changed"]:
             break
     return labels.withColumnRenamed("label", "component")
 
@@ -116,9 +121,10 @@ def pagerank(directed: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_
     out_w = directed.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_w"))
     share = directed.join(out_w.withColumnRenamed("node", "src"), "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")
-    ).persist()
+    )
+    share, _ = _advance(share, "pagerank_share")
     dangling_nodes = nodes.join(out_w, "node", "left_anti").withColumn("dangling", F.lit(True))
-    base = nodes.join(dangling_nodes, "node", "left").select("node", F.coalesce("dangling", F.lit(False)).alias("dangling")).persist()
+    base = nodes.join(dangling_nodes, "node", "left").select("node", F.coalesce("dangling", F.lit(False)).alias("dangling"))
     ranks = base.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     for r in range(1, max_rounds + 1):
         flow = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("node")).agg(
@@ -134,10 +140,9 @@ def pagerank(directed: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_
                 F.col("rank").alias("old"),
             )
         )
-        nxt = _cut(nxt, r)
-        err = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
+        nxt, m = _advance(nxt, "pagerank", err=F.sum(F.abs(F.col("rank") - F.col("old"))))
         ranks = nxt.select("node", "dangling", "rank")
-        if err < n * tol:
+        if m["err"] < n * tol:
             break
     return ranks.select("node", "rank")
 
@@ -148,7 +153,7 @@ def shortest_paths(members: DataFrame, adj: DataFrame, max_rounds: int = 10000)
     Multi-source Bellman-Ford: only pairs whose distance improved in the
     last round (the frontier) are relaxed in the next one.
     """
-    links = adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost")
+    links, _ = _advance(adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost"), "links")
     dist = members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
     frontier = dist
     for r in range(1, max_rounds + 1):
@@ -163,10 +168,10 @@ def shortest_paths(members: DataFrame, adj: DataFrame, max_rounds: int = 10000)
             F.least(F.coalesce("dist", F.lit(float("inf"))), F.coalesce("cand", F.lit(float("inf")))).alias("dist"),
             (F.col("cand") < F.coalesce("dist", F.lit(float("inf")))).alias("improved"),
         )
-        merged = _cut(merged, r)
+        merged, m = _advance(merged, "paths", improved=F.count_if(F.col("improved")))
         frontier = merged.where("improved").select("src", "dst", "dist")
         dist = merged.select("src", "dst", "dist")
-        if frontier.limit(1).count() == 0:
+        if not m["improved"]:
             break
     return dist
 
@@ -229,10 +234,10 @@ def sampled_closeness(directed: DataFrame, fraction: float = 0.25, seed: int = 4
             F.least(F.coalesce("dist", F.lit(float("inf"))), F.coalesce("cand", F.lit(float("inf")))).alias("dist"),
             (F.col("cand") < F.coalesce("dist", F.lit(float("inf")))).alias("improved"),
         )
-        merged = _cut(merged, r)
+        merged, m = _advance(merged, "paths", improved=F.count_if(F.col("improved")))
         frontier = merged.where("improved").select("src", "dst", "dist")
         dist = merged.select("src", "dst", "dist")
-        if frontier.limit(1).count() == 0:
+        if not m["improved"]:
             break
     # Distances are symmetric: a node's distance to each sampled source.
     per = dist.where(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("node")).agg(F.avg("dist").alias("mean_d"))
@@ -304,15 +309,14 @@ def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int =
     modularity rises, and the loop ends when a round moves nothing or
     stops improving.  Communities are labelled by their smallest node.
     """
-    adj = adjacency(undirected).select("u", "v", "weight")
-    adj = _cut(adj, 0)
+    adj, _ = _advance(adjacency(undirected).select("u", "v", "weight"), "louvain_adj")
     nodes = undirected.select(F.col("a").alias("node")).union(undirected.select(F.col("b").alias("node"))).distinct()
     two_m_row = adj.agg(F.sum("weight")).collect()[0][0]
-    comm = _cut(nodes.select("node", F.col("node").alias("community")), 0)
+    comm, _ = _advance(nodes.select("node", F.col("node").alias("community")), "louvain_init")
     if not two_m_row:
         return comm
     two_m = float(two_m_row)
-    k = _cut(adj.groupBy(F.col("u").alias("node")).agg(F.sum("weight").alias("k")), 0)
+    k, _ = _advance(adj.groupBy(F.col("u").alias("node")).agg(F.sum("weight").alias("k")), "louvain_k")
     best_q = _modularity(adj, k, comm, two_m)
     stale = 0
     for r in range(1, max_rounds + 1):
@@ -335,7 +339,7 @@ def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int =
         moved = comm.join(best, "node", "left").join(stay, "node", "left").select(
             "node", new_comm.alias("community"), (new_comm != F.col("community")).alias("moved")
         )
-        moved = _cut(moved, r)
+        moved, _ = _advance(moved, "louvain")
         q = _modularity(adj, k, moved, two_m)
         if q > best_q + 1e-12:
             best_q, comm, stale = q, moved.select("node", "community"), 0

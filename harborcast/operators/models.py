@@ -27,6 +27,20 @@ def as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col("features")))
 
 
+def training_layout(df: DataFrame) -> DataFrame:
+    """Vectors in a fixed partitioning and row order.
+
+    MLlib's sampling and optimisers see rows partition by partition, so the
+    same seed only reproduces a model when every partition holds the same
+    rows in the same order: hash-partition by the row key into a fixed
+    number of partitions and sort inside each.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [c for c in ("join_key", "year") if c in df.columns]
+    laid = df.repartition(n, *keys).sortWithinPartitions(*keys) if keys else df
+    return as_vectors(laid).withColumn("label", F.col("label").cast("double"))
+
+
 def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000):
     """L2 logistic regression with inverse strength C against the weighted log-loss sum.
 
@@ -39,7 +53,7 @@ def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000):
         featuresCol="vec", labelCol="label", weightCol="weight", regParam=1.0 / (c * total_w), elasticNetParam=0.0,
         standardization=False, maxIter=max_iter, family="binomial", tol=1e-6,
     )
-    return lr.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    return lr.fit(training_layout(train))
 
 
 def fit_random_forest(train: DataFrame, seed: int = SEED, trees: int = 150, depth: int = 3, min_rows: int = 500):
@@ -47,7 +61,7 @@ def fit_random_forest(train: DataFrame, seed: int = SEED, trees: int = 150, dept
         featuresCol="vec", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
         minInstancesPerNode=min_rows, featureSubsetStrategy="0.1", impurity="gini", bootstrap=True, seed=seed,
     )
-    return rf.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    return rf.fit(training_layout(train))
 
 
 def fit_extra_trees(train: DataFrame, seed: int = SEED, trees: int = 200, depth: int = 3):
@@ -60,7 +74,7 @@ def fit_extra_trees(train: DataFrame, seed: int = SEED, trees: int = 200, depth:
         featuresCol="vec", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="0.1", impurity="gini", bootstrap=False, subsamplingRate=1.0, maxBins=8, seed=seed,
     )
-    return rf.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    return rf.fit(training_layout(train))
 
 
 def fit_boosted_trees(train: DataFrame, seed: int = SEED):
@@ -73,7 +87,7 @@ def fit_boosted_trees(train: DataFrame, seed: int = SEED):
         featuresCol="vec", labelCol="label", weightCol="weight", maxIter=100, maxDepth=2, stepSize=0.05,
         subsamplingRate=0.5, featureSubsetStrategy="0.1", lossType="logistic", seed=seed,
     )
-    return gbt.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    return gbt.fit(training_layout(train))
 
 
 def fit_mlp(train: DataFrame, seed: int = SEED, max_iter: int = 500):
@@ -86,7 +100,7 @@ def fit_mlp(train: DataFrame, seed: int = SEED, max_iter: int = 500):
     mlp = MultilayerPerceptronClassifier(
         featuresCol="vec", labelCol="label", layers=[width, 16, 8, 2], maxIter=max_iter, seed=seed, solver="l-bfgs",
     )
-    return mlp.fit(as_vectors(train).withColumn("label", F.col("label").cast("double")))
+    return mlp.fit(training_layout(train))
 
 
 def score_column(df: DataFrame) -> DataFrame:

@@ -41,15 +41,18 @@ def _test_scores(spark, base) -> DataFrame:
 def knn_classify(spark: SparkSession, base: str, k: int = KNN_K) -> DataFrame:
     """Share of disrupted rows among each test row's k nearest training rows (exact, ties by key)."""
     fs = FeatureSpace.of(spark, base)
-    train = fs.model_rows(fs.train())
-    test = fs.model_rows(fs.test())
-    n_train = train.count()
-    kk = min(k, n_train)
-    nb = neighbors.knn(test, train, kk, ["join_key", "year"], ["join_key", "year"], payload=["label"])
-    score = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
-    return test.select("join_key", "year", "label").join(score, ["join_key", "year"], "left").select(
-        "join_key", "year", "label", "score"
-    )
+
+    def build():
+        train = fs.model_rows(fs.train())
+        test = fs.model_rows(fs.test())
+        kk = min(k, train.count())
+        nb = neighbors.knn(test, train, kk, ["join_key", "year"], ["join_key", "year"], payload=["label"])
+        score = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
+        return test.select("join_key", "year", "label").join(score, ["join_key", "year"], "left").select(
+            "join_key", "year", "label", "score"
+        )
+
+    return fs.ws.stored(f"knn_scores_{k}", build)
 
 
 def approx_knn_classify(spark: SparkSession, base: str, k: int = KNN_K, n_tables: int = 3, bucket_length: float = 4.0, seed: int = 11) -> DataFrame:

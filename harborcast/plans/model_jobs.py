@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import features as fx
-from harborcast.operators import metrics, models, neighbors
-from harborcast.plans.eval_jobs import KNN_K
+from harborcast.operators import metrics, models
+from harborcast.plans.eval_jobs import knn_classify
 from harborcast.plans.feature_jobs import FeatureSpace
 
 FITTERS = {
@@ -25,24 +27,33 @@ FITTERS = {
 }
 
 
-def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = False) -> DataFrame:
+def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = True) -> DataFrame:
+    """Fit one classifier on the augmented training rows and score the test rows (stored once).
+
+    The fitted model and its ordered feature names are saved under the
+    workspace and the saved model is reloaded for scoring, so the scores
+    are those of the persisted model.
+    """
     fs = FeatureSpace.of(spark, base)
     fit, loader = FITTERS[kind]
-    train = fs.augmented_train().persist()
-    model = fit(train)
-    test = fs.model_rows(fs.test()).select("join_key", "year", "label", "features")
-    if save:
-        path = f"{fs.ws.root}/models/{kind}"
-        model.write().overwrite().save(path)
-        names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
-        names.write.mode("overwrite").parquet(f"{path}_features")
-        model = loader.load(path)
-    return models.score(model, test).select("join_key", "year", "label", "score")
+
+    def build():
+        model = fit(fs.augmented_train())
+        test = fs.model_rows(fs.test()).select("join_key", "year", "label", "features")
+        if save:
+            path = f"{fs.ws.root}/models/{kind}"
+            model.write().overwrite().save(path)
+            names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
+            names.write.mode("overwrite").parquet(f"{path}_features")
+            model = loader.load(path)
+        return models.score(model, test).select("join_key", "year", "label", "score")
+
+    return fs.ws.stored(f"test_scores_{kind}", build)
 
 
 def fit_logistic(spark, base):
     """Weighted L2 logistic regression; the model and its feature names are saved and reloaded to score."""
-    return _fit_and_score(spark, base, "logistic", save=True)
+    return _fit_and_score(spark, base, "logistic")
 
 
 def fit_random_forest(spark, base):
@@ -55,7 +66,7 @@ def fit_extra_trees(spark, base):
 
 def fit_boosted_trees(spark, base):
     """Boosted trees; the model is saved for the confidence tiers of what-if scoring."""
-    return _fit_and_score(spark, base, "boosted_trees", save=True)
+    return _fit_and_score(spark, base, "boosted_trees")
 
 
 def fit_mlp(spark, base):
@@ -80,17 +91,22 @@ def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic")
     """Out-of-time AUC: fold i validates on the (i+1)-th training year and trains on all earlier years."""
     fs = FeatureSpace.of(spark, base)
     fit, _ = FITTERS[kind]
-    rows = []
-    for fold, val_year, years in _folds(fs):
-        tr = _fold_train(fs, years).persist()
+
+    def one_fold(spec):
+        fold, val_year, years = spec
+        tr = _fold_train(fs, years)
         val = fs.model_rows(fs.train()).where(F.col("year") == val_year).select("join_key", "year", "label", "features")
-        n_train, n_val = tr.count(), val.count()
+        counts = tr.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
+        vc = val.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
         auc = None
-        if n_train and val.select("label").distinct().count() == 2 and tr.select("label").distinct().count() == 2:
+        if counts["n"] and counts["c"] == 2 and vc["c"] == 2:
             scored = models.score(fit(tr), val).withColumn("model", F.lit(kind))
             auc = metrics.roc_auc_gini(scored).collect()[0]["auc"]
-        rows.append((fold, val_year, n_train, n_val, auc))
-        tr.unpersist()
+        return (fold, val_year, counts["n"], vc["n"], auc)
+
+    # Folds are independent fits: submit them together so their jobs overlap.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        rows = list(pool.map(one_fold, _folds(fs)))
     valid = [r[4] for r in rows if r[4] is not None]
     mean = sum(valid) / len(valid) if valid else None
     return spark.createDataFrame(
@@ -106,18 +122,17 @@ def train_and_select(spark: SparkSession, base: str) -> DataFrame:
     held-out AUC (ties by model name).
     """
     fs = FeatureSpace.of(spark, base)
-    results = []
-    for kind in FITTERS:
+
+    def evaluate(kind):
         scored = _fit_and_score(spark, base, kind).withColumn("model", F.lit(kind))
         auc = metrics.roc_auc_gini(scored).collect()
         cv = expanding_window_cv(spark, base, kind).select("mean_auc").first()
-        results.append((kind, cv[0] if cv else None, auc[0]["auc"] if auc else None))
-    train = fs.model_rows(fs.train())
-    test = fs.model_rows(fs.test())
-    k = min(KNN_K, train.count())
-    nb = neighbors.knn(test, train, k, ["join_key", "year"], ["join_key", "year"], payload=["label"])
-    knn_scores = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
-    knn_scored = test.select("join_key", "year", "label").join(knn_scores, ["join_key", "year"]).withColumn("model", F.lit("knn"))
+        return (kind, cv[0] if cv else None, auc[0]["auc"] if auc else None)
+
+    # The classifiers train independently: overlap their jobs on the cluster.
+    with ThreadPoolExecutor(max_workers=len(FITTERS)) as pool:
+        results = list(pool.map(evaluate, list(FITTERS)))
+    knn_scored = knn_classify(spark, base).withColumn("model", F.lit("knn"))
     knn_auc = metrics.roc_auc_gini(knn_scored).collect()
     results.append(("knn", None, knn_auc[0]["auc"] if knn_auc else None))
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], [-ord(ch) for ch in r[0]]), default=None)
