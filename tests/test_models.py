@@ -17,7 +17,7 @@ def planted(spark):
     x = rng.normal(size=(n, d))
     logit = -3.0 + 1.8 * x[:, 0] - 1.2 * x[:, 1]
     y = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(int)
-    rows = [(f"p{i}", 2000 + i % 7, int(y[i]), 1.0 + y[i], [float(v) for v in x[i]]) for i in range(n)]
+    rows = [(f"p{i}", 2000 + i % 7, int(y[i]), float(1.0 + y[i]), [float(v) for v in x[i]]) for i in range(n)]
     df = spark.createDataFrame(rows, "join_key string, year int, label int, weight double, features array<double>")
     return df.where(F.col("year") <= 2004), df.where(F.col("year") > 2004)
 
