@@ -310,6 +310,52 @@ SELECT k.country_key, CAST(k.year AS INTEGER) AS year, a.m.v AS lsci_index, b.v
 FROM k LEFT JOIN a USING (country_key, year) LEFT JOIN b USING (country_key, year) LEFT JOIN c USING (country_key, year)
 """
 
+_CY_CTES = dict(
+    ci=CLEAN_COUNTRY_INDEX, wi=CLEAN_WIDE_INDICATOR, bi=CLEAN_BILATERAL_INDEX,
+    a=f"SELECT {key('country_name')} AS country_key, year, max({{'o': quarter_date, 'v': lsci_index}}) FILTER (WHERE lsci_index IS NOT NULL) AS m FROM ci GROUP BY 1, 2",
+    b=f"SELECT {key('country_name')} AS country_key, year, max(CAST(container_traffic AS DOUBLE)) AS v FROM wi GROUP BY 1, 2",
+    c=f"SELECT {key('from_country')} AS country_key, year, max({{'o': period, 't': to_country, 'v': connectivity_index}}) FILTER (WHERE connectivity_index IS NOT NULL) AS m FROM bi GROUP BY 1, 2",
+    k="SELECT country_key, year FROM a UNION SELECT country_key, year FROM b UNION SELECT country_key, year FROM c",
+    cy="""SELECT k.country_key, CAST(k.year AS INTEGER) AS year, a.m.v AS lsci_index, b.v AS container_traffic, c.m.v AS connectivity_index
+      FROM k LEFT JOIN a USING (country_key, year) LEFT JOIN b USING (country_key, year) LEFT JOIN c USING (country_key, year)""",
+)
+
+COUNTRY_FANOUT = _with(
+    **_MASTER_CTES, **_CY_CTES,
+    ports=f"SELECT join_key, {key('country')} AS c FROM master WHERE country IS NOT NULL",
+    keys="SELECT DISTINCT country_key FROM cy",
+    best="""SELECT p.c, min({'r': CASE WHEN p.c = keys.country_key THEN 0 ELSE 1 END, 'k': keys.country_key}) AS b
+      FROM (SELECT DISTINCT c FROM ports) p JOIN keys
+        ON length(p.c) > 0 AND length(keys.country_key) > 0
+       AND (contains(p.c, keys.country_key) OR contains(keys.country_key, p.c))
+      GROUP BY p.c""",
+) + """
+SELECT p.join_key, cy.year, cy.lsci_index AS country__lsci_index, cy.container_traffic AS country__container_traffic,
+  cy.connectivity_index AS country__connectivity_index
+FROM ports p JOIN best USING (c) JOIN cy ON cy.country_key = best.b.k
+"""
+
+_YEARLY_CTES = dict(
+    **_MASTER_CTES, ids=_IDS,
+    da=CLEAN_DAILY_ACTIVITY, dt=CLEAN_DAILY_TRANSITS, pq=CLEAN_PORT_INDEX, inc=CLEAN_INCIDENTS,
+    dis=CLEAN_DISRUPTIONS, ex=_EXPLODE, dy=_EXPAND.format(src="ex"), lnk=CLEAN_EVENT_LINKS, pr=_PE_RESOLVED,
+    py=_EXPAND.format(src="pr"),
+    obs=f"""
+      SELECT ids.join_key, CAST(year(da.date) AS INTEGER) AS year FROM da JOIN ids ON {strip('da.port_id')} = ids.port_id WHERE da.date IS NOT NULL
+      UNION ALL SELECT ids.join_key, CAST(year(dt.date) AS INTEGER) FROM dt JOIN ids ON {strip('dt.port_id')} = ids.port_id WHERE dt.date IS NOT NULL
+      UNION ALL SELECT m.join_key, pq.year FROM pq JOIN master m ON lower({strip("replace(split_part(pq.port_name, ',', -1), '\"', '')")}) = m.join_key
+      UNION ALL SELECT m.join_key, CAST(year(inc.date) AS INTEGER) FROM inc JOIN master m ON {key('inc.location_desc')} = m.join_key WHERE inc.date IS NOT NULL
+      UNION ALL SELECT join_key, year FROM dy
+      UNION ALL SELECT join_key, year FROM py""",
+)
+
+PANEL_SPINE = _with(**_YEARLY_CTES) + """
+SELECT p.join_key, CAST(unnest(range(b.lo, b.hi + 1)) AS INTEGER) AS year, m.port_name
+FROM (SELECT DISTINCT join_key FROM obs) p
+CROSS JOIN (SELECT min(year) AS lo, max(year) AS hi FROM obs) b
+LEFT JOIN master m ON m.join_key = p.join_key
+"""
+
 _DIRECTED = _with(
     bi=CLEAN_BILATERAL_INDEX,
     d="SELECT from_country AS src, to_country AS dst, avg(connectivity_index) AS weight FROM bi GROUP BY 1, 2 HAVING avg(connectivity_index) > 0",
@@ -347,6 +393,8 @@ _SQL = {
     "expand_event_years": EXPAND_EVENT_YEARS,
     "events_yearly": EVENTS_YEARLY,
     "country_yearly_last": COUNTRY_YEARLY_LAST,
+    "country_fanout": COUNTRY_FANOUT,
+    "panel_spine": PANEL_SPINE,
     "graph_edges": GRAPH_EDGES,
     "weighted_degree": WEIGHTED_DEGREE,
 }

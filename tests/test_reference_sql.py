@@ -18,10 +18,12 @@ def _jobs_with_sql():
     return sorted(n for n in reference_sql() if n in JOBS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", _jobs_with_sql())
-def test_matches_reference_sql(spark, sf001, name):
-    cols_s, rows_s = spark_rows(JOBS[name](spark, sf001))
-    cols_d, rows_d = duck_rows(sf001, reference_sql()[name])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    base = f"{data_root}/{folder}"
+    cols_s, rows_s = spark_rows(JOBS[name](spark, base))
+    cols_d, rows_d = duck_rows(base, reference_sql()[name])
     assert cols_s == cols_d
     ok, why = same_rows(rows_s, rows_d)
     assert ok, why
