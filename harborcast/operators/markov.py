@@ -119,3 +119,38 @@ def markov_benchmark(trans: DataFrame, forecast: DataFrame) -> DataFrame:
         F.when(denom > 0, 2.0 * F.col("tp") / denom).otherwise(0.0).alias("f1"),
         "p01", "p11",
     )
+
+
+def markov_single_series(train: DataFrame, test: DataFrame, laplace: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Transition matrix and benchmark for one ordered series of (position, state) rows.
+
+    Adjacent positions are paired by a self-join on ``position - 1`` rather
+    than a window over the whole series, which would run in one task.
+    Predictions use the observed previous state; the first test row follows
+    the last training state, and an empty training series starts from 0.
+    """
+
+    def pairs(df: DataFrame) -> DataFrame:
+        prev = df.select((F.col("position") + 1).alias("position"), F.col("state").alias("prev"))
+        return df.join(prev, "position")
+
+    tr = train.select(F.col("position").cast("long"), binary_state("state").alias("state"))
+    counts = pairs(tr).groupBy(F.col("prev").alias("from_state"), F.col("state").alias("to_state")).agg(F.count(F.lit(1)).alias("n"))
+    grid = _grid(train.sparkSession).join(counts, ["from_state", "to_state"], "left").select(
+        "from_state", "to_state", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    )
+    row_total = F.sum("n").over(Window.partitionBy("from_state"))
+    trans = grid.select("from_state", "to_state", "n", ((F.col("n") + laplace) / (row_total + 2.0 * laplace)).alias("probability"))
+    last = tr.agg(F.max_by("state", "position").alias("s0"))
+    te = test.select(F.col("position").cast("long"), binary_state("state").alias("state"))
+    first_pos = te.agg(F.min("position").alias("p0"))
+    prev = te.select((F.col("position") + 1).alias("position"), F.col("state").alias("prev"))
+    joined = attach_row(attach_row(te.join(prev, "position", "left"), first_pos), last)
+    start = F.coalesce(F.col("s0"), F.lit(0))
+    observed_prev = F.when(F.col("position") == F.col("p0"), start).otherwise(F.coalesce(F.col("prev"), start))
+    pol = _policy(trans).select("g0", "g1")
+    fc = attach_row(joined.withColumn("obs_prev", observed_prev), pol).select(
+        F.lit("series").alias("entity"), F.col("position").alias("period"), F.col("state").alias("actual"),
+        F.when(F.col("obs_prev") == 1, F.col("g1")).otherwise(F.col("g0")).alias("predicted"),
+    )
+    return trans, markov_benchmark(trans, fc)

@@ -10,9 +10,14 @@ fall in the same bucket, so ties are handled inside one window.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 256
+
 
 def _bucket_bounds(df: DataFrame, groups: list[str], value: str, n_buckets: int) -> DataFrame:
     qs = [i / n_buckets for i in range(1, n_buckets)]
@@ -26,14 +31,24 @@ def prefix_totals(
     bucket_value: Column,
     order: list[Column],
     sums: dict[str, Column],
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running totals ``sums`` in ``order`` within each group.
 
     ``bucket_value`` must be non-decreasing along ``order`` (for a
     descending score order pass ``-score``).  Adds one column per entry of
-    ``sums`` (named by its key).
+    ``sums`` (named by its key).  By default the bucket count follows the
+    row count (about a million rows per window task); one bucket needs
+    no bounds and no offsets.
     """
+    if n_buckets is None:
+        n_buckets = min(MAX_BUCKETS, max(1, math.ceil(df.count() / ROWS_PER_BUCKET)))
+    if n_buckets <= 1:
+        w = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = df
+        for name, expr in sums.items():
+            out = out.withColumn(name, F.sum(expr).over(w))
+        return out
     base = df.withColumn("_bv", bucket_value.cast("double"))
     for name, expr in sums.items():
         base = base.withColumn(f"_v_{name}", expr)

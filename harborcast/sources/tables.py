@@ -62,6 +62,13 @@ class SourceSet:
             self._cache[name] = self.spark.read.parquet(self.path(name)) if self.has(name) else None
         return self._cache[name]
 
+    def first_of(self, *candidates: str) -> DataFrame | None:
+        """The first candidate table that exists (for sources delivered under several names)."""
+        for name in candidates:
+            if self.has(name):
+                return self.get(name)
+        return None
+
     def require(self, name: str) -> DataFrame:
         df = self.get(name)
         if df is None:
@@ -96,9 +103,9 @@ def csv_preamble_scan(spark: SparkSession, path: str, skip_lines: int = 4) -> Da
     head = numbered.orderBy("_n").limit(skip_lines + 1).collect()[-1]
     header = next(iter(__import__("csv").reader([head["value"]])))
     names = normalize_headers([h if h else f"unnamed_{i}" for i, h in enumerate(header)])
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    ddl = ", ".join(f"`{n}` STRING" for n in names)
     body = numbered.where(F.col("_n") > F.lit(head["_n"]))
-    parsed = body.select(F.from_csv("value", schema.simpleString(), {"escape": '"'}).alias("r"))
+    parsed = body.select(F.from_csv(F.col("value"), F.lit(ddl), {"escape": '"'}).alias("r"))
     return parsed.select("r.*")
 
 
