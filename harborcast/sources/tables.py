@@ -6,6 +6,7 @@ cover the delivery formats of the original sources.  All readers are lazy.
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 from dataclasses import dataclass, field
@@ -101,7 +102,7 @@ def csv_preamble_scan(spark: SparkSession, path: str, skip_lines: int = 4) -> Da
     # The ids grow with file position, so the header is the (skip_lines+1)-th
     # smallest id; a top-k finds it without sorting the file.
     head = numbered.orderBy("_n").limit(skip_lines + 1).collect()[-1]
-    header = next(iter(__import__("csv").reader([head["value"]])))
+    header = next(csv.reader([head["value"]]))
     names = normalize_headers([h if h else f"unnamed_{i}" for i, h in enumerate(header)])
     ddl = ", ".join(f"`{n}` STRING" for n in names)
     body = numbered.where(F.col("_n") > F.lit(head["_n"]))
