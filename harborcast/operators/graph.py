@@ -353,32 +353,42 @@ def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int =
     return comm.join(label, "community").select("node", F.col("label").alias("community"))
 
 
-def network_features(directed: DataFrame, with_communities: bool = True, parallel: bool = True) -> DataFrame:
-    """Per-country measures: degree, closeness, inverse eccentricity, PageRank, clustering, community.
-
-    Nulls become 0 and the five measures round half-even to 6 decimals.
-    The measures are independent jobs; with ``parallel`` they are submitted
-    from separate threads so their many small rounds overlap on the
-    cluster, and each result is written to the checkpoint folder.
-    """
+GRAPH_PARTS = ("degree", "ce", "rank", "clustering", "community")
+
+
+def graph_part(name: str, directed: DataFrame, undirected: DataFrame) -> DataFrame:
+    """One per-node measure table: degree, ce (closeness and score), rank, clustering or community."""
+    if name == "degree":
+        return weighted_degree(directed)
+    if name == "ce":
+        return closeness_and_eccentricity(directed)
+    if name == "rank":
+        return pagerank(directed)
+    if name == "clustering":
+        return weighted_clustering(undirected).withColumnRenamed("coefficient", "clustering")
+    if name == "community":
+        return louvain_communities(undirected)
+    raise ValueError(f"unknown graph measure {name!r}")
+
+
+def compute_parts(directed: DataFrame, names: list[str], parallel: bool = True) -> dict[str, DataFrame]:
+    """Materialise the named measures; with ``parallel`` their jobs are submitted from separate
+    threads so the many small rounds of the iterative ones overlap on the cluster."""
     und = materialize(undirected_edges(directed), "undirected_edges")
-    nodes = graph_nodes(directed)
-    jobs = {
-        "degree": lambda: weighted_degree(directed),
-        "ce": lambda: closeness_and_eccentricity(directed),
-        "rank": lambda: pagerank(directed),
-        "clustering": lambda: weighted_clustering(und).withColumnRenamed("coefficient", "clustering"),
-    }
-    if with_communities:
-        jobs["community"] = lambda: louvain_communities(und)
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-            futures = {k: pool.submit(lambda f=f, k=k: materialize(f(), f"graph_{k}")) for k, f in jobs.items()}
-            parts = {k: fut.result() for k, fut in futures.items()}
-    else:
-        parts = {k: materialize(f(), f"graph_{k}") for k, f in jobs.items()}
+
+    def run(name: str) -> DataFrame:
+        return materialize(graph_part(name, directed, und), f"graph_{name}")
+
+    if parallel and len(names) > 1:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            return dict(zip(names, pool.map(run, names)))
+    return {n: run(n) for n in names}
+
+
+def assemble_features(nodes: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
+    """Join the measure tables onto the node list: nulls become 0, measures round to 6 decimals."""
     out = nodes
-    for k in ("degree", "ce", "rank", "clustering", "community"):
+    for k in GRAPH_PARTS:
         if k in parts:
             out = out.join(parts[k], "node", "left")
     if "community" not in parts:
@@ -396,3 +406,9 @@ def network_features(directed: DataFrame, with_communities: bool = True, paralle
         r6("clustering").alias("net_clustering"),
         F.coalesce(F.col("community"), F.lit("0")).alias("net_community"),
     )
+
+
+def network_features(directed: DataFrame, with_communities: bool = True, parallel: bool = True) -> DataFrame:
+    """Per-country measures: degree, closeness, inverse eccentricity, PageRank, clustering, community."""
+    names = [n for n in GRAPH_PARTS if with_communities or n != "community"]
+    return assemble_features(graph_nodes(directed), compute_parts(directed, names, parallel))

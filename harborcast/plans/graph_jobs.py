@@ -22,15 +22,19 @@ def largest_component(spark, base):
 
 
 def weighted_degree(spark, base):
-    return graph.weighted_degree(_edges(spark, base))
+    return _part(spark, base, "degree")
+
+
+def _part(spark, base, name):
+    return Workspace.of(spark, base).graph_parts([name])[name]
 
 
 def pagerank(spark, base):
-    return graph.pagerank(_edges(spark, base))
+    return _part(spark, base, "rank")
 
 
 def closeness(spark, base):
-    return graph.closeness(_edges(spark, base))
+    return _part(spark, base, "ce").select("node", "closeness")
 
 
 def sampled_closeness(spark, base):
@@ -38,15 +42,15 @@ def sampled_closeness(spark, base):
 
 
 def inverse_eccentricity(spark, base):
-    return graph.inverse_eccentricity(_edges(spark, base))
+    return _part(spark, base, "ce").select("node", "score")
 
 
 def weighted_clustering(spark, base):
-    return graph.weighted_clustering(graph.undirected_edges(_edges(spark, base)))
+    return _part(spark, base, "clustering").withColumnRenamed("clustering", "coefficient")
 
 
 def louvain_communities(spark, base):
-    return graph.louvain_communities(graph.undirected_edges(_edges(spark, base)))
+    return _part(spark, base, "community")
 
 
 def network_features(spark, base):

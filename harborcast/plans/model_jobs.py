@@ -17,6 +17,7 @@ from harborcast.operators import features as fx
 from harborcast.operators import metrics, models
 from harborcast.plans.eval_jobs import knn_classify
 from harborcast.plans.feature_jobs import FeatureSpace
+from harborcast.sources.tables import new_attempt
 
 FITTERS = {
     "logistic": (models.fit_logistic, LogisticRegressionModel),
@@ -41,11 +42,11 @@ def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = True)
         model = fit(fs.augmented_train())
         test = fs.model_rows(fs.test()).select("join_key", "year", "label", "features")
         if save:
-            path = f"{fs.ws.root}/models/{kind}"
-            model.write().overwrite().save(path)
+            path = new_attempt(f"{fs.ws.root}/models/{kind}")
+            model.write().save(f"{path}/model")
             names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
-            names.write.mode("overwrite").parquet(f"{path}_features")
-            model = loader.load(path)
+            names.write.parquet(f"{path}/features")
+            model = loader.load(f"{path}/model")
         return models.score(model, test).select("join_key", "year", "label", "score")
 
     return fs.ws.stored(f"test_scores_{kind}", build)

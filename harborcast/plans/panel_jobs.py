@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from harborcast.operators import events, panel
 from harborcast.operators.clean import clean_disruptions
 from harborcast.plans.workspace import Workspace
+import uuid
+
 from harborcast.sources.tables import list_dir, table_complete, write_table
 
 
@@ -92,7 +94,8 @@ def event_latest_versions(spark: SparkSession, base: str, table_path: str | None
 
     Without Delta's MERGE, the upsert is a union of the current table and
     the new rows, reduced to the latest version per key, written as a new
-    version folder; the newest complete version is the table.  Re-running
+    version folder (older versions are kept, never deleted); the newest
+    complete version is the table.  Re-running
     with the same or older rows yields the same content.
     """
     ws = Workspace.of(spark, base)
@@ -105,13 +108,15 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame) -> DataFra
     """Merge rows into the versioned table at ``path`` keeping the latest row per ``event_id``."""
     versions = []
     for name in list_dir(spark, path):
-        if name.startswith("v=") and table_complete(spark, f"{path}/{name}"):
-            versions.append(int(name[2:]))
-    current = max(versions) if versions else 0
+        parts = name.split("-")
+        if len(parts) == 3 and parts[0] == "version" and table_complete(spark, f"{path}/{name}"):
+            versions.append((int(parts[1]), name))
+    current = max(versions) if versions else None
     merged = updates
     if current:
-        merged = spark.read.parquet(f"{path}/v={current}").unionByName(updates)
+        merged = spark.read.parquet(f"{path}/{current[1]}").unionByName(updates)
     latest = events.latest_event_versions(merged)
-    nxt = f"{path}/v={current + 1}"
+    number = (current[0] if current else 0) + 1
+    nxt = f"{path}/version-{number:09d}-{uuid.uuid4().hex[:12]}"
     write_table(latest, nxt)
     return spark.read.parquet(nxt)

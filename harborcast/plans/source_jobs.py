@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harborcast.operators import clean
 from harborcast.plans.workspace import Workspace
-from harborcast.sources.tables import table_complete, write_table
+from harborcast.sources.tables import complete_attempts, write_attempt
 
 
 def _cleaned(spark: SparkSession, base: str, job: str) -> DataFrame:
@@ -74,9 +74,10 @@ def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None)
 
     A job whose output folder is complete (has its _SUCCESS marker) is
     skipped, so a rerun after a stop resumes with the unfinished jobs; an
-    unfinished folder is overwritten as a whole, never appended to, so no
-    row is written twice.  Missing sources are skipped and reported by
-    their absence.  Returns (job, rows) read back from the written tables.
+    unfinished attempt is ignored and a new one written beside it, so no
+    row is counted twice and nothing is deleted.  Missing sources are
+    skipped and reported by their absence.  Returns (job, rows) read back
+    from the written tables.
     """
     ws = Workspace.of(spark, base)
     root = (out_dir or f"{ws.root}/prepared").rstrip("/")
@@ -85,11 +86,9 @@ def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None)
         raw = ws.src.get(table)
         if raw is None:
             continue
-        path = f"{root}/{job}"
-        if not table_complete(spark, path):
-            cleaned = fn(raw)
-            # Writing against the declared (cleaned) schema; read-back keeps it.
-            write_table(cleaned, path)
+        done = complete_attempts(spark, f"{root}/{job}")
+        # Each job writes its declared (cleaned) schema; the read-back keeps it.
+        path = done[0] if done else write_attempt(fn(raw), f"{root}/{job}")
         rows.append((job, path))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(j).alias("job"), "rows") for j, p in rows]
     if not parts:

@@ -15,7 +15,7 @@ from harborcast.operators import mitigation as mg
 from harborcast.operators import whatif as wi
 from harborcast.operators.features import select_positions
 from harborcast.plans.feature_jobs import FeatureSpace
-from harborcast.sources.tables import write_json_summary
+from harborcast.sources.tables import write_attempt, write_json_summary
 
 SNAPSHOT_FROM = 2021
 NEIGHBOURS = 50
@@ -325,8 +325,11 @@ def greedy_mitigation_plan(spark: SparkSession, base: str, rounds: int = PLAN_RO
         steps.append((step, p["join_key"], float(p["gain"]), float(remaining), fraction, float(p["confidence"])))
         funded.append(p["join_key"])
     plan = spark.createDataFrame(steps, "step int, join_key string, marginal_reduction double, remaining_risk double, fraction double, confidence double")
-    path = f"{w.ws.root}/greedy_plan"
-    plan.write.mode("overwrite").parquet(path)
-    summary = spark.createDataFrame([(start_risk, len(steps))], "starting_risk double, steps int")
-    write_json_summary(summary.withColumn("plan", F.lit(None).cast("string")), f"{w.ws.root}/greedy_plan_summary")
+    path = write_attempt(plan, f"{w.ws.root}/greedy_plan")
+    summary = spark.createDataFrame([(start_risk, steps_struct(steps))], "starting_risk double, steps array<struct<step:int,join_key:string,marginal_reduction:double,remaining_risk:double,fraction:double,confidence:double>>")
+    write_json_summary(summary, f"{w.ws.root}/greedy_plan_summary")
     return spark.read.parquet(path)
+
+
+def steps_struct(steps: list[tuple]) -> list[tuple]:
+    return [tuple(s) for s in steps]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from harborcast.operators import clean, entities, events, graph, panel, rollups
 from harborcast.session import work_path
-from harborcast.sources.tables import SourceSet, table_complete, write_table
+from harborcast.sources.tables import SourceSet, read_or_write
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
@@ -49,14 +49,7 @@ class Workspace:
 
     def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Build, write under the workspace folder and read back; reuse a complete earlier write."""
-
-        def make():
-            path = f"{self.root}/{name}"
-            if not table_complete(self.spark, path):
-                write_table(build(), path, partition_by=partition_by)
-            return self.spark.read.parquet(path)
-
-        return self.memo(name, make)
+        return self.memo(name, lambda: read_or_write(self.spark, f"{self.root}/{name}", build, partition_by))
 
     # Cleaned sources --------------------------------------------------------------
     def cleaned(self, job: str) -> DataFrame | None:
@@ -70,40 +63,35 @@ class Workspace:
 
     # Entities and roll-ups ----------------------------------------------------------
     def master(self) -> DataFrame:
-        return self.memo(
+        """The port master, written once: every roll-up and the panel resolve against it."""
+        return self.stored(
             "port_master",
             lambda: entities.port_master(
                 self.cleaned("clean_port_registry"), self.cleaned("clean_gazetteer"), self.cleaned("clean_chokepoint_registry")
             ),
         )
 
-    def activity_yearly(self) -> DataFrame | None:
-        def make():
-            d = self.cleaned("clean_daily_activity")
-            return None if d is None else rollups.activity_yearly(d, self.master())
+    def _rollup(self, name: str, source_job: str, fn) -> DataFrame | None:
+        """A (join_key, year) roll-up of a cleaned source, written once and read back.
 
-        return self.memo("activity_yearly", make)
+        Roll-ups are small (ports x years) and feed the spine, the panel and
+        the coverage report; storing them keeps the daily facts to one scan.
+        """
+        if self.cleaned(source_job) is None:
+            return None
+        return self.stored(name, lambda: fn(self.cleaned(source_job), self.master()))
 
-    def transit_yearly(self) -> DataFrame | None:
-        def make():
-            d = self.cleaned("clean_daily_transits")
-            return None if d is None else rollups.transit_yearly(d, self.master())
+    def activity_yearly(self) -> DataFrame | None:
+        return self._rollup("activity_yearly", "clean_daily_activity", rollups.activity_yearly)
 
-        return self.memo("transit_yearly", make)
+    def transit_yearly(self) -> DataFrame | None:
+        return self._rollup("transit_yearly", "clean_daily_transits", rollups.transit_yearly)
 
     def port_index_yearly(self) -> DataFrame | None:
-        def make():
-            d = self.cleaned("clean_port_index")
-            return None if d is None else rollups.port_index_yearly(d, self.master())
-
-        return self.memo("port_index_yearly", make)
+        return self._rollup("port_index_yearly", "clean_port_index", rollups.port_index_yearly)
 
     def incidents_yearly(self) -> DataFrame | None:
-        def make():
-            d = self.cleaned("clean_incidents")
-            return None if d is None else rollups.incidents_yearly(d, self.master())
-
-        return self.memo("incidents_yearly", make)
+        return self._rollup("incidents_yearly", "clean_incidents", rollups.incidents_yearly)
 
     def event_ports(self) -> DataFrame | None:
         def make():
@@ -127,9 +115,9 @@ class Workspace:
                 return None
             if ey is None:
                 ey = self.spark.createDataFrame([], "object_id bigint, event_id bigint, join_key string, year int")
-            return events.events_yearly(ey, links, self.master())
+            return self.stored("events_yearly", lambda: events.events_yearly(ey, links, self.master()))
 
-        return self.memo("events_yearly", make)
+        return self.memo("events_yearly_table", make)
 
     def country_year(self) -> DataFrame | None:
         def make():
@@ -143,9 +131,9 @@ class Workspace:
     def country_fanout(self) -> DataFrame | None:
         def make():
             cy = self.country_year()
-            return None if cy is None else rollups.country_fanout(cy, self.master())
+            return None if cy is None else self.stored("country_fanout", lambda: rollups.country_fanout(cy, self.master()))
 
-        return self.memo("country_fanout", make)
+        return self.memo("country_fanout_table", make)
 
     # Graph ------------------------------------------------------------------------------
     def directed_edges(self) -> DataFrame:
@@ -163,20 +151,30 @@ class Workspace:
             raise ValueError("the connectivity graph has no edges")
         return edges
 
+    def graph_parts(self, names: list[str]) -> dict[str, DataFrame]:
+        """Per-node graph measures, each computed once; missing ones are built concurrently."""
+        missing = [n for n in names if f"graph_{n}" not in self._memo]
+        if missing:
+            built = graph.compute_parts(self._nonempty_edges(), missing)
+            for n, df in built.items():
+                self._memo[f"graph_{n}"] = df
+        return {n: self._memo[f"graph_{n}"] for n in names}
+
     def network_measures(self) -> DataFrame:
         """The five numeric per-country measures (what the panel needs), stored once."""
-        return self.stored("network_measures", lambda: graph.network_features(self._nonempty_edges(), with_communities=False))
+
+        def build():
+            parts = self.graph_parts([n for n in graph.GRAPH_PARTS if n != "community"])
+            return graph.assemble_features(graph.graph_nodes(self.directed_edges()), parts)
+
+        return self.stored("network_measures", build)
 
     def network_features(self) -> DataFrame:
         """The measures plus a modularity community label; skipped when already written."""
 
         def build():
-            communities = graph.louvain_communities(graph.undirected_edges(self._nonempty_edges()))
-            measures = self.network_measures().drop("net_community")
-            labelled = measures.join(communities.withColumnRenamed("node", "country_name"), "country_name", "left")
-            return labelled.select(
-                *[c for c in measures.columns], F.coalesce(F.col("community"), F.lit("0")).alias("net_community")
-            )
+            parts = self.graph_parts(list(graph.GRAPH_PARTS))
+            return graph.assemble_features(graph.graph_nodes(self.directed_edges()), parts)
 
         return self.stored("network_features", build)
 

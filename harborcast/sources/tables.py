@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +147,8 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a table; a completed write leaves a _SUCCESS marker."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write a table to a new folder; a completed write leaves a _SUCCESS marker."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
@@ -156,9 +157,44 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
     writer.save(path)
 
 
-def write_json_summary(df: DataFrame, path: str) -> None:
-    """Write a small summary table as JSON lines (one file)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def write_json_summary(df: DataFrame, root: str) -> str:
+    """Write a small summary table as JSON lines (one file) into a new attempt folder of ``root``."""
+    path = new_attempt(root)
+    df.coalesce(1).write.json(path)
+    return path
+
+
+def new_attempt(root: str) -> str:
+    """A never-used attempt folder under ``root`` (nothing is ever overwritten or deleted)."""
+    return f"{root.rstrip('/')}/attempt-{uuid.uuid4().hex[:16]}"
+
+
+def complete_attempts(spark: SparkSession, root: str) -> list[str]:
+    """Attempt folders under ``root`` whose write finished, oldest name first."""
+    return [
+        f"{root.rstrip('/')}/{name}"
+        for name in list_dir(spark, root)
+        if name.startswith("attempt-") and table_complete(spark, f"{root.rstrip('/')}/{name}")
+    ]
+
+
+def write_attempt(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt of the table at ``root`` and return its folder."""
+    path = new_attempt(root)
+    write_table(df, path, partition_by=partition_by)
+    return path
+
+
+def read_or_write(spark: SparkSession, root: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    """The first complete attempt of the table at ``root``, writing one from ``build()`` when none exists.
+
+    A stopped write leaves an attempt without _SUCCESS, which is ignored,
+    so a rerun resumes without duplicating rows and without deleting
+    anything.
+    """
+    attempts = complete_attempts(spark, root)
+    path = attempts[0] if attempts else write_attempt(build(), root, partition_by)
+    return spark.read.parquet(path)
 
 
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -171,12 +207,3 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     path = fresh_path(spark, name)
     write_table(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
-
-
-def dump_json(obj, path: str) -> None:
-    """Write a driver-side dict (model metadata, feature names) next to a table."""
-    if "://" in path:
-        raise ValueError("dump_json writes only to a mounted path")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(obj, fh, indent=2, sort_keys=True)

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import uuid
+
 from harborcast.operators.clean import clean_daily_activity
 from harborcast.operators.entities import resolve_by_id
 from harborcast.operators.rollups import ACTIVITY_MEASURES, sum_mean_aggs
+from harborcast.sources.tables import list_dir, table_complete
 
 KINDS = ("container", "dry_bulk", "general_cargo", "roro", "tanker")
 
@@ -71,7 +74,8 @@ def run_activity_stream(
     """Process every available file (or ``max_batches`` micro-batches) and return the result table."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        # Complete output mode: each batch carries the whole result; it goes to a new folder.
+        batch.write.parquet(f"{table_path.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
     agg = activity_rollup_stream(spark, source_dir, master, glob, files_per_batch)
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
@@ -89,4 +93,12 @@ def run_activity_stream(
                 query.awaitTermination(0.2)
         finally:
             query.stop()
-    return spark.read.parquet(table_path).select("join_key", F.col("year").cast("int"), *[c for c in agg.columns if c not in ("join_key", "year")])
+    return latest_result(spark, table_path).select("join_key", F.col("year").cast("int"), *[c for c in agg.columns if c not in ("join_key", "year")])
+
+
+def latest_result(spark: SparkSession, table_path: str) -> DataFrame:
+    """The result written by the latest completed micro-batch."""
+    done = [n for n in list_dir(spark, table_path) if n.startswith("batch-") and table_complete(spark, f"{table_path.rstrip('/')}/{n}")]
+    if not done:
+        raise FileNotFoundError(f"no completed micro-batch under {table_path}")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{max(done)}")

@@ -46,10 +46,16 @@ def test_prepare_sources_resumes_without_duplicates(spark, sf0001):
     out = tempfile.mkdtemp(prefix="prep-")
     first = {r["job"]: r["rows"] for r in source_jobs.prepare_sources(spark, sf0001, out_dir=out).collect()}
     assert set(first) == set(CLEANING_JOBS)
-    # A stopped run: one job's output lost its completion marker.
-    os.remove(os.path.join(out, "clean_incidents", "_SUCCESS"))
+    # A stopped run: one job's only attempt lost its completion marker.
+    job_dir = os.path.join(out, "clean_incidents")
+    (attempt,) = os.listdir(job_dir)
+    os.remove(os.path.join(job_dir, attempt, "_SUCCESS"))
     again = {r["job"]: r["rows"] for r in source_jobs.prepare_sources(spark, sf0001, out_dir=out).collect()}
     assert again == first
+    assert len(os.listdir(job_dir)) == 2
+    # A complete run is not repeated.
+    source_jobs.prepare_sources(spark, sf0001, out_dir=out).collect()
+    assert len(os.listdir(job_dir)) == 2
 
 
 def test_event_upsert_is_idempotent(spark, sf0001):
