@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import clean, entities, events, graph, panel, rollups
-from harborcast.session import work_path
-from harborcast.sources.tables import SourceSet, read_or_write
+from harborcast.session import code_fingerprint, work_path
+from harborcast.sources.tables import SOURCE_TABLES, SourceSet, read_or_write
 
 _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
@@ -31,8 +31,21 @@ class Workspace:
         self.base = base.rstrip("/")
         self.src = SourceSet(spark, self.base)
         self._memo: dict[str, object] = {}
-        digest = hashlib.sha1(self.base.encode()).hexdigest()[:12]
-        self.root = work_path(spark, "workspace", digest)
+        # An optional tag (session setting) separates runs that must not share stored stages.
+        tag = spark.conf.get("harborcast.workspace.tag", "") or ""
+        key = f"{code_fingerprint()}-{self._input_fingerprint()}" + (f"-{tag}" if tag else "")
+        self.root = work_path(spark, "workspace", key)
+
+    def _input_fingerprint(self) -> str:
+        """Hash of the source folder and each raw table's size and modification time.
+
+        Stored stages of one input snapshot are reused by later runs (so a
+        stopped run resumes); new or changed inputs get a new workspace.
+        """
+        digest = hashlib.sha1(self.base.encode())
+        for name in SOURCE_TABLES:
+            digest.update(f"{name}:{self.src.stamp(name)}".encode())
+        return digest.hexdigest()[:12]
 
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Workspace":

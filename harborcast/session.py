@@ -7,6 +7,7 @@ tests) does the library pick a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -52,10 +53,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def work_root(spark: SparkSession) -> str:
+    """The folder for written stages: the configured ``spark.checkpoint.dir`` itself when set.
+
+    Spark adds a per-application subfolder to the RDD checkpoint folder;
+    written stages go to the configured folder instead so that a restarted
+    application finds (and resumes from) the complete ones.
+    """
+    ckpt = ensure_checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or ckpt).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return "/".join([root, "harborcast", *parts])
+    """A path under the shared work folder."""
+    return "/".join([work_root(spark), "harborcast", *parts])
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source files: stored stages are only reused by the same code."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -36,13 +36,16 @@ SOURCE_TABLES = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-supported file system (local, file:, hdfs:, s3a:, ...)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 @dataclass
@@ -59,6 +62,14 @@ class SourceSet:
     def has(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
 
+    def stamp(self, name: str) -> str:
+        """Size and modification time of a raw table ('absent' when missing)."""
+        fs, hpath = _fs_path(self.spark, self.path(name))
+        if not fs.exists(hpath):
+            return "absent"
+        summary = fs.getContentSummary(hpath)
+        return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
+
     def get(self, name: str) -> DataFrame | None:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(self.path(name)) if self.has(name) else None
@@ -132,11 +143,7 @@ def period_file_scan(df: DataFrame, file_col: str = "source_file") -> DataFrame:
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on any Hadoop-supported file system ([] if absent)."""
-    if "://" not in path:
-        return sorted(os.listdir(path)) if os.path.isdir(path) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
