@@ -204,7 +204,8 @@ def feature_spreads(df: DataFrame, width: int) -> list[float]:
     if width == 0:
         return []
     row = df.agg(*[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(width)]).collect()[0]
-    return [float(row[f"s{i}"] or 0.0) for i in range(width)]
+    # Twelve significant digits: the last bits of a distributed sum depend on partitioning.
+    return [float(f"{float(row[f's{i}'] or 0.0):.12g}") for i in range(width)]
 
 
 def gaussian_jitter(df: DataFrame, width: int, level: float = 0.05, seed: int = 42, floor: float = 1e-4) -> DataFrame:
