@@ -74,8 +74,12 @@ def fit_mlp(spark, base):
     return _fit_and_score(spark, base, "mlp")
 
 
+CV_FIRST_YEAR = 2015
+
+
 def _folds(fs: FeatureSpace) -> list[tuple[int, int, list[int]]]:
-    years = sorted(r[0] for r in fs.train().select("year").distinct().collect())
+    """Fold i validates on the (i+1)-th earliest training year (from 2015) and trains on the earlier ones."""
+    years = sorted(r[0] for r in fs.train().where(F.col("year") >= CV_FIRST_YEAR).select("year").distinct().collect())
     out = []
     for i in range(1, min(5, len(years) - 1) + 1):
         out.append((i, years[i], years[:i]))
