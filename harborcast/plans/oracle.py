@@ -356,6 +356,14 @@ CROSS JOIN (SELECT min(year) AS lo, max(year) AS hi FROM obs) b
 LEFT JOIN master m ON m.join_key = p.join_key
 """
 
+EVENT_LATEST_VERSIONS = _with(
+    dis=CLEAN_DISRUPTIONS.replace("FROM disruption_events", ", CAST(editdate AS TIMESTAMP) AS edit_time FROM disruption_events"),
+) + """
+SELECT event_id, object_id, event_type, from_date, to_date, affectedports, edit_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY edit_time DESC, object_id DESC) AS rn FROM dis
+) WHERE rn = 1
+"""
+
 _DIRECTED = _with(
     bi=CLEAN_BILATERAL_INDEX,
     d="SELECT from_country AS src, to_country AS dst, avg(connectivity_index) AS weight FROM bi GROUP BY 1, 2 HAVING avg(connectivity_index) > 0",
@@ -394,6 +402,7 @@ _SQL = {
     "events_yearly": EVENTS_YEARLY,
     "country_yearly_last": COUNTRY_YEARLY_LAST,
     "country_fanout": COUNTRY_FANOUT,
+    "event_latest_versions": EVENT_LATEST_VERSIONS,
     "panel_spine": PANEL_SPINE,
     "graph_edges": GRAPH_EDGES,
     "weighted_degree": WEIGHTED_DEGREE,
