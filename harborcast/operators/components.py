@@ -16,20 +16,18 @@ from harborcast.session import ensure_checkpoint_dir
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """(node, component) for every node on an edge; a component is named by its smallest node.
+    """(node, component) for every node that an edge links to another; a component is named by its smallest node.
 
-    Direction, repeated edges and edges from a node to itself don't matter;
+    Direction and repeated edges don't matter; edges from a node to itself and
     edges with a null end are left out.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
-    left = given.where("u <> v").distinct().checkpoint()
+    left = edges.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct().checkpoint()
     steps: list[DataFrame] = []
     while not left.isEmpty():
-        turn = F.lit(len(steps))
-        both = left.unionByName(left.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        order = lambda c: F.struct(F.xxhash64(F.col(c), turn).alias("h"), F.col(c).alias("n"))
-        step = both.groupBy(F.col("u").alias("node")).agg(F.min(F.least(order("u"), order("v"))).alias("m")).select("node", F.col("m.n").alias("parent")).checkpoint()
+        order = lambda c, turn=len(steps): F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("n"))
+        ends = left.select(F.explode(F.array("u", "v")).alias("node"), F.least(order("u"), order("v")).alias("first"))
+        step = ends.groupBy("node").agg(F.min("first").alias("first")).select("node", F.col("first.n").alias("parent")).checkpoint()
         steps.append(step)
         left = (
             left.join(step.select(F.col("node").alias("u"), F.col("parent").alias("pu")), "u")
@@ -40,13 +38,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .checkpoint()
         )
     if not steps:
-        return given.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+        return left.select(F.col("u").alias("node"), F.col("v").alias("component"))
     # Follow the parents from the last round back to the first.
     roots = steps[-1].select("node", F.col("parent").alias("root"))
     for step in reversed(steps[:-1]):
         further = roots.select(F.col("node").alias("parent"), F.col("root").alias("far"))
-        roots = step.join(further, "parent", "left").select("node", F.coalesce("far", "parent").alias("root"))
+        roots = step.join(further, "parent", "left").select("node", F.coalesce("far", "parent").alias("root")).checkpoint()
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
-    linked = roots.join(names, "root").select("node", "component")
-    loops = given.where("u = v").select(F.col("u").alias("node")).distinct().join(linked, "node", "left_anti")
-    return linked.unionByName(loops.select("node", F.col("node").alias("component")))
+    return roots.join(names, "root").select("node", "component")
