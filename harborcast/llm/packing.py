@@ -43,27 +43,48 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.closes = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def learn(self, words: set[bytes]) -> None:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words that are letters only: each is one token run, so many can be encoded as one text."""
+        out = []
+        for i in range(0, len(words), 2000):
+            part = words[i : i + 2000]
+            ids = self.encode([b" ".join(part)])[0]
+            ends = 4 * (np.flatnonzero(self.closes[np.frombuffer(ids, "<u4")]) + 1)
+            cuts = [0, *ends.tolist()]
+            # A letter that folds to several characters can break a word up.
+            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])] if len(ends) == len(part) else self.encode(part)
+        return out
+
+    def learn(self, new: set[bytes]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = words - self.keys()
         # A full stop or comma after a letter is a token of its own.
         stems = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-        plain = sorted(({*new, *stems.values(), b".", b","} - stems.keys()) - self.keys())
-        self.update(zip(plain, self.encode(plain)))
+        plain = [w for w in {*new, *stems.values(), b".", b","} if w not in stems and w not in self]
+        letters = [w for w in plain if w.decode("utf-8", "replace").isalpha()]
+        self.update(zip(letters, self.encode_words(letters)))
+        others = [w for w in plain if w not in self]
+        self.update(zip(others, self.encode(others)))
         self.update({w: self[stem] + self[w[-1:]] for w, stem in stems.items()})
 
     def of(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        split = [t.lower().split() if t and b"<|" not in t else [] for t in texts]
-        self.learn(set().union(*split))
-        for text, words in zip(texts, split):
-            # Special tokens may be written out in a text; the tokenizer then has to see all of it.
-            yield b"".join(map(self.__getitem__, words)) if words or not text else self.encode([text])[0]
+        for text in texts:
+            if text and b"<|" in text:  # special tokens may be written out; the tokenizer then has to see all of the text
+                yield self.encode([text])[0]
+                continue
+            words = text.lower().split() if text else []
+            ids = list(map(self.get, words))
+            if None in ids:
+                self.learn({w for w, known in zip(words, ids) if known is None})
+                ids = [known or self[w] for w, known in zip(words, ids)]
+            yield b"".join(ids)
 
 
 @lru_cache(maxsize=1)
