@@ -288,12 +288,11 @@ def clean_daily_transits(raw: DataFrame) -> DataFrame:
 def clean_country_metadata(raw: DataFrame) -> DataFrame:
     """Country metadata: code and name renamed; region, income group and notes defaulted.
 
-    Expects ``countrycode``, ``tablename``, ``region``, ``incomegroup`` and
-    ``specialnotes`` (normalised headers of the delivered file).
+    Names are trimmed; rows without a region are groups of countries.
     """
     return raw.select(
-        F.col("countrycode").alias("country_code"),
-        F.col("tablename").alias("country_name"),
+        "country_code",
+        F.trim("tablename").alias("country_name"),
         F.coalesce(F.col("region"), F.lit(UNKNOWN)).alias("region"),
         F.coalesce(F.col("incomegroup"), F.lit(UNKNOWN)).alias("income_group"),
         F.coalesce(F.col("specialnotes"), F.lit("")).alias("special_notes"),
@@ -312,7 +311,7 @@ def clean_cargo_volumes(raw: DataFrame) -> DataFrame:
 
 
 def clean_freight_rates(raw: DataFrame) -> DataFrame:
-    """Freight rates: per-kg to 3 decimals, per-tonne to 2, footnote kept as a quality note."""
+    """Freight rates: per-kg to 3 decimals, per-tonne to 2, footnote kept as a quality note; repeated rows go."""
     per_kg = coerce_numeric("perunit_freight_rate_uskg_value", digits=None)
     return raw.select(
         F.col("destination_label").alias("destination"),
@@ -320,7 +319,7 @@ def clean_freight_rates(raw: DataFrame) -> DataFrame:
         round_half_even(per_kg, 3).alias("freight_rate_usd_per_kg"),
         round_half_even(per_kg * 1000.0, 2).alias("freight_rate_usd_per_tonne"),
         F.col("perunit_freight_rate_uskg_footnote").alias("data_quality_note"),
-    )
+    ).distinct()
 
 
 def clean_throughput(raw: DataFrame) -> DataFrame:
@@ -347,4 +346,8 @@ CLEANING_JOBS = {
     "clean_bilateral_index": ("bilateral_connectivity", clean_bilateral_index),
     "clean_wide_indicator": ("country_indicator_wide", clean_wide_indicator),
     "clean_incidents": ("piracy_incidents", clean_incidents),
+    "clean_country_metadata": ("country_metadata", clean_country_metadata),
+    "clean_cargo_volumes": ("seaborne_cargo", clean_cargo_volumes),
+    "clean_freight_rates": ("freight_rates", clean_freight_rates),
+    "clean_throughput": ("container_throughput", clean_throughput),
 }

@@ -9,12 +9,13 @@ convergence scalar to the driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborcast.functions.numeric import round_half_even
-
+from harborcast.operators import components
 from harborcast.operators.util import attach_row
 from harborcast.session import fresh_path
 from harborcast.sources.tables import materialize
@@ -76,26 +77,10 @@ def weighted_degree(directed: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("weight").alias("degree"))
 
 
-def connected_components(nodes: DataFrame, adj: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component) with the component labelled by its smallest node name.
-
-    Minimum-label propagation: each round a node takes the smallest label
-    among itself and its neighbours; stops when no label changes.
-    """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    links = adj.select("u", "v")
-    for r in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("node", "v"), "v").groupBy(F.col("u").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        nxt = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("chg")
-        )
-        nxt, m = _advance(nxt, "components", changed=F.count_if(F.col("chg")))
-        labels = nxt.select("node", "label")
-        if not m["changed"]:
-            break
-    return labels.withColumnRenamed("label", "component")
+def connected_components(nodes: DataFrame, adj: DataFrame) -> DataFrame:
+    """(node, component) for every node, also those without links; a component is labelled by its smallest node."""
+    linked = components.connected_components(adj, "u", "v")
+    return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def largest_component(directed: DataFrame) -> DataFrame:
@@ -149,7 +134,7 @@ def pagerank(directed: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_
     return ranks.select("node", "rank")
 
 
-def shortest_paths(members: DataFrame, adj: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def shortest_paths(members: DataFrame, adj: DataFrame) -> DataFrame:
     """All-pairs shortest path costs (src, dst, dist) among ``members`` (one connected component).
 
     Multi-source Bellman-Ford: only pairs whose distance improved in the
@@ -158,7 +143,7 @@ def shortest_paths(members: DataFrame, adj: DataFrame, max_rounds: int = 10000)
     links, _ = _advance(adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost"), "links")
     dist = members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
     frontier = dist
-    for r in range(1, max_rounds + 1):
+    while True:
         cand = (
             frontier.join(links, frontier["dst"] == links["u"])
             .groupBy("src", F.col("v").alias("dst"))
@@ -227,7 +212,7 @@ def sampled_closeness(directed: DataFrame, fraction: float = 0.25, seed: int = 4
     links = adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost")
     dist = sources.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
     frontier = dist
-    for r in range(1, 10000):
+    while True:
         cand = frontier.join(links, frontier["dst"] == links["u"]).groupBy("src", F.col("v").alias("dst")).agg(
             F.min(F.col("dist") + F.col("cost")).alias("cand")
         )
@@ -303,13 +288,13 @@ def _modularity(adj: DataFrame, k: DataFrame, comm: DataFrame, two_m: float) ->
     return row["inside"] / two_m - row["sq"] / (two_m * two_m)
 
 
-def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int = 7) -> DataFrame:
+def louvain_communities(undirected: DataFrame, seed: int = 7) -> DataFrame:
     """Modularity communities by distributed local moving (first Louvain phase).
 
     Each round a hashed half of the nodes moves to the neighbouring
     community with the best modularity gain; the round is kept only if
-    modularity rises, and the loop ends when a round moves nothing or
-    stops improving.  Communities are labelled by their smallest node.
+    modularity rises, and the loop ends when two rounds in a row bring
+    no rise.  Communities are labelled by their smallest node.
     """
     adj, _ = _advance(adjacency(undirected).select("u", "v", "weight"), "louvain_adj")
     nodes = undirected.select(F.col("a").alias("node")).union(undirected.select(F.col("b").alias("node"))).distinct()
@@ -321,7 +306,7 @@ def louvain_communities(undirected: DataFrame, max_rounds: int = 8, seed: int =
     k, _ = _advance(adj.groupBy(F.col("u").alias("node")).agg(F.sum("weight").alias("k")), "louvain_k")
     best_q = _modularity(adj, k, comm, two_m)
     stale = 0
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         ck = comm.join(k, "node", "left").fillna(0.0, ["k"])
         tot = ck.groupBy("community").agg(F.sum("k").alias("tot"))
         links = adj.join(comm.select(F.col("node").alias("v"), F.col("community").alias("cv")), "v")

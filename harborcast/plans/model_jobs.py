@@ -104,7 +104,9 @@ def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic")
         counts = tr.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
         vc = val.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
         auc = None
-        if counts["n"] and counts["c"] == 2 and vc["c"] == 2:
+        if vc["c"] == 2 and counts["c"] < 2:
+            auc = 0.5  # a model that has seen one class scores all rows alike
+        elif vc["c"] == 2:
             scored = models.score(fit(tr), val).withColumn("model", F.lit(kind))
             auc = metrics.roc_auc_gini(scored).collect()[0]["auc"]
         return (fold, val_year, counts["n"], vc["n"], auc)

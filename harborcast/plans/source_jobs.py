@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from harborcast.operators import clean
 from harborcast.plans.workspace import Workspace
 from harborcast.sources.tables import complete_attempts, write_attempt
 
+log = logging.getLogger(__name__)
+
 
 def _cleaned(spark: SparkSession, base: str, job: str) -> DataFrame:
     df = Workspace.of(spark, base).cleaned(job)
@@ -69,6 +73,22 @@ def clean_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     return ws.stored("clean_daily_activity", lambda: _cleaned(spark, base, "clean_daily_activity"))
 
 
+def clean_country_metadata(spark: SparkSession, base: str) -> DataFrame:
+    return _cleaned(spark, base, "clean_country_metadata")
+
+
+def clean_cargo_volumes(spark: SparkSession, base: str) -> DataFrame:
+    return _cleaned(spark, base, "clean_cargo_volumes")
+
+
+def clean_freight_rates(spark: SparkSession, base: str) -> DataFrame:
+    return _cleaned(spark, base, "clean_freight_rates")
+
+
+def clean_throughput(spark: SparkSession, base: str) -> DataFrame:
+    return _cleaned(spark, base, "clean_throughput")
+
+
 def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run every cleaning job whose source exists and persist its output.
 
@@ -76,7 +96,7 @@ def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None)
     skipped, so a rerun after a stop resumes with the unfinished jobs; an
     unfinished attempt is ignored and a new one written beside it, so no
     row is counted twice and nothing is deleted.  Missing sources are
-    skipped and reported by their absence.  Returns (job, rows) read back
+    skipped and named in the log.  Returns (job, rows) read back
     from the written tables.
     """
     ws = Workspace.of(spark, base)
@@ -85,6 +105,7 @@ def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None)
     for job, (table, fn) in clean.CLEANING_JOBS.items():
         raw = ws.src.get(table)
         if raw is None:
+            log.warning("%s: no table %s under %s", job, table, base)
             continue
         done = complete_attempts(spark, f"{root}/{job}")
         # Each job writes its declared (cleaned) schema; the read-back keeps it.

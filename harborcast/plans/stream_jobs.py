@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harborcast.plans.workspace import Workspace
+from harborcast.sources.tables import list_dir
 from harborcast.streaming.activity_stream import run_activity_stream
 
 
@@ -12,6 +13,9 @@ def port_activity_stream(spark: SparkSession, base: str) -> DataFrame:
     """Yearly activity roll-up maintained by a file stream over the daily port-call source."""
     ws = Workspace.of(spark, base)
     root = f"{ws.root}/streams/port_activity"
+    # A table can be one file or a folder of part files, to which new ones are added.
+    source = f"{base.rstrip('/')}/port_calls_daily.parquet"
+    folder = list_dir(spark, source) != ["port_calls_daily.parquet"]
     return run_activity_stream(
-        spark, base, ws.master(), f"{root}/table", f"{root}/checkpoint", glob="port_calls_daily.parquet"
+        spark, source if folder else base, ws.master(), f"{root}/table", f"{root}/checkpoint", glob=None if folder else "port_calls_daily.parquet"
     )

@@ -8,6 +8,8 @@ second (confidence) scorer adds ``activity__vessel_calls_total__sum``; any
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +153,10 @@ class WhatIf:
         snap = snap.join(fund, ["portfolio_id", "join_key"], "left").withColumn(
             "features", mg.scale_funded(F.col("features"), ev, F.col("factor"))
         ).drop("factor")
-        snap = self.ws.stored(f"portfolio_snapshot_{abs(hash(tuple(ids)))}_{len(self.ws._memo)}", lambda: snap)
+        # Named by what is funded, so that another run's portfolios are never taken for these.
+        funded = sorted(map(str, portfolios.select("portfolio_id", "join_key", "fraction").distinct().collect()))
+        content = hashlib.sha256("\n".join(funded).encode()).hexdigest()[:24]
+        snap = self.ws.stored(f"portfolio_snapshot_{content}", lambda built=snap: built)
         res = self.resolved().withColumn("portfolio_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])))
         nb = wi.scenario_neighbors(res, snap, NEIGHBOURS, groups=["portfolio_id"])
         w = wi.decay_weights(nb, groups=["portfolio_id"])

@@ -72,7 +72,7 @@ class Workspace:
             raw = self.src.get(table)
             return None if raw is None else fn(raw)
 
-        return self.memo(job, make)
+        return self.memo(f"cleaned {job}", make)
 
     # Entities and roll-ups ----------------------------------------------------------
     def master(self) -> DataFrame:

@@ -33,6 +33,10 @@ SOURCE_TABLES = (
     "bilateral_connectivity",
     "country_indicator_wide",
     "piracy_incidents",
+    "country_metadata",
+    "freight_rates",
+    "seaborne_cargo",
+    "container_throughput",
 )
 
 
