@@ -45,7 +45,7 @@ class LanguageModel:
 def codewords(n: int) -> np.ndarray:
     """A row of +1/-1 bits for each of ``n`` languages, any two differing in just over half of them."""
     width = n.bit_length()
-    return np.array([[1 if (i & bits).bit_count() % 2 else -1 for bits in range(1, 1 << width)] for i in range(1, n + 1)]).reshape(n, -1)
+    return np.array([[1 if (i & bits).bit_count() % 2 else -1 for bits in range(1, 1 << width)] for i in range(1, n + 1)]).reshape(n, (1 << width) - 1)
 
 
 def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
