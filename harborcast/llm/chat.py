@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,8 +50,16 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def _common_suffix(a: str, b: str) -> int:
-    return len(commonprefix([a[::-1], b[::-1]]))
+def _common_start(a: str, b: str) -> int:
+    """How many first characters are equal, by halving the stretch in question."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 def locate_turns(render: Template, turns: list[Turn]) -> tuple[str, list[tuple[int, int]], bool]:
@@ -63,8 +70,8 @@ def locate_turns(render: Template, turns: list[Turn]) -> tuple[str, list[tuple[i
         now = render([*before, (role, text)])
         rewrites |= not now.startswith(done)
         one, other = (render([*before, (role, probe)]) for probe in "ab")
-        start = len(commonprefix([one, other]))
-        spans.append((start, len(now) - _common_suffix(one[start + 1 :], other[start + 1 :])))
+        start = _common_start(one, other)
+        spans.append((start, len(now) - _common_start(one[:start:-1], other[:start:-1])))
         done = now
     return done, spans, rewrites
 

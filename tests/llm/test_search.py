@@ -31,18 +31,24 @@ def test_all_probes_find_the_exact_neighbours(spark):
     assert nearest_vectors(vectors.limit(0), F.lit(True)).collect() == []
 
 
+def holds(words, notice, times):
+    size, own = times * len(notice), set(notice)
+    return any(len(own & set(words[i : i + size])) >= 0.8 * len(own) for i in range(max(len(words) - size, 0) + 1))
+
+
 def test_licenses_are_found_where_they_stand(spark, docs):
-    notice = licenses.TEMPLATES["mit"]
-    texts = ["CC-BY cc by by cc by", "GNU General\nPublic License v3; all rights reserved.", "x\n" + notice + "\ny", notice[:60], " ".join(reversed(notice.split())), None, ""]
+    notice = licenses.TEMPLATES["mit"][0]
+    texts = ["CC-BY cc by by cc by", "GNU General\nPublic License v3; all rights reserved.", "x\n" + notice + "\ny", notice[:60], " ".join(reversed(notice.split())), None, "", "a " * 37 + notice.replace(" ", "\n# ") + " b" * 50, "Released under\nthe MIT License", "the license"]
     given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in licenses.scan_licenses(given).collect()}
     assert [(got[i].n_phrases, got[i].first_word, got[i].last_word, got[i].phrase_labels) for i in (0, 1, 5)] == [(3, 0, 5, "cc-by"), (2, 1, 5, "gpl,reserved"), (0, None, None, "")]
-    assert [got[i].labels for i in range(2, 7)] == ["mit", "", "mit", "", ""]
+    assert [got[i].labels for i in range(2, 10)] == ["mit", "", "mit", "", "", "mit", "mit", ""]
     for r in given.collect():
-        for label, template in licenses.TEMPLATES.items():
-            own = set(licenses.plain_words(template.encode()))
-            share = max(len(own & set(licenses.plain_words(b))) / len(own) for b in (r.text or "").encode().split(b"\n"))
-            assert (share >= 0.8) == (label in got[r.doc_id].labels.split(","))
+        words = licenses.plain_words((r.text or "").encode())
+        for label, notices in licenses.TEMPLATES.items():
+            # A stretch as long as the notice must be found; what is found stands within twice that length.
+            near, wide = (any(holds(words, licenses.plain_words(n.encode()), times) for n in notices) for times in (1, 2))
+            assert near <= (label in got[r.doc_id].labels.split(",")) <= wide
     assert licenses.scan_licenses(docs).count() == docs.count()
     assert licenses.scan_licenses(docs.limit(0)).collect() == []
 
