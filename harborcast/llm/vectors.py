@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 20_000  # vectors that the list centres are fitted on
 CELL_ROWS = 50_000  # vectors or queries of one list that a task holds at a time
+PAIRS = 2_000_000  # distances that a task computes at a time
 COLUMNS = 16
 CAUTION = 2.1  # how many standard deviations a partial distance may be off
 
@@ -40,32 +41,50 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def block_distances(queries: np.ndarray, vectors: np.ndarray, start: int) -> np.ndarray:
+    """What the block of columns from ``start`` adds to each squared distance."""
+    q, v = queries[:, start : start + COLUMNS], vectors[:, start : start + COLUMNS]
+    return (q**2).sum(axis=1)[:, None] + (v**2).sum(axis=1) - 2 * q @ v.T
+
+
 def scan_list(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, turn: np.ndarray, longest: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector row, inner product): at most ``k`` per query, ties to the smaller id."""
+    """(query row, vector row, inner product): at most ``k`` per query, ties to the smaller id.
+
+    A few queries at a time look at a block of columns; vectors that all of them have abandoned aren't read on.
+    """
     slack = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
     turned = np.column_stack([vectors, slack]) @ turn
     asked = np.column_stack([queries, np.zeros(len(queries))]) @ turn
     width = turned.shape[1]
-    out = []
-    for q in range(len(queries)):
-        rows = np.flatnonzero(ids != query_ids[q])
-        if not len(rows):
-            continue
-        far = ((turned[rows, :COLUMNS] - asked[q, :COLUMNS]) ** 2).sum(axis=1)
+    by_id = np.argsort(ids, kind="stable")
+    own_from, own_to = (np.searchsorted(ids[by_id], query_ids, side) for side in ("left", "right"))
+    found, step = [], max(1, PAIRS // len(ids))
+    for begin in range(0, len(queries), step):
+        ask, rows = asked[begin : begin + step], np.arange(len(ids))
+        far = block_distances(ask, turned, 0)
+        for i in range(len(ask)):
+            far[i, by_id[own_from[begin + i] : own_to[begin + i]]] = np.inf
         # The likeliest k give a first bound on the distance that matters.
-        first = rows[np.argpartition(far, k)[:k]] if len(rows) > k else rows
-        bound = ((turned[first] - asked[q]) ** 2).sum(axis=1).max()
+        first = np.argpartition(far, k - 1, axis=1)[:, :k] if len(ids) > k else np.tile(rows, (len(ask), 1))
+        bound = ((turned[first] - ask[:, None]) ** 2).sum(axis=2)
+        bound = np.where(np.isfinite(np.take_along_axis(far, first, 1)), bound, np.inf).max(axis=1, keepdims=True)
         for d in range(COLUMNS, width, COLUMNS):
-            near = far * (width / d) <= bound * (1 + CAUTION / np.sqrt(d)) ** 2
-            rows, far = rows[near], far[near]
-            far = far + ((turned[rows, d : d + COLUMNS] - asked[q, d : d + COLUMNS]) ** 2).sum(axis=1)
-        rows = np.union1d(rows, first)
-        score = (vectors[rows] * queries[q]).sum(axis=1)
-        best = np.lexsort((ids[rows], -score))[:k]
-        out.append((np.full(len(best), q), rows[best], score[best]))
-    if not out:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    return tuple(np.concatenate(x) for x in zip(*out))
+            far[far * (width / d) > bound * (1 + CAUTION / np.sqrt(d)) ** 2] = np.inf
+            alive = np.isfinite(far).any(axis=0)
+            if not alive.all():
+                rows, far = rows[alive], far[:, alive]
+            far += block_distances(ask, turned[rows], d)
+        for i in range(len(ask)):
+            left = np.isfinite(far[i])
+            near, gap = rows[left], far[i, left]
+            if len(near) > k:
+                near = near[gap <= np.partition(gap, k - 1)[k - 1] + 1e-9 * longest**2]
+            near = np.union1d(near, first[i])
+            near = near[ids[near] != query_ids[begin + i]]
+            score = (vectors[near] * queries[begin + i]).sum(axis=1)
+            best = np.lexsort((ids[near], -score))[:k]
+            found.append((np.full(len(best), begin + i), near[best], score[best]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def usable(vectors: DataFrame, column: str) -> Column:
