@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harborcast.operators.ordering import exact_medians
 from harborcast.operators.util import attach_row
 
 LABEL = "target_is_disrupted_in_year"
@@ -115,8 +116,7 @@ class Encoder:
 def fit_encoder(train: DataFrame, numeric: list[str], categorical: list[str]) -> Encoder:
     """Training medians, then mean and population deviation of the imputed values; sorted categories."""
     numeric = sorted(numeric)
-    med_row = train.agg(*[F.median(c).alias(c) for c in numeric]).collect()[0] if numeric else {}
-    medians = {c: (float(med_row[c]) if med_row[c] is not None else 0.0) for c in numeric}
+    medians = {c: m or 0.0 for c, m in exact_medians(train, numeric).items()}
     aggs = []
     for c in numeric:
         x = F.coalesce(F.col(c).cast("double"), F.lit(medians[c]))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborcast.operators.ordering import prefix_totals
+from harborcast.sources.tables import materialize
 
 
 def digamma(x: Column) -> Column:
@@ -49,16 +50,14 @@ def mutual_information(long: DataFrame, n_neighbors: int = 3, jitter: float = 1e
     counts = base.groupBy("feature", "y").agg(F.count(F.lit(1)).alias("n_y"))
     base = base.join(counts, ["feature", "y"]).where(F.col("n_y") > 1)
     base = base.withColumn("k", F.least(F.lit(n_neighbors), F.col("n_y") - 1))
-    # Reused several times below (and counted by the running-sum helper): keep it.
-    base = base.persist()
-    ranked = prefix_totals(base, ["feature", "y"], F.col("x"), [F.col("x"), F.col("row_id")], {"r": F.lit(1)}).persist()
+    ranked = materialize(prefix_totals(base, ["feature", "y"], [F.col("x"), F.col("row_id")], {"r": F.lit(1)}), "class_ranks")
     offsets = [j for j in range(-n_neighbors, n_neighbors + 1) if j != 0]
     probe = ranked.select("feature", "y", "row_id", "x", "r", F.explode(F.array(*[F.lit(j) for j in offsets])).alias("j"))
     other = ranked.select("feature", "y", F.col("r").alias("r2"), F.col("x").alias("x2"))
     near = probe.join(other, (probe["feature"] == other["feature"]) & (probe["y"] == other["y"]) & (other["r2"] == probe["r"] + probe["j"]))
     dists = near.groupBy(probe["feature"], probe["y"], "row_id").agg(F.array_sort(F.collect_list(F.abs(F.col("x2") - F.col("x")))).alias("ds"))
     rows = ranked.join(dists, ["feature", "y", "row_id"]).withColumn("d", F.element_at("ds", F.col("k").cast("int")))
-    rows = rows.select("feature", "y", "row_id", "x", "d", "k", "n_y").persist()
+    rows = materialize(rows.select("feature", "y", "row_id", "x", "d", "k", "n_y"), "class_distances")
     # Probes: count(x <= x_i + r_i) minus count(x < x_i - r_i) over all rows of the feature, with
     # r_i just inside d_i so the k-th neighbour itself (at exactly d_i) is never counted.
     radius = F.col("d") * (1.0 - 1e-12)
@@ -66,7 +65,7 @@ def mutual_information(long: DataFrame, n_neighbors: int = 3, jitter: float = 1e
     hi = rows.select("feature", (F.col("x") + radius).alias("v"), F.lit(2).alias("kind"), "row_id")
     lo = rows.select("feature", (F.col("x") - radius).alias("v"), F.lit(0).alias("kind"), "row_id")
     allp = pts.unionByName(hi).unionByName(lo)
-    cum = prefix_totals(allp, ["feature"], F.col("v"), [F.col("v"), F.col("kind")], {"c": F.when(F.col("kind") == 1, 1).otherwise(0)})
+    cum = prefix_totals(allp, ["feature"], [F.col("v"), F.col("kind")], {"c": F.when(F.col("kind") == 1, 1).otherwise(0)})
     probes = cum.where(F.col("kind") != 1).groupBy("feature", "row_id").agg(
         (F.max(F.when(F.col("kind") == 2, F.col("c"))) - F.max(F.when(F.col("kind") == 0, F.col("c")))).alias("m")
     )

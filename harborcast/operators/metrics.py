@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harborcast.operators.ordering import prefix_totals
+from harborcast.operators.ordering import exact_quantiles, prefix_totals
 
 BETA = 0.5
 EPS = 1e-12
@@ -29,7 +29,7 @@ def score_curve(scores: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
     )
     cum = prefix_totals(
-        distinct, ["model"], -F.col("score"), [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}
+        distinct, ["model"], [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}
     )
     return cum.join(class_totals(scores), "model")
 
@@ -151,18 +151,15 @@ def reliability_table(scores: DataFrame) -> DataFrame:
     ).select("model", F.col("bin").cast("int"), "n", "mean_score", "positive_rate")
 
 
-def _with_quantiles(scores: DataFrame, qs: list[float], exact: bool = True) -> DataFrame:
-    if exact:
-        agg = F.percentile(F.col("score"), qs)
-    else:
-        agg = F.percentile_approx(F.col("score"), qs, 10000)
-    q = scores.groupBy("model").agg(agg.alias("q"), F.avg(F.col("label").cast("double")).alias("base_rate"), F.count(F.lit(1)).alias("n"))
-    return scores.join(q, "model")
+def _with_quantiles(scores: DataFrame, qs: list[float]) -> DataFrame:
+    rates = scores.groupBy("model").agg(F.avg(F.col("label").cast("double")).alias("base_rate"))
+    q = exact_quantiles(scores, "model", "score", qs).withColumnRenamed("quantiles", "q")
+    return scores.join(rates, "model").join(q, "model")
 
 
-def top_decile_lift(scores: DataFrame, exact: bool = True) -> DataFrame:
+def top_decile_lift(scores: DataFrame) -> DataFrame:
     """Positive rate at or above the interpolated 90th percentile over the base rate."""
-    j = _with_quantiles(scores, [0.9], exact)
+    j = _with_quantiles(scores, [0.9])
     top = F.col("score") >= F.col("q")[0]
     agg = j.groupBy("model").agg(
         F.first(F.col("q")[0]).alias("threshold"), F.count_if(top).alias("n_top"),
@@ -172,9 +169,9 @@ def top_decile_lift(scores: DataFrame, exact: bool = True) -> DataFrame:
     return agg.select("model", "threshold", "n_top", lift.alias("lift"))
 
 
-def quantile_enrichment(scores: DataFrame, exact: bool = True) -> DataFrame:
+def quantile_enrichment(scores: DataFrame) -> DataFrame:
     """Positive percentage in the top 1%, 5% and 10% of scores, and overall."""
-    j = _with_quantiles(scores, [0.99, 0.95, 0.90], exact)
+    j = _with_quantiles(scores, [0.99, 0.95, 0.90])
     buckets = [("top_1", 0), ("top_5", 1), ("top_10", 2)]
     aggs = []
     for name, i in buckets:
@@ -190,7 +187,7 @@ def quantile_enrichment(scores: DataFrame, exact: bool = True) -> DataFrame:
 def decile_gains(scores: DataFrame) -> DataFrame:
     """Share of positives captured by score-ranked deciles (ties by join_key, year)."""
     ranked = prefix_totals(
-        scores, ["model"], -F.col("score"), [F.col("score").desc(), F.col("join_key"), F.col("year")], {"r": F.lit(1)}
+        scores, ["model"], [F.col("score").desc(), F.col("join_key"), F.col("year")], {"r": F.lit(1)}
     )
     tot = class_totals(scores)
     j = ranked.join(tot, "model")

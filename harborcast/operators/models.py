@@ -8,8 +8,6 @@ scoring is ``model.transform`` followed by the probability rule of
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -23,27 +21,25 @@ from pyspark.sql import functions as F
 from harborcast.operators.util import attach_row
 
 SEED = 42
-ROWS_PER_PARTITION = 100_000
+#: Parts that training rows are dealt into.  It belongs to a model as its seed does: another number gives
+#: slightly other trees.  Raise it for panels of over some ten million rows.
+PARTITIONS = 8
 
 
 def as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col("features")))
 
 
-def training_layout(df: DataFrame) -> DataFrame:
+def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Vectors in a fixed partitioning and row order.
 
     MLlib's sampling and optimisers see rows partition by partition, so the
     same seed only reproduces a model when every partition holds the same
-    rows in the same order: hash-partition by the row key into a number of
-    partitions fixed by the row count, and sort inside each.
+    rows in the same order: hash-partition by the row key into
+    ``PARTITIONS`` parts, whatever the cluster's settings, and sort inside each.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Iterative optimisers pay a scheduling cost per partition per iteration:
-    # about a hundred thousand rows per partition, never more than the shuffle width.
-    n = max(1, min(cap, math.ceil(df.count() / ROWS_PER_PARTITION)))
     keys = [c for c in ("join_key", "year") if c in df.columns]
-    laid = df.repartition(n, *keys).sortWithinPartitions(*keys) if keys else df
+    laid = df.repartition(partitions or PARTITIONS, *keys).sortWithinPartitions(*keys) if keys else df
     return as_vectors(laid).withColumn("label", F.col("label").cast("double"))
 
 

@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUERY_BLOCK_ROWS = 1024
 REF_BLOCK_ROWS = 16384
-CHUNK = 64
+CHUNK_BYTES = 64 << 20  # size of the differences computed at a time
 
 
 def _field(df: DataFrame, name: str) -> T.StructField:
@@ -55,12 +55,13 @@ def _local_topk(q: pd.DataFrame, r: pd.DataFrame, k: int, q_ids: list[str], r_id
     excl_r = r[exclude[1]].to_numpy() if exclude else None
     excl_q = q[exclude[0]].to_numpy() if exclude else None
     pick_q, pick_r, pick_d = [], [], []
-    for start in range(0, len(q), CHUNK):
-        block = qx[start : start + CHUNK]
+    step = max(1, CHUNK_BYTES // rx.nbytes)
+    for start in range(0, len(q), step):
+        block = qx[start : start + step]
         diff = block[:, None, :] - rx[None, :, :]
         dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
         if exclude:
-            dist = np.where(excl_q[start : start + CHUNK, None] == excl_r[None, :], np.inf, dist)
+            dist = np.where(excl_q[start : start + step, None] == excl_r[None, :], np.inf, dist)
         for i in range(dist.shape[0]):
             d = dist[i]
             finite = np.isfinite(d)

@@ -1,71 +1,59 @@
-"""Running totals and ranks over an ordered column, without a one-task window.
+"""Running totals, ranks and exact quantiles over an ordered table, without a one-task window.
 
-A window per model (or over a whole table) puts every row of the group in
-one task.  Here rows are first split into value-range buckets taken from
-approximate quantiles; each bucket gets its running totals from a window
-partitioned by (group, bucket), and the totals of all earlier buckets are
-added from a small table of per-bucket sums.  Equal order values always
-fall in the same bucket, so ties are handled inside one window.
+A window per model (or over a whole table) puts every row of the group in one
+task.  Here rows are range-partitioned by group and by the whole sort key, so
+that rows with equal first values are split, too.  The placed rows are written,
+which fixes each row's partition; every partition gets running totals of its
+own, and those of the partitions before are added from a small table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 256
-
-
-def _bucket_bounds(df: DataFrame, groups: list[str], value: str, n_buckets: int) -> DataFrame:
-    qs = [i / n_buckets for i in range(1, n_buckets)]
-    agg = F.percentile_approx(F.col(value), qs, 10000).alias("_bounds")
-    return (df.groupBy(*groups).agg(agg) if groups else df.agg(agg))
+from harborcast.sources.tables import materialize
 
 
-def prefix_totals(
-    df: DataFrame,
-    groups: list[str],
-    bucket_value: Column,
-    order: list[Column],
-    sums: dict[str, Column],
-    n_buckets: int | None = None,
-) -> DataFrame:
-    """Add inclusive running totals ``sums`` in ``order`` within each group.
+def prefix_totals(df: DataFrame, groups: list[str], order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Adds inclusive running totals ``sums`` in ``order`` within each group, one column per key.
 
-    ``bucket_value`` must be non-decreasing along ``order`` (for a
-    descending score order pass ``-score``).  Adds one column per entry of
-    ``sums`` (named by its key).  By default the bucket count follows the
-    row count (about a million rows per window task); one bucket needs
-    no bounds and no offsets.
+    Group columns hold no nulls.  Rows that are equal in the whole order get
+    their totals in any order.
     """
-    if n_buckets is None:
-        n_buckets = min(MAX_BUCKETS, max(1, math.ceil(df.count() / ROWS_PER_BUCKET)))
-    if n_buckets <= 1:
-        w = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df
-        for name, expr in sums.items():
-            out = out.withColumn(name, F.sum(expr).over(w))
-        return out
-    base = df.withColumn("_bv", bucket_value.cast("double"))
-    for name, expr in sums.items():
-        base = base.withColumn(f"_v_{name}", expr)
-    bounds = _bucket_bounds(base, groups, "_bv", n_buckets)
-    if groups:
-        with_b = base.join(F.broadcast(bounds), groups, "left")
-    else:
-        with_b = base.withColumn("_k", F.lit(1)).join(F.broadcast(bounds.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    with_b = with_b.withColumn("_bucket", F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), lambda b: b < F.col("_bv")))).drop("_bounds")
-    totals = with_b.groupBy(*groups, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    wb = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *groups, "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in sums]
-    )
-    wi = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = with_b.join(offsets, [*groups, "_bucket"], "left")
-    for n in sums:
-        out = out.withColumn(n, F.col(f"_o_{n}") + F.sum(f"_v_{n}").over(wi))
-    drop = ["_bv", "_bucket"] + [f"_v_{n}" for n in sums] + [f"_o_{n}" for n in sums]
-    return out.drop(*drop)
+    values = df.withColumns({f"_v_{name}": expr for name, expr in sums.items()})
+    placed = materialize(values.repartitionByRange(*map(F.col, groups), *order).withColumn("_part", F.spark_partition_id()), "ordered")
+    keys = [*groups, "_part"]
+    totals = placed.groupBy(*keys).agg(*[F.sum(f"_v_{name}").alias(name) for name in sums])
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_o_{name}") for name in sums])
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.join(offsets, keys).withColumns({name: F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(within) for name in sums})
+    return running.drop("_part", *[f"_{kind}_{name}" for name in sums for kind in "vo"])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, shares: list[float]) -> DataFrame:
+    """(group, quantiles): linearly interpolated quantiles of the non-null values, found by rank."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = prefix_totals(counts, [group], [F.col("_x")], {"_upto": F.col("_n")})
+    joined = ranked.join(ranked.groupBy(group).agg(F.max("_upto").alias("_all")), group)
+
+    def at(place: Column) -> Column:
+        """The value at a place counted from 0."""
+        return F.min(F.when(F.col("_upto") > place, F.col("_x")))
+
+    found, parts = [], []
+    for i, share in enumerate(shares):
+        place = share * (F.col("_all") - 1)
+        found += [at(F.floor(place)).alias(f"_low{i}"), at(F.ceil(place)).alias(f"_high{i}"), F.max(place - F.floor(place)).alias(f"_by{i}")]
+        parts.append(F.col(f"_low{i}") * (1 - F.col(f"_by{i}")) + F.col(f"_high{i}") * F.col(f"_by{i}"))
+    return joined.groupBy(group).agg(*found).select(group, F.array(*parts).alias("quantiles"))
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """The median of each numeric column; None where all values are null."""
+    if not columns:
+        return {}
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]
+    found = exact_quantiles(df.select(F.inline(F.array(*pairs))), "column", "value", [0.5])
+    return dict.fromkeys(columns) | {r["column"]: r["quantiles"][0] for r in found.collect()}

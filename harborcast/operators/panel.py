@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from harborcast.functions.text import name_key
 from harborcast.operators.entities import match_names
+from harborcast.operators.ordering import exact_medians
 
 GRAPH_MEASURES = ["degree", "closeness", "eccentricity_inv", "pagerank", "clustering"]
 META_NUMERIC = ["meta__lat", "meta__lon", "meta__vessel_count_total", "meta__vessel_count_container"]
@@ -118,13 +119,6 @@ def fill_panel(panel: DataFrame) -> DataFrame:
     return panel.select(*out, label)
 
 
-def _medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    if not cols:
-        return {}
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
-
-
 def finish_panel(filled: DataFrame) -> DataFrame:
     """Static medians, log compression, clipping and final imputation of a filled panel.
 
@@ -140,17 +134,16 @@ def finish_panel(filled: DataFrame) -> DataFrame:
     num = numeric_columns(filled)
     static = [c for c in num if c.startswith("meta__")]
     dynamic = [c for c in num if c != "year" and "disrupted" not in c and c not in static and c != LABEL]
-    stats_row = filled.agg(
-        *[F.median(c).alias(f"med__{c}") for c in static], *[F.max(c).alias(f"max__{c}") for c in dynamic]
-    ).collect()[0]
+    static_medians = exact_medians(filled, static)
+    largest = filled.agg(F.count(F.lit(1)), *[F.max(c).alias(c) for c in dynamic]).first()
     cols = []
     for c in filled.columns:
         x = F.col(c)
         if c in static:
-            med = stats_row[f"med__{c}"]
+            med = static_medians[c]
             x = F.coalesce(x, F.lit(med).cast("double")) if med is not None else x
         if c in dynamic:
-            mx = stats_row[f"max__{c}"]
+            mx = largest[c]
             if mx is not None and mx > LOG_THRESHOLD:
                 x = F.when(x > -1.0, F.log1p(x)).when(x == -1.0, F.lit(0.0))
         if c in static or c in dynamic:
@@ -158,7 +151,7 @@ def finish_panel(filled: DataFrame) -> DataFrame:
         cols.append(x.alias(c))
     shaped = filled.select(*cols)
     to_impute = [c for c in num if c not in ("year", LABEL)]
-    meds = _medians(shaped, to_impute)
+    meds = exact_medians(shaped, to_impute)
     final = []
     for f in shaped.schema.fields:
         c = f.name

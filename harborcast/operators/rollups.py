@@ -41,23 +41,33 @@ def sum_mean_aggs(prefix: str, measures: list[str]) -> list:
     return out
 
 
-def yearly_sum_mean(resolved: DataFrame, prefix: str, measures: list[str], date_col: str = "date") -> DataFrame:
-    """Sum and mean of measures per (join_key, year of date); rows without a date are dropped."""
-    return (
-        resolved.where(F.col(date_col).isNotNull())
-        .groupBy("join_key", F.year(date_col).alias("year"))
-        .agg(*sum_mean_aggs(prefix, measures))
-    )
+def yearly_sum_mean(daily: DataFrame, master: DataFrame, prefix: str, measures: list[str]) -> DataFrame:
+    """Sum and mean of measures per (join_key, year of date); rows without a date are dropped.
+
+    Days are added up by port id and year before ids are resolved, so only
+    port-years are joined, never daily rows.
+    """
+    parts = []
+    for m in measures:
+        v = F.col(m).cast("double")
+        parts += [F.sum(v).alias(f"_sum_{m}"), F.count(v).alias(f"_n_{m}")]
+    years = daily.where(F.col("date").isNotNull()).groupBy(strip_ws(F.col("port_id")).alias("port_id"), F.year("date").alias("year")).agg(*parts)
+    out = []
+    for m in measures:
+        total, n = F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")
+        out.append(F.coalesce(total, F.lit(0.0)).alias(f"{prefix}__{m}__sum"))
+        out.append(F.when(n > 0, total / n).alias(f"{prefix}__{m}__mean"))
+    return resolve_by_id(years, master, "port_id").groupBy("join_key", "year").agg(*out)
 
 
 def activity_yearly(daily: DataFrame, master: DataFrame) -> DataFrame:
     """Daily port activity (cleaned) to port-year sums and means of the twelve measures."""
-    return yearly_sum_mean(resolve_by_id(daily, master, "port_id"), "activity", ACTIVITY_MEASURES)
+    return yearly_sum_mean(daily, master, "activity", ACTIVITY_MEASURES)
 
 
 def transit_yearly(transits: DataFrame, master: DataFrame) -> DataFrame:
     """Daily chokepoint transits (cleaned) to entity-year sums and means."""
-    return yearly_sum_mean(resolve_by_id(transits, master, "port_id"), "chokepoints", TRANSIT_MEASURES)
+    return yearly_sum_mean(transits, master, "chokepoints", TRANSIT_MEASURES)
 
 
 def port_index_yearly(port_index: DataFrame, master: DataFrame) -> DataFrame:

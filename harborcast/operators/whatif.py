@@ -205,7 +205,7 @@ def confidence_tiers(impacts: DataFrame, snapshot: DataFrame, second: Scorer | N
 def stress_report(tiers: DataFrame) -> DataFrame:
     """All impacts ranked by increase, then second-model risk (desc), then scenario and port."""
     ranked = prefix_totals(
-        tiers, [], -F.col("risk_increase"),
+        tiers, [],
         [F.col("risk_increase").desc(), F.col("second_risk").desc(), F.col("scenario_id"), F.col("join_key")],
         {"rank": F.lit(1)},
     )
@@ -215,7 +215,7 @@ def stress_report(tiers: DataFrame) -> DataFrame:
 
 def risk_capture_curve(report: DataFrame) -> DataFrame:
     """Cumulative share of total increase by rank; half_rank is the first rank reaching 50%."""
-    cum = prefix_totals(report, [], F.col("rank"), [F.col("rank")], {"cum": F.col("risk_increase")})
+    cum = prefix_totals(report, [], [F.col("rank")], {"cum": F.col("risk_increase")})
     totals = report.agg(F.sum("risk_increase").alias("T"), F.count(F.lit(1)).alias("n_rows"))
     j = attach_row(cum, totals, "inner").where(F.col("T") > 0)
     j = j.select("rank", (F.col("cum") / F.col("T")).alias("cum_share"), (F.col("rank") / F.col("n_rows")).alias("row_share"))

@@ -10,7 +10,6 @@ from harborcast.operators import metrics, neighbors
 from harborcast.operators.information import mutual_information, top_features
 from harborcast.operators.util import attach_row
 from harborcast.plans.feature_jobs import FeatureSpace
-from harborcast.sources.tables import write_json_summary
 
 KNN_K = 500
 EVENT_FEATURE = "events__n_events"
@@ -41,21 +40,17 @@ def _test_scores(spark, base) -> DataFrame:
     return score_probabilities(spark, base).where(F.col("split") == "test")
 
 
+def neighbour_share(test: DataFrame, train: DataFrame, k: int = KNN_K) -> DataFrame:
+    """The share of disrupted rows among each test row's k nearest training rows (all, if fewer)."""
+    nb = neighbors.knn(test, train, k, ["join_key", "year"], ["join_key", "year"], payload=["label"])
+    score = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
+    return test.select("join_key", "year", "label").join(score, ["join_key", "year"], "left").select("join_key", "year", "label", "score")
+
+
 def knn_classify(spark: SparkSession, base: str, k: int = KNN_K) -> DataFrame:
     """Share of disrupted rows among each test row's k nearest training rows (exact, ties by key)."""
     fs = FeatureSpace.of(spark, base)
-
-    def build():
-        train = fs.model_rows(fs.train())
-        test = fs.model_rows(fs.test())
-        kk = min(k, train.count())
-        nb = neighbors.knn(test, train, kk, ["join_key", "year"], ["join_key", "year"], payload=["label"])
-        score = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
-        return test.select("join_key", "year", "label").join(score, ["join_key", "year"], "left").select(
-            "join_key", "year", "label", "score"
-        )
-
-    return fs.ws.stored(f"knn_scores_{k}", build)
+    return fs.ws.stored(f"knn_scores_{k}", lambda: neighbour_share(fs.model_rows(fs.test()), fs.model_rows(fs.train()), k))
 
 
 def approx_knn_classify(spark: SparkSession, base: str, k: int = KNN_K, n_tables: int = 3, bucket_length: float = 4.0, seed: int = 11) -> DataFrame:
@@ -142,14 +137,6 @@ def leaderboard_scores(spark: SparkSession, base: str) -> DataFrame:
     return ref.unionByName(knn)
 
 
-def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    """Headline metrics per model; the table and the best model's summary are written out."""
-    fs = FeatureSpace.of(spark, base)
-    board = fs.ws.stored("model_leaderboard", lambda: metrics.model_leaderboard(leaderboard_scores(spark, base)))
-    write_json_summary(board.where(F.col("rank") == 1), f"{fs.ws.root}/best_model_summary")
-    return board
-
-
 def mutual_information_topk(spark: SparkSession, base: str, k: int = 40) -> DataFrame:
     """Model features ranked by nearest-neighbour mutual information with the label on test rows."""
     fs = FeatureSpace.of(spark, base)

@@ -10,14 +10,15 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     RandomForestClassificationModel,
 )
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import features as fx
 from harborcast.operators import metrics, models
-from harborcast.plans.eval_jobs import knn_classify
+from harborcast.plans.eval_jobs import EVENT_FEATURE, knn_classify, leaderboard_scores, neighbour_share
 from harborcast.plans.feature_jobs import FeatureSpace
-from harborcast.sources.tables import new_attempt
+from harborcast.sources.tables import new_attempt, write_json_summary
 
 FITTERS = {
     "logistic": (models.fit_logistic, LogisticRegressionModel),
@@ -95,11 +96,10 @@ def _fold_train(fs: FeatureSpace, years: list[int]) -> DataFrame:
 def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic") -> DataFrame:
     """Out-of-time AUC: fold i validates on the (i+1)-th training year and trains on all earlier years."""
     fs = FeatureSpace.of(spark, base)
-    fit, _ = FITTERS[kind]
 
     def one_fold(spec):
         fold, val_year, years = spec
-        tr = _fold_train(fs, years)
+        tr = fs.model_rows(fs.train()).where(F.col("year").isin(years)) if kind == "knn" else _fold_train(fs, years)
         val = fs.model_rows(fs.train()).where(F.col("year") == val_year).select("join_key", "year", "label", "features")
         counts = tr.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
         vc = val.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
@@ -107,8 +107,8 @@ def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic")
         if vc["c"] == 2 and counts["c"] < 2:
             auc = 0.5  # a model that has seen one class scores all rows alike
         elif vc["c"] == 2:
-            scored = models.score(fit(tr), val).withColumn("model", F.lit(kind))
-            auc = metrics.roc_auc_gini(scored).collect()[0]["auc"]
+            scored = neighbour_share(val, tr) if kind == "knn" else models.score(FITTERS[kind][0](tr), val)
+            auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()[0]["auc"]
         return (fold, val_year, counts["n"], vc["n"], auc)
 
     # Folds are independent fits: submit them together so their jobs overlap.
@@ -126,22 +126,56 @@ def train_and_select(spark: SparkSession, base: str) -> DataFrame:
 
     One row per model: mean expanding-window AUC on training years (where
     both classes occur), held-out AUC, and ``selected`` for the best
-    held-out AUC (ties by model name).
+    held-out AUC (ties by model name).  All fitted models are saved; a JSON
+    summary in ``models/selected`` of the workspace names the chosen one.
     """
     fs = FeatureSpace.of(spark, base)
+    fs.augmented_train()  # every fit reads it: write it before they start together
 
     def evaluate(kind):
-        scored = _fit_and_score(spark, base, kind).withColumn("model", F.lit(kind))
-        auc = metrics.roc_auc_gini(scored).collect()
+        scored = knn_classify(spark, base) if kind == "knn" else _fit_and_score(spark, base, kind)
+        auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()
         cv = expanding_window_cv(spark, base, kind).select("mean_auc").first()
         return (kind, cv[0] if cv else None, auc[0]["auc"] if auc else None)
 
     # The classifiers train independently: overlap their jobs on the cluster.
-    with ThreadPoolExecutor(max_workers=len(FITTERS)) as pool:
-        results = list(pool.map(evaluate, list(FITTERS)))
-    knn_scored = knn_classify(spark, base).withColumn("model", F.lit("knn"))
-    knn_auc = metrics.roc_auc_gini(knn_scored).collect()
-    results.append(("knn", None, knn_auc[0]["auc"] if knn_auc else None))
+    kinds = [*FITTERS, "knn"]
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        results = list(pool.map(evaluate, kinds))
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], [-ord(ch) for ch in r[0]]), default=None)
     rows = [(m, cv, auc, best is not None and m == best[0]) for m, cv, auc in results]
-    return spark.createDataFrame(rows, "model string, cv_mean_auc double, test_auc double, selected boolean")
+    out = spark.createDataFrame(rows, "model string, cv_mean_auc double, test_auc double, selected boolean")
+    write_json_summary(out.where("selected"), f"{fs.ws.root}/models/selected")
+    return out
+
+
+def save_best_model(spark: SparkSession, base: str, name: str) -> str:
+    """Saves a leaderboard model for later scoring and returns its folder.
+
+    The fixed scorer becomes a pipeline stage that adds ``score`` to rows with
+    ``features`` (all of the design matrix); nearest neighbours are their training rows.
+    """
+    fs = FeatureSpace.of(spark, base)
+    path = new_attempt(f"{fs.ws.root}/models/best")
+    if name == "knn":
+        fs.model_rows(fs.train()).write.parquet(path)
+    else:
+        place = fs.names().index(EVENT_FEATURE)
+        SQLTransformer(statement=f"SELECT *, 1 / (1 + exp(2.5D - 1.2D * features[{place}])) AS score FROM __THIS__").save(path)
+    return path
+
+
+def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Headline metrics per model.
+
+    Writes the table, the best model's summary, and the best and the
+    boosted-tree model, which what-if scoring can load.
+    """
+    fs = FeatureSpace.of(spark, base)
+    board = fs.ws.stored("model_leaderboard", lambda: metrics.model_leaderboard(leaderboard_scores(spark, base)))
+    best = board.where(F.col("rank") == 1)
+    write_json_summary(best, f"{fs.ws.root}/best_model_summary")
+    for row in best.collect():
+        fs.ws.memo("best_model", lambda: save_best_model(spark, base, row["model"]))
+    fit_boosted_trees(spark, base)
+    return board

@@ -100,7 +100,7 @@ def event_latest_versions(spark: SparkSession, base: str, table_path: str | None
     """
     ws = Workspace.of(spark, base)
     updates = clean_disruptions(ws.src.require("disruption_events"), keep_edit_time=True)
-    path = (table_path or f"{ws.root}/event_latest_versions").rstrip("/")
+    path = (table_path or ws.lasting("event_latest_versions")).rstrip("/")
     return upsert_latest(spark, path, updates.select("event_id", "object_id", "event_type", "from_date", "to_date", "affectedports", "edit_time"))
 
 

@@ -10,12 +10,16 @@ from harborcast.streaming.activity_stream import run_activity_stream
 
 
 def port_activity_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Yearly activity roll-up maintained by a file stream over the daily port-call source."""
+    """Yearly activity roll-up maintained by a file stream over the daily port-call source.
+
+    A table can be a folder, to which part files are added: its progress lasts,
+    so later runs read only new files.  A table that is one file can only be
+    replaced as a whole, which starts the roll-up afresh.
+    """
     ws = Workspace.of(spark, base)
-    root = f"{ws.root}/streams/port_activity"
-    # A table can be one file or a folder of part files, to which new ones are added.
     source = f"{base.rstrip('/')}/port_calls_daily.parquet"
     folder = list_dir(spark, source) != ["port_calls_daily.parquet"]
+    root = ws.lasting("port_activity") if folder else f"{ws.root}/streams/port_activity"
     return run_activity_stream(
         spark, source if folder else base, ws.master(), f"{root}/table", f"{root}/checkpoint", glob=None if folder else "port_calls_daily.parquet"
     )

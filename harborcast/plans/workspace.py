@@ -55,6 +55,11 @@ class Workspace:
                 _WORKSPACES[key] = cls(spark, base)
             return _WORKSPACES[key]
 
+    def lasting(self, name: str) -> str:
+        """A folder for a table that runs keep up to date: it stays the same for new inputs and new code."""
+        tag = self.spark.conf.get("harborcast.workspace.tag", "") or ""
+        return work_path(self.spark, "lasting", hashlib.sha1(f"{self.base}|{tag}".encode()).hexdigest()[:12], name)
+
     def memo(self, name: str, build):
         if name not in self._memo:
             self._memo[name] = build()

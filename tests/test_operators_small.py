@@ -12,7 +12,7 @@ from harborcast.operators import events, graph, markov, metrics, mitigation, pan
 from harborcast.operators.clean import clean_daily_activity
 from harborcast.operators.entities import containment_pairs, match_names, port_master
 from harborcast.operators.neighbors import knn
-from harborcast.operators.ordering import prefix_totals
+from harborcast.operators.ordering import exact_medians, exact_quantiles, prefix_totals
 
 
 def test_daily_activity_derivations(spark):
@@ -170,13 +170,24 @@ def test_auc_matches_pair_count_on_random_scores(spark):
 
 def test_prefix_totals_equals_cumsum(spark):
     rng = np.random.default_rng(5)
-    vals = rng.integers(0, 50, 300).astype(float)
-    df = spark.createDataFrame([("g", float(v), i) for i, v in enumerate(vals)], "g string, v double, i int")
-    out = prefix_totals(df, ["g"], F.col("v"), [F.col("v"), F.col("i")], {"c": F.lit(1)}, n_buckets=7)
-    got = {r["i"]: r["c"] for r in out.collect()}
-    order = sorted(range(300), key=lambda i: (vals[i], i))
-    for rank, i in enumerate(order, start=1):
-        assert got[i] == rank
+    # In the second run all values tie, so only the second column tells rows apart.
+    for vals in (rng.integers(0, 50, 300).astype(float), np.zeros(300)):
+        df = spark.createDataFrame([("g", float(v), i) for i, v in enumerate(vals)], "g string, v double, i int")
+        out = prefix_totals(df, ["g"], [F.col("v"), F.col("i")], {"c": F.lit(1)})
+        got = {r["i"]: r["c"] for r in out.collect()}
+        order = sorted(range(300), key=lambda i: (vals[i], i))
+        for rank, i in enumerate(order, start=1):
+            assert got[i] == rank
+
+
+def test_exact_quantiles_are_interpolated(spark):
+    values = [3.0, 1.0, 1.0, 8.0, None, 2.5, 100.0, -4.0]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 7.0), ("c", None)], "g string, v double")
+    got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "g", "v", [0.0, 0.5, 0.9]).collect()}
+    known = [v for v in values if v is not None]
+    assert got == {"a": pytest.approx(np.quantile(known, [0.0, 0.5, 0.9]).tolist()), "b": [7.0] * 3}
+    wide = spark.createDataFrame([(1, None), (2, None), (5, None)], "x int, y double")
+    assert exact_medians(wide, ["x", "y"]) == {"x": 2.0, "y": None}
 
 
 def test_calibration_bins_use_double_edges(spark):
