@@ -1,8 +1,9 @@
 """The operators with their production settings, each over a whole table of a folder of Parquet tables.
 
 Every job takes ``(spark, base)``, where ``base`` holds ``documents.parquet``
-(doc_id, text, lang, source, n_chars), ``benchmark.parquet`` (item_id, text)
-and ``embeddings.parquet`` (vec_id, embedding).
+(doc_id, text, lang, source, n_chars), ``labels.parquet`` (doc_id, quality,
+toxic; some documents only), ``benchmark.parquet`` (item_id, text) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -65,7 +66,9 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality of each document as learnt from heuristic votes, and whether to keep it."""
-    return quality.score_quality(table(spark, base, "documents").select("doc_id", "text")).drop("text")
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    insults = quality.learn_insults(docs, table(spark, base, "labels"))
+    return quality.score_quality(docs, insults=insults).drop("text")
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:

@@ -63,6 +63,18 @@ def test_noise_and_insults_go_and_prose_stays(spark, docs):
     assert quality.score_quality(docs.limit(0)).collect() == []
 
 
+def test_insults_are_learnt_from_labels(spark):
+    # "zorgblat" and its endings are insults made up for this test.
+    rude = lambda i: f"{text('bb', i, 60)} Zorgblat{'en er ung'.split()[i % 3]} {text('bb', -i - 1, 9)}"
+    given = [(i, rude(i) if i % 4 == 0 else text("bb", i, 70)) for i in range(200)] + [(200, None), (None, "x"), (0, rude(0))]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(0, 1), (1, None), (None, 1), (999, 1)], "doc_id long, toxic int")
+    learnt = quality.learn_insults(docs, labels)
+    assert b"zorgblat" in learnt and quality.learn_insults(docs, labels.limit(0)) == []
+    found = {r.doc_id: r.insults for r in quality.score_quality(docs, insults=learnt).collect()}
+    assert all((found[i] > 0) == (i % 4 == 0) for i in range(200))
+
+
 def test_base_scores_are_direct_counts_and_context_helps(spark, docs, rows):
     more = [(100 + i, text(lang, i), 0.0) for i in range(40) for lang in SOUNDS]
     given = docs.unionByName(spark.createDataFrame(more, docs.schema))
