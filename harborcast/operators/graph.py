@@ -134,14 +134,14 @@ def pagerank(directed: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_
     return ranks.select("node", "rank")
 
 
-def shortest_paths(members: DataFrame, adj: DataFrame) -> DataFrame:
-    """All-pairs shortest path costs (src, dst, dist) among ``members`` (one connected component).
+def path_costs(sources: DataFrame, adj: DataFrame) -> DataFrame:
+    """Smallest path cost (src, dst, dist) from every source ``node`` to each node it reaches, itself included.
 
     Multi-source Bellman-Ford: only pairs whose distance improved in the
     last round (the frontier) are relaxed in the next one.
     """
-    links, _ = _advance(adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost"), "links")
-    dist = members.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
+    links, _ = _advance(adj.select("u", "v", "cost"), "links")
+    dist = sources.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
     frontier = dist
     while True:
         cand = (
@@ -166,7 +166,7 @@ def shortest_paths(members: DataFrame, adj: DataFrame) -> DataFrame:
 def _component_distances(directed: DataFrame) -> tuple[DataFrame, DataFrame]:
     comps = largest_component(directed)
     members = comps.where("in_largest").select("node")
-    dist = shortest_paths(members, adjacency(undirected_edges(directed)))
+    dist = path_costs(members, adjacency(undirected_edges(directed)))
     return comps, dist
 
 
@@ -208,24 +208,7 @@ def sampled_closeness(directed: DataFrame, fraction: float = 0.25, seed: int = 4
     members = comps.where("in_largest").select("node")
     u = (F.xxhash64(F.col("node"), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52))
     sources = members.where(u < fraction)
-    adj = adjacency(undirected_edges(directed))
-    links = adj.join(members.select(F.col("node").alias("u")), "u").select("u", "v", "cost")
-    dist = sources.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("dist"))
-    frontier = dist
-    while True:
-        cand = frontier.join(links, frontier["dst"] == links["u"]).groupBy("src", F.col("v").alias("dst")).agg(
-            F.min(F.col("dist") + F.col("cost")).alias("cand")
-        )
-        merged = dist.join(cand, ["src", "dst"], "full").select(
-            "src", "dst",
-            F.least(F.coalesce("dist", F.lit(float("inf"))), F.coalesce("cand", F.lit(float("inf")))).alias("dist"),
-            (F.col("cand") < F.coalesce("dist", F.lit(float("inf")))).alias("improved"),
-        )
-        merged, m = _advance(merged, "paths", improved=F.count_if(F.col("improved")))
-        frontier = merged.where("improved").select("src", "dst", "dist")
-        dist = merged.select("src", "dst", "dist")
-        if not m["improved"]:
-            break
+    dist = path_costs(sources, adjacency(undirected_edges(directed)))
     # Distances are symmetric: a node's distance to each sampled source.
     per = dist.where(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("node")).agg(F.avg("dist").alias("mean_d"))
     est = F.when(F.col("mean_d") > 0, 1.0 / F.col("mean_d")).otherwise(0.0)

@@ -43,7 +43,7 @@ def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return as_vectors(laid).withColumn("label", F.col("label").cast("double"))
 
 
-def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000):
+def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000, tol: float = 1e-6):
     """L2 logistic regression with inverse strength C against the weighted log-loss sum.
 
     MLlib minimises the weighted mean loss plus regParam/2 ||b||^2, so
@@ -53,7 +53,7 @@ def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000):
     total_w = train.agg(F.sum("weight")).collect()[0][0] or 1.0
     lr = LogisticRegression(
         featuresCol="vec", labelCol="label", weightCol="weight", regParam=1.0 / (c * total_w), elasticNetParam=0.0,
-        standardization=False, maxIter=max_iter, family="binomial", tol=1e-6,
+        standardization=False, maxIter=max_iter, family="binomial", tol=tol,
     )
     return lr.fit(training_layout(train))
 

@@ -166,6 +166,15 @@ def finish_panel(filled: DataFrame) -> DataFrame:
     return shaped.select(*final)
 
 
+LAGGED = ("events__n_events_dis", "events__n_events_pe", "events__n_events", FLAG, "piracy__n_incidents")
+
+
+def lag_panel(panel: DataFrame) -> DataFrame:
+    """The finished panel with each port's event and incident counts of the year before, 0 in the first year."""
+    by_year = Window.partitionBy("join_key").orderBy("year")
+    return panel.select(*[F.lag(c, 1, 0).over(by_year).cast(panel.schema[c].dataType).alias(c) if c in LAGGED else F.col(c) for c in panel.columns])
+
+
 def panel_coverage(sources: dict[str, DataFrame]) -> DataFrame:
     """Distinct ports, year range and row count per named yearly source (zeros for empty sources)."""
     out = None

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harborcast.functions.dates import parse_date_text
 from harborcast.functions.text import name_key, strip_ws
 from harborcast.operators.entities import match_names, resolve_by_id, resolve_by_name
 
@@ -88,6 +89,17 @@ def incidents_yearly(incidents: DataFrame, master: DataFrame) -> DataFrame:
     return resolved.groupBy("join_key", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("piracy__n_incidents"))
 
 
+def traffic_yearly(traffic: DataFrame, master: DataFrame) -> DataFrame:
+    """Containers reported per port and year, from ``portname``, ``date`` (any known layout) and ``container_teu``.
+
+    Reports are added up by name and year before names are resolved; ports
+    sharing a name are one port.
+    """
+    years = traffic.select(name_key("portname").alias("_name"), F.year(parse_date_text("date")).alias("year"), "container_teu")
+    sums = years.where(F.col("year").isNotNull()).groupBy("_name", "year").agg(F.sum("container_teu").alias("teu"))
+    return resolve_by_name(sums, master, F.col("_name")).select("join_key", "year", F.coalesce("teu", F.lit(0.0)).alias("port_traffic__container_teu_sum"))
+
+
 def _latest(value: str, *order: str):
     """Latest non-null value by the order columns; remaining ties take the greatest value."""
     v = F.col(value)

@@ -174,22 +174,31 @@ def scenario_impacts(snapshot: DataFrame, shocked: DataFrame, resolved: DataFram
     nb = shocked.where(F.col("role") == "neighbour").select(
         *groups, "scenario_id", "join_key", scorer(F.col("features")).alias("shocked_risk")
     )
-    j = nb.join(base, [*groups, "join_key"]).join(resolved.select(*groups, "scenario_id", "source", "source_key"), [*groups, "scenario_id"])
+    return impacts_of_risks(base, nb, resolved, groups)
+
+
+def impacts_of_risks(base: DataFrame, shocked: DataFrame, resolved: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Impacts from ready risks: (join_key, country, base_risk) of all ports, (scenario_id, join_key, shocked_risk) of neighbours."""
+    groups = groups or []
+    j = shocked.join(base, [*groups, "join_key"]).join(resolved.select(*groups, "scenario_id", "source", "source_key"), [*groups, "scenario_id"])
     j = j.where(F.col("join_key") != F.col("source_key")).withColumn("risk_increase", F.col("shocked_risk") - F.col("base_risk"))
     return j.where(F.col("risk_increase") >= MIN_INCREASE).select(
         *groups, "scenario_id", "source", "join_key", "country", "base_risk", "shocked_risk", "risk_increase"
     )
 
 
-def confidence_tiers(impacts: DataFrame, snapshot: DataFrame, second: Scorer | None) -> DataFrame:
-    """Second-model risk on the unshocked port, a tier and two flags; rows are never removed."""
+def confidence_tiers(impacts: DataFrame, snapshot: DataFrame, second: Scorer | DataFrame | None) -> DataFrame:
+    """Second-model risk on the unshocked port, a tier and two flags; rows are never removed.
+
+    ``second`` is a column scorer, or a table (join_key, second_risk) that a model has scored.
+    """
     if second is None:
         risk = impacts.withColumn("second_risk", F.lit(0.0))
         tier = F.lit("N/A")
         high = F.lit(False)
         act = F.lit(False)
     else:
-        sr = snapshot.select("join_key", second(F.col("features")).alias("second_risk"))
+        sr = second if isinstance(second, DataFrame) else snapshot.select("join_key", second(F.col("features")).alias("second_risk"))
         risk = impacts.join(sr, "join_key", "left")
         tier = F.lit("Very_Low_Confidence")
         for cut, name in reversed(TIERS):
@@ -236,6 +245,29 @@ def fragility_metrics(impacts: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+def scenario_sensitivity(resolved: DataFrame, nearest: DataFrame, snapshot: DataFrame, event_positions: list[int], scorer: Scorer, spreads: list[float], counts: list[int]) -> DataFrame:
+    """Intensity, reach and fragility rank of every scenario per spread factor and number of neighbours.
+
+    ``nearest`` is :func:`scenario_neighbors` for the largest count; smaller
+    counts are its first ranks, so one search serves the whole grid.
+    """
+    cells = nearest.select("*", F.explode(F.array(*[F.lit(n) for n in counts])).alias("neighbours")).where(F.col("rank") <= F.col("neighbours"))
+    rows = decay_weights(cells, ["neighbours"]).join(snapshot.select("join_key", "features"), "join_key").join(resolved.select("scenario_id", "shock"), "scenario_id")
+    rows = rows.withColumn("spread", F.explode(F.array(*[F.lit(s) for s in spreads])))
+    bumped = _add_positions(F.col("features"), event_positions, F.col("shock") * F.col("spread") * F.col("weight"))
+    rows = rows.select("scenario_id", "spread", "neighbours", (scorer(bumped) - scorer(F.col("features"))).alias("inc"))
+    found = rows.where(F.col("inc") >= MIN_INCREASE).groupBy("scenario_id", "spread", "neighbours").agg(
+        F.sum("inc").alias("intensity"), F.count_if(F.col("inc") >= REACH_THRESHOLD).alias("reach")
+    )
+    grid = resolved.select("scenario_id", "source", F.explode(F.array(*[F.lit(s) for s in spreads])).alias("spread"))
+    grid = grid.select("*", F.explode(F.array(*[F.lit(n) for n in counts])).alias("neighbours"))
+    full = grid.join(found, ["scenario_id", "spread", "neighbours"], "left").fillna(0, ["intensity", "reach"])
+    full = full.withColumn("fragility_index", F.col("intensity") / (F.col("reach") + 1e-6))
+    w = Window.partitionBy("spread", "neighbours").orderBy(F.round("fragility_index", 9).desc(), "scenario_id")
+    columns = ("scenario_id", "source", "spread", "neighbours", "intensity", "reach", "fragility_index")
+    return full.select(*columns, F.row_number().over(w).cast("int").alias("rank_fragility"))
+
+
 def fragility_ranking(frag: DataFrame) -> DataFrame:
     """Ranks by fragility index and by intensity (descending, ties by scenario id).
 

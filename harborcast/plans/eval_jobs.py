@@ -40,17 +40,18 @@ def _test_scores(spark, base) -> DataFrame:
     return score_probabilities(spark, base).where(F.col("split") == "test")
 
 
-def neighbour_share(test: DataFrame, train: DataFrame, k: int = KNN_K) -> DataFrame:
-    """The share of disrupted rows among each test row's k nearest training rows (all, if fewer)."""
-    nb = neighbors.knn(test, train, k, ["join_key", "year"], ["join_key", "year"], payload=["label"])
-    score = nb.groupBy("join_key", "year").agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
-    return test.select("join_key", "year", "label").join(score, ["join_key", "year"], "left").select("join_key", "year", "label", "score")
+def neighbour_share(test: DataFrame, train: DataFrame, k: int = KNN_K, keys: tuple[str, ...] = ("join_key", "year")) -> DataFrame:
+    """Adds ``score``, the share of disrupted rows among each test row's k nearest training rows (all, if fewer); drops the features."""
+    nb = neighbors.knn(test, train, k, list(keys), ["join_key", "year"], payload=["label"])
+    score = nb.groupBy(*keys).agg(F.avg(F.col("nb_label").cast("double")).alias("score"))
+    return test.drop("features").join(score, list(keys), "left")
 
 
 def knn_classify(spark: SparkSession, base: str, k: int = KNN_K) -> DataFrame:
     """Share of disrupted rows among each test row's k nearest training rows (exact, ties by key)."""
     fs = FeatureSpace.of(spark, base)
-    return fs.ws.stored(f"knn_scores_{k}", lambda: neighbour_share(fs.model_rows(fs.test()), fs.model_rows(fs.train()), k))
+    scored = lambda: neighbour_share(fs.model_rows(fs.test()), fs.model_rows(fs.train()), k).select("join_key", "year", "label", "score")
+    return fs.ws.stored(f"knn_scores_{k}", scored)
 
 
 def approx_knn_classify(spark: SparkSession, base: str, k: int = KNN_K, n_tables: int = 3, bucket_length: float = 4.0, seed: int = 11) -> DataFrame:

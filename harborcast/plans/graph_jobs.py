@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from harborcast.operators import graph
+from harborcast.operators import graph, panel
 from harborcast.plans.workspace import Workspace
+from harborcast.sources.tables import materialize
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -56,3 +61,27 @@ def louvain_communities(spark, base):
 def network_features(spark, base):
     """Per-country measures, written once (skipped when already complete) and read back."""
     return Workspace.of(spark, base).network_features()
+
+
+def network_features_yearly(spark: SparkSession, base: str) -> DataFrame:
+    """Each port's network measures for every year, from that year's connectivity alone."""
+    ws = Workspace.of(spark, base)
+
+    def build() -> DataFrame:
+        bilateral, master = ws.cleaned("clean_bilateral_index"), ws.master()
+        edges = bilateral.groupBy("year", F.col("from_country").alias("src"), F.col("to_country").alias("dst")).agg(F.avg("connectivity_index").alias("weight"))
+        edges = materialize(edges.where(F.col("weight") > 0), "yearly_edges")
+        years = [r.year for r in edges.select("year").distinct().orderBy("year").collect()]
+
+        def one_year(year: int) -> DataFrame:
+            measures = graph.network_features(edges.where(F.col("year") == year).drop("year"), with_communities=False)
+            return panel.attach_graph_features(master, measures).select("join_key", F.lit(year).cast("int").alias("year"), *[f"network__{m}" for m in panel.GRAPH_MEASURES])
+
+        # Years are independent, and each runs many small jobs: overlap them.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            found = list(pool.map(one_year, years))
+        if not found:
+            raise ValueError("the connectivity graph has no edges")
+        return reduce(DataFrame.unionByName, found)
+
+    return ws.stored("network_features_yearly", build)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from harborcast.operators import features as fx
 from harborcast.operators import metrics, models
 from harborcast.plans.eval_jobs import EVENT_FEATURE, knn_classify, leaderboard_scores, neighbour_share
-from harborcast.plans.feature_jobs import FeatureSpace
-from harborcast.sources.tables import new_attempt, write_json_summary
+from harborcast.plans.feature_jobs import CUTOFF, FeatureSpace
+from harborcast.sources.tables import list_dir, new_attempt, table_complete, write_json_summary
 
 FITTERS = {
     "logistic": (models.fit_logistic, LogisticRegressionModel),
@@ -53,6 +53,29 @@ def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = True)
     return fs.ws.stored(f"test_scores_{kind}", build)
 
 
+def saved_model(spark: SparkSession, base: str, kind: str):
+    """The saved model of a kind, fitted first if there is none, and the names of its features in order."""
+    _fit_and_score(spark, base, kind)
+    root = f"{FeatureSpace.of(spark, base).ws.root}/models/{kind}"
+    path = next(f"{root}/{a}" for a in list_dir(spark, root) if table_complete(spark, f"{root}/{a}/features"))
+    names = spark.read.parquet(f"{path}/features").orderBy("position").collect()
+    return FITTERS[kind][1].load(f"{path}/model"), [r.feature for r in names]
+
+
+def score_rows(spark: SparkSession, base: str, kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replaces the design-matrix ``features`` of ``rows`` by the ``score`` of a trained classifier.
+
+    Features reach the model by name, absent ones as 0.  ``keys`` identify a row.
+    """
+    fs = FeatureSpace.of(spark, base)
+    if kind == "knn":
+        return neighbour_share(fs.model_rows(rows), fs.model_rows(fs.train()), keys=tuple(keys))
+    model, names = saved_model(spark, base, kind)
+    place = {n: i for i, n in enumerate(fs.names())}
+    by_name = F.array(*[F.col("features")[place[n]] if n in place else F.lit(0.0) for n in names])
+    return models.score(model, rows.withColumn("features", by_name)).drop("features")
+
+
 def fit_logistic(spark, base):
     """Weighted L2 logistic regression; the model and its feature names are saved and reloaded to score."""
     return _fit_and_score(spark, base, "logistic")
@@ -129,6 +152,16 @@ def train_and_select(spark: SparkSession, base: str) -> DataFrame:
     held-out AUC (ties by model name).  All fitted models are saved; a JSON
     summary in ``models/selected`` of the workspace names the chosen one.
     """
+    return FeatureSpace.of(spark, base).ws.stored("model_selection", lambda: _selection(spark, base))
+
+
+def selected_model(spark: SparkSession, base: str) -> str:
+    """Name of the classifier that ``train_and_select`` keeps; logistic regression if none could be compared."""
+    best = train_and_select(spark, base).where("selected").first()
+    return best["model"] if best else "logistic"
+
+
+def _selection(spark: SparkSession, base: str) -> DataFrame:
     fs = FeatureSpace.of(spark, base)
     fs.augmented_train()  # every fit reads it: write it before they start together
 
@@ -179,3 +212,58 @@ def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
         fs.ws.memo("best_model", lambda: save_best_model(spark, base, row["model"]))
     fit_boosted_trees(spark, base)
     return board
+
+
+def _plain_logistic(train: DataFrame, rows: DataFrame) -> tuple[DataFrame, object]:
+    """Scores ``rows`` by a logistic regression on unweighted training rows; one label alone is every row's score."""
+    labels = [r["label"] for r in train.select("label").distinct().limit(2).collect()]
+    if len(labels) < 2:
+        return rows.withColumn("score", F.lit(float(labels[0]) if labels else None).cast("double")), None
+    model = models.fit_logistic(train.withColumn("weight", F.lit(1.0)), tol=1e-10)
+    return models.score(model, rows), model
+
+
+def next_year_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Each port's probability of disruption in the year after the panel's last, from features of the year before.
+
+    Saves the model with its feature names, and its AUC and Brier score on held-out years.
+    """
+    fs = FeatureSpace.of(spark, base)
+
+    def build():
+        features = fs.design().select("join_key", "year", "features")
+        coming = fs.ws.panel().select("join_key", (F.col("year") - 1).alias("year"), F.col(fx.LABEL).cast("int").alias("label"))
+        pairs = features.join(coming, ["join_key", "year"])
+        last = features.agg(F.max("year")).first()[0]
+        held_out = pairs.where(F.col("year") >= CUTOFF)
+        rows = held_out.unionByName(features.where(F.col("year") == last), allowMissingColumns=True)
+        scored, model = _plain_logistic(pairs.where(F.col("year") < CUTOFF), rows)
+        path = new_attempt(f"{fs.ws.root}/models/next_year")
+        if model:
+            model.write().save(f"{path}/model")
+        spark.createDataFrame(list(enumerate(fs.names())), "position int, feature string").write.parquet(f"{path}/features")
+        return scored.select("join_key", "year", "label", "score")
+
+    scored = fs.ws.stored("next_year_scores", build)
+    tested = scored.where(F.col("label").isNotNull()).withColumn("model", F.lit("next_year"))
+    write_json_summary(metrics.roc_auc_gini(tested).join(metrics.brier_score(tested), "model"), f"{fs.ws.root}/next_year_summary")
+    return scored.where(F.col("label").isNull()).select("join_key", (F.col("year") + 1).cast("int").alias("year"), F.col("score").alias("probability"))
+
+
+def feature_family_ablation(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out AUC of a logistic regression without each family of features, and with all ('none' left out)."""
+    fs = FeatureSpace.of(spark, base)
+    families = [n.split("__")[0] for n in fs.model_names()]
+    train, test = (fs.model_rows(rows).select("join_key", "year", "label", "features") for rows in (fs.train(), fs.test()))
+
+    def without(family: str) -> tuple[str, int, float | None]:
+        kept = [i for i, f in enumerate(families) if f != family]
+        narrow = lambda rows: rows.withColumn("features", fx.select_positions(F.col("features"), kept))
+        scored = _plain_logistic(narrow(train), narrow(test))[0] if kept else test.withColumn("score", F.lit(0.5))
+        auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(family))).first()
+        return family, len(kept), auc["auc"] if auc else None
+
+    # The fits are independent: submit them together so their jobs overlap.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(without, ["none", *sorted(set(families))]))
+    return spark.createDataFrame(found, "family string, n_features int, auc double")

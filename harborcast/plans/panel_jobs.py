@@ -73,6 +73,11 @@ def port_year_panel(spark: SparkSession, base: str) -> DataFrame:
     return Workspace.of(spark, base).panel()
 
 
+def lagged_feature_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The panel for models that must not see a year's own events."""
+    return panel.lag_panel(Workspace.of(spark, base).panel())
+
+
 def panel_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Ports, year range and rows of every yearly source and of the finished panel."""
     ws = Workspace.of(spark, base)

@@ -6,9 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harborcast.operators import clean
 from harborcast.plans.workspace import Workspace
+from harborcast.sources.schemas import CLEANED
 from harborcast.sources.tables import complete_attempts, write_attempt
 
 log = logging.getLogger(__name__)
@@ -89,13 +91,23 @@ def clean_throughput(spark: SparkSession, base: str) -> DataFrame:
     return _cleaned(spark, base, "clean_throughput")
 
 
+def declared(df: DataFrame, job: str) -> DataFrame:
+    """The columns of a cleaned table as declared for its job; an absent column or another type is an error."""
+    schema = T.StructType.fromDDL(CLEANED[job])
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema if f.name not in df.columns or df.schema[f.name].dataType != f.dataType]
+    if wrong:
+        raise TypeError(f"{job} must give {', '.join(wrong)}, but its source gives {df.select([c for c in df.columns if c in schema.names]).dtypes}")
+    return df.select(schema.names)
+
+
 def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run every cleaning job whose source exists and persist its output.
 
     A job whose output folder is complete (has its _SUCCESS marker) is
     skipped, so a rerun after a stop resumes with the unfinished jobs; an
     unfinished attempt is ignored and a new one written beside it, so no
-    row is counted twice and nothing is deleted.  Missing sources are
+    row is counted twice and nothing is deleted.  Tables are written with the
+    schema declared for them, or the run fails.  Missing sources are
     skipped and named in the log.  Returns (job, rows) read back
     from the written tables.
     """
@@ -108,8 +120,7 @@ def prepare_sources(spark: SparkSession, base: str, out_dir: str | None = None)
             log.warning("%s: no table %s under %s", job, table, base)
             continue
         done = complete_attempts(spark, f"{root}/{job}")
-        # Each job writes its declared (cleaned) schema; the read-back keeps it.
-        path = done[0] if done else write_attempt(fn(raw), f"{root}/{job}")
+        path = done[0] if done else write_attempt(declared(fn(raw), job), f"{root}/{job}")
         rows.append((job, path))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(j).alias("job"), "rows") for j, p in rows]
     if not parts:

@@ -4,6 +4,7 @@ The scorer that turns a snapshot row into a disruption risk is the fixed
 reference logistic scorer over the ``events__n_events`` feature, and the
 second (confidence) scorer adds ``activity__vessel_calls_total__sum``; any
 ``features -> probability`` column function can stand in for them.
+``trained_stress_test`` scores with saved models instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from harborcast.operators import mitigation as mg
 from harborcast.operators import whatif as wi
 from harborcast.operators.features import select_positions
+from harborcast.plans import model_jobs
 from harborcast.plans.feature_jobs import FeatureSpace
 from harborcast.sources.tables import write_attempt, write_json_summary
 
@@ -24,6 +26,8 @@ NEIGHBOURS = 50
 FUND_FRACTION = 0.30
 TRIAL_FACTORS = (0.95, 1.05)
 PLAN_ROUNDS = 5
+SPREADS = [0.2, 0.4, 0.6, 0.8, 1.0]
+NEIGHBOUR_COUNTS = [10, 25, 50, 100, 200]
 
 
 class WhatIf:
@@ -229,6 +233,32 @@ def stress_test_report(spark, base):
     return _ws(spark, base).report()
 
 
+def trained_stress_test(spark: SparkSession, base: str) -> DataFrame:
+    """The stress test scored by the selected classifier and screened by the boosted trees, both read back from storage."""
+    w = _ws(spark, base)
+
+    def build():
+        ports = w.snapshot().select("join_key", "country", "features")
+        neighbours = w.shocked().where(F.col("role") == "neighbour").select("scenario_id", "join_key", "features")
+        best = model_jobs.selected_model(spark, base)
+        score = lambda kind, rows, keys, name: model_jobs.score_rows(spark, base, kind, rows, keys).withColumnRenamed("score", name)
+        risks = score(best, ports, ["join_key"], "base_risk")
+        impacts = wi.impacts_of_risks(risks, score(best, neighbours, ["scenario_id", "join_key"], "shocked_risk"), w.resolved())
+        second = score("boosted_trees", ports, ["join_key"], "second_risk").select("join_key", "second_risk")
+        return wi.stress_report(wi.confidence_tiers(impacts, w.snapshot(), second))
+
+    report = w.ws.stored("trained_stress_test", build)
+    w.ws.stored("trained_stress_test_tier_counts", lambda: report.groupBy("tier").agg(F.count(F.lit(1)).alias("rows")))
+    return report
+
+
+def scenario_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """How far the scenarios' ranking depends on the spread factor and the number of neighbours."""
+    w = _ws(spark, base)
+    nearest = wi.scenario_neighbors(w.resolved(), w.snapshot(), max(NEIGHBOUR_COUNTS))
+    return wi.scenario_sensitivity(w.resolved(), nearest, w.snapshot(), w.event_positions, w.scorer(), SPREADS, NEIGHBOUR_COUNTS)
+
+
 def risk_capture_curve(spark, base):
     return wi.risk_capture_curve(_ws(spark, base).report())
 

@@ -7,8 +7,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from harborcast.operators import clean, graph, panel
 from harborcast.operators.components import connected_components
-from harborcast.plans import source_jobs, stream_jobs
+from harborcast.plans import graph_jobs, panel_jobs, source_jobs, stream_jobs
 from harborcast.plans.workspace import Workspace
 
 
@@ -31,6 +32,32 @@ def test_cleaned_tables_are_written_also_when_read_before(spark, sf0001, tmp_pat
     assert written.count() == rows
 
 
+def test_prepared_tables_have_their_declared_schema(spark, sf0001, tmp_path, caplog):
+    registry = spark.read.parquet(f"{sf0001}/port_registry.parquet")
+    registry.write.parquet(f"{tmp_path}/good/port_registry.parquet")
+    assert [r.job for r in source_jobs.prepare_sources(spark, f"{tmp_path}/good", f"{tmp_path}/out").collect()] == ["clean_port_registry"]
+    assert "piracy_incidents" in caplog.text
+    registry.withColumn("lat", registry.lat.cast("string")).write.parquet(f"{tmp_path}/bad/port_registry.parquet")
+    with pytest.raises(TypeError, match="lat double"):
+        source_jobs.prepare_sources(spark, f"{tmp_path}/bad", f"{tmp_path}/out2")
+
+
+def test_one_year_alone_gives_the_same_yearly_measures(spark, sf0001, tmp_path):
+    base = f"{tmp_path}/tables"
+    for name in ("port_registry", "chokepoint_registry", "locode_gazetteer"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    links = spark.read.parquet(f"{sf0001}/bilateral_connectivity.parquet")
+    one = links.where(links.source_file.contains("_2019q"))
+    one.unionByName(links.where(links.source_file.contains("_2020q1"))).write.parquet(f"{base}/bilateral_connectivity.parquet")
+    got = graph_jobs.network_features_yearly(spark, base)
+    assert {r.year for r in got.select("year").distinct().collect()} == {2019, 2020}
+    one.write.parquet(f"{tmp_path}/one.parquet")
+    alone = graph.network_features(graph.directed_edges(clean.clean_bilateral_index(spark.read.parquet(f"{tmp_path}/one.parquet"))), with_communities=False)
+    expected = panel.attach_graph_features(panel_jobs.port_master(spark, base), alone)
+    rows = lambda df: sorted((r.join_key, round(r.network__degree, 5), round(r.network__closeness, 5)) for r in df.collect())
+    assert rows(got.where("year = 2019")) == rows(expected)
+
+
 def test_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
     base = tmp_path / "tables"
     shutil.copytree(sf0001, base, ignore=shutil.ignore_patterns("port_calls_daily.parquet"))
