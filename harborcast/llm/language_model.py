@@ -4,8 +4,9 @@ Every context is a restaurant whose customers are the words seen in it.  A new
 table's dish comes from the parent restaurant, which all contexts share; its
 own new tables draw from all words alike.  Contexts are the endings of the word
 before, folded into ``CONTEXTS`` classes, so the model stays a small multiple
-of the vocabulary.  Gibbs sampling seats each word's customers again and again,
-given everyone else's tables, and probabilities are averaged over seatings.
+of the vocabulary.  Gibbs sampling draws the number of tables of each word in
+each context again and again, given everyone else's tables, and probabilities
+are averaged over these draws.
 
 Blocks of documents send their distinct (word, context) pairs with training
 counts as packed keys to slices of the vocabulary (see ``blocks``).  A slice
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ CONTEXTS = 64  # the low six bits of a key
 ROUNDS = 3  # times that the contexts' totals are brought up to date
 SWEEPS = 3  # seatings before one counts
 SAMPLES = 5  # seatings that probabilities are averaged over
-GROUP = 0.1  # customers that are seated at a time, as a share of those who sit
+COUNTED = 512  # up to so many customers, the weights of all numbers of tables are listed
 CONCENTRATION = 1.0
 END = b" "  # no word holds white space
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -55,20 +57,49 @@ def token_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return W.mix(W.hash_words(words)) & np.uint64(2**64 - CONTEXTS) | context, counts
 
 
+@lru_cache(maxsize=8)
+def seatings(discount: float) -> np.ndarray:
+    """Log of the generalised Stirling numbers: the weight of all ways to seat ``row`` customers at ``column`` tables."""
+    log, tables = np.full((COUNTED + 1, COUNTED + 1), -np.inf), np.arange(COUNTED + 1)
+    log[1, 1] = 0
+    for n in range(1, COUNTED):
+        log[n + 1, 1 : n + 1] = log[n, 1 : n + 1] + np.log(n - discount * tables[1 : n + 1])
+        log[n + 1, 1:] = np.logaddexp(log[n + 1, 1:], log[n, :-1])
+    return log
+
+
+def _seat_many(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """``seat`` for dishes with many customers: a binomial with the distribution's saddle-point mean and variance."""
+    low, high = -np.log1p(customers / pull) / (1 - discount) - 1, np.zeros(len(customers))
+    for _ in range(60):
+        middle = (low + high) / 2
+        above = np.log(pull) + (discount - 1) * middle + np.log(-np.expm1(middle)) > np.log(customers)
+        low, high = np.where(above, middle, low), np.where(above, high, middle)
+    x, share = -np.expm1(low), -np.expm1(discount * low)
+    mean = pull / discount * share
+    chance = np.clip(discount * x * (1 - share) / share / (1 - discount * x), 1e-9, 1.0)
+    return np.minimum(1 + rng.binomial(np.rint(mean / chance).astype(np.int64), chance), customers)
+
+
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take when they come in one after the other.
+    """Draws how many tables each dish's customers take, given everyone else.
 
-    ``pull`` is the weight of a new table.  The first customer opens one.  Later
-    ones come in groups of a tenth of those who sit, which decide at once.
+    ``pull`` is the weight of a new table.  ``t`` tables have the probability
+    that Gibbs sampling of single customers settles at: ``pull ** t`` times the
+    weight of all seatings at ``t`` tables.
     """
     tables = np.minimum(customers, 1)
-    active, seated = np.flatnonzero(customers > 1), 1
-    while len(active):
-        group = np.minimum(max(1, int(seated * GROUP)), customers[active] - seated)
-        new = pull[active] / (pull[active] + seated - discount * tables[active])
-        tables[active] += rng.binomial(group, np.minimum(new, 1.0))
-        seated += max(1, int(seated * GROUP))
-        active = active[customers[active] > seated]
+    many = customers > COUNTED
+    if many.any():
+        tables[many] = _seat_many(customers[many], pull[many], discount, rng)
+    some = np.flatnonzero((customers > 1) & ~many)
+    some = some[np.argsort(customers[some], kind="stable")]
+    for group in np.split(some, np.flatnonzero(np.diff(customers[some])) + 1) if len(some) else []:
+        n = int(customers[group[0]])
+        for part in np.array_split(group, 1 + len(group) * n // (1 << 20)):
+            log = np.log(pull[part])[:, None] * np.arange(1, n + 1) + seatings(discount)[n, 1 : n + 1]
+            weight = np.cumsum(np.exp(log - log.max(axis=1, keepdims=True)), axis=1)
+            tables[part] = 1 + (weight[:, :-1] < rng.random((len(part), 1)) * weight[:, -1:]).sum(axis=1)
     return tables
 
 

@@ -106,5 +106,20 @@ def test_probabilities_of_a_context_add_up_to_one():
     assert abs(root - 1) < 1e-6
 
 
+def test_tables_follow_their_exact_distribution():
+    rng = np.random.default_rng(3)
+    for discount, cases in ((0.8, [(2, 0.5), (100, 1.0), (2000, 10.0), (2000, 900.0)]), (0.4, [(30, 4.0), (700, 2.0), (2000, 60.0)])):
+        for customers, pull in cases:
+            weight, tables = np.array([0.0, 1.0]), np.arange(customers + 1)
+            for n in range(1, customers):
+                weight = np.append(weight * (n - discount * tables[: n + 1]), 0) + pull * np.append(0, weight)
+                weight /= weight.sum()
+            mean = weight @ tables
+            spread = math.sqrt(weight @ (tables - mean) ** 2)
+            drawn = language_model.seat(np.full(20_000, customers), np.full(20_000, pull), discount, rng)
+            assert abs(drawn.mean() - mean) < 0.02 * mean and abs(drawn.std() - spread) < 0.05 * spread
+            assert drawn.min() >= 1 and drawn.max() <= customers
+
+
 def test_empty_table(docs):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
