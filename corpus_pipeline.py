@@ -24,10 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-identical ones."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near-identical ones: that with the smallest id.
+
+    Null ids come last.  Documents that share an id are told apart by their
+    texts; of rows with the same id and text any one stays.
+    """
+    text = F.col("text")
+    # Ids may be null or shared, so the text tells rows apart too.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    named = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(named, shingle=3, distance=3, id_column="_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
