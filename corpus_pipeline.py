@@ -17,10 +17,15 @@ from harborcast.session import fresh_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without any letter."""
+    """Drops documents without a language: null texts and texts without any letter.
+
+    If no document has a label, no language can be learnt, and all other texts pass.
+    """
     model = languages.fit_languages(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    return found.where(F.col("score") > 0).select(docs.columns)  # a label may be named like UNKNOWN
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

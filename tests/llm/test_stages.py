@@ -12,3 +12,11 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(given, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(kept, key=lambda r: r.text) == sorted([(None, a), (None, b), (1, c), (1, d), (3, e)], key=lambda r: r[1])
+
+
+def test_only_texts_without_letters_have_no_language(spark):
+    texts = [None, "", " \n", "12 + 3 = 15 !", "one", "É", "3 слова", "漢字", prose(1, 30)]
+    for labels in ([None], ["und"], ["und", "aa", None]):
+        given = [(i, t, labels[i % len(labels)]) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(given, "doc_id long, text string, lang string")
+        assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [4, 5, 6, 7, 8]
