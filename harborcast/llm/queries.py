@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborcast.llm import chat, languages, language_model, licenses, overlap, packing, quality, repeats, simhash, vectors
+from harborcast.llm import chat, languages, language_model, licenses, overlap, packing, phrases, quality, repeats, simhash, vectors
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -114,3 +114,8 @@ def text_languages(spark: SparkSession, base: str) -> DataFrame:
     model = languages.fit_languages(docs.where(~held_out))
     found = languages.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def corpus_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that stand together most unlike chance."""
+    return phrases.mine_phrases(table(spark, base, "documents"), longest=5, least=100, top=2000)
