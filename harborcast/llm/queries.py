@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborcast.llm import chat, languages, language_model, licenses, overlap, packing, phrases, quality, repeats, simhash, vectors
+from harborcast.llm import chat, languages, language_model, licenses, overlap, packing, phrases, quality, repeats, simhash, turn_trie, vectors
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -119,3 +119,40 @@ def text_languages(spark: SparkSession, base: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, base: str) -> DataFrame:
     """Each language's 2,000 phrases of two to five words that stand together most unlike chance."""
     return phrases.mine_phrases(table(spark, base, "documents"), longest=5, least=100, top=2000)
+
+
+def trie_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The trie's nodes with a digest of the ids of all conversations that end there, ascending.
+
+    Ids are joined range by range first, so the task that hashes a frequent
+    conversation's ids reads a few long texts and holds one at a time.
+    """
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ids = batch.column("node").to_pylist(), batch.column("conv_id").to_pylist()
+            starts = [i for i, node in enumerate(nodes) if i == 0 or node != nodes[i - 1]]
+            runs = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+            values = [nodes[i] for i in starts], [r[0] for r in runs], [",".join(map(str, r)) for r in runs]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.binary(), pa.int64(), pa.string()))], names=["node", "first", "ids"])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, digest = None, None
+        result = lambda done: pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())], names=["node", "ends_sha256"])
+        for batch in batches:
+            done = []
+            for node, ids in zip(batch.column("node").to_pylist(), batch.column("ids").to_pylist()):
+                if node == last:
+                    digest.update(b"," + ids.encode())
+                    continue
+                if last is not None:
+                    done.append((last, digest.hexdigest()))
+                last, digest = node, hashlib.sha256(ids.encode())
+            yield result(done)
+        if last is not None:
+            yield result([(last, digest.hexdigest())])
+
+    known = ends.where("conv_id is not null").repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    runs = known.select("node", "conv_id").mapInArrow(joined, "node binary, first long, ids string")
+    digests = runs.repartition("node").sortWithinPartitions("node", "first").mapInArrow(hashed, "node binary, ends_sha256 string")
+    return nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()}).drop("node")
