@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harborcast.session import fresh_path
+
 
 def default_blocks(docs: DataFrame) -> int:
     """As many blocks as the session has shuffle partitions, so one setting sizes every task."""
@@ -35,6 +37,30 @@ def with_range_block(docs: DataFrame, id_column: str, blocks: int, name: str = "
     return docs.withColumn(name, block_of(F.col(id_column)) if bounds else F.lit(0))
 
 
+def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with one row of ``classes`` for each key, where one key may hold most rows.
+
+    Each partition of ``rows`` fetches the classes of its distinct keys, and its
+    rows then join by partition and key, so no task reads more of a key than a
+    partition holds.  ``rows`` must come from a checkpoint or a written table,
+    whose partitions stay the same.
+    """
+    placed = rows.withColumn("_part", F.spark_partition_id())
+    known = placed.select("_part", *keys).distinct().join(classes, keys)
+    return placed.join(known, ["_part", *keys]).drop("_part")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written under the shared checkpoint folder and read back.
+
+    A checkpoint also keeps what the optimiser has inferred about its columns,
+    which grows from turn to turn of a loop; a written table starts afresh.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slice_edges(keys: np.ndarray, slices: int) -> np.ndarray:
     """Where each slice of the 64-bit hash range begins and ends in the sorted keys.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborcast.llm import chat, languages, language_model, licenses, overlap, packing, phrases, quality, repeats, simhash, turn_trie, vectors
+from harborcast.llm import chat, languages, language_model, licenses, minhash, overlap, packing, phrases, quality, repeats, simhash, turn_trie, vectors
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -156,3 +156,9 @@ def trie_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
     runs = known.select("node", "conv_id").mapInArrow(joined, "node binary, first long, ids string")
     digests = runs.repartition("node").sortWithinPartitions("node", "first").mapInArrow(hashed, "node binary, ends_sha256 string")
     return nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()}).drop("node")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles; the one with the smallest id of each is kept."""
+    found = minhash.near_duplicate_sets(table(spark, base, "documents"), shingle=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
