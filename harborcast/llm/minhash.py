@@ -7,10 +7,10 @@ densification), so short documents have full signatures too.  Bins are read in
 bands, and documents that agree in a whole band share a bucket.
 
 A bucket proposes a star, not all its pairs: its members are compared with one
-of them, on their full sets of shingles.  Members that a link connects need no
-more comparison.  Buckets in which some stay apart go another round with four
-times as many centres, those with most links first, until each pair is either
-connected or compared.  No link inside a bucket is therefore lost.
+of them, on their full sets of shingles, and then with the one that most links
+lead to.  What links connect needs no more comparison.  In buckets where some
+members stay apart, these are compared with all others inside the task, which
+returns links only.  No link inside a bucket is therefore lost.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from harborcast.llm import words as W
 from harborcast.llm.blocks import join_classes, stored
@@ -29,6 +28,8 @@ from harborcast.operators.components import connected_components
 from harborcast.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 40, 6  # two documents that share 85 % of their shingles miss each other in all bands once in 10 ** 8 cases
+STARS = 2  # comparisons with one member of each bucket, before those that stay apart are compared with all
+BLOCK_SHINGLES = 2_000_000  # shingles of a bucket that one task holds, twice
 SET = ["a", "b"]  # two hashes that stand for a set of shingles
 
 
@@ -118,27 +119,65 @@ def _near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("u_set") + F.size("v_set") - common)).select("u", "v")
 
 
-def _linked_sets(nodes: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all sets that links connect."""
+def _separate_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between sets of different components, at most one from a set to each other component."""
+    node, component = (np.asarray(table.column(c)) for c in ("node", "component"))
+    lists = table.column("shingles").combine_chunks()
+    size, parts = np.diff(np.asarray(lists.offsets)), np.asarray(lists.flatten())
+    start = np.cumsum(size) - size
+    kinds, place = np.unique(parts, return_inverse=True)
+    names, which, times = np.unique(component, return_inverse=True, return_counts=True)
+    mine, u, v = np.zeros(len(kinds), np.int64), [], []
+    for i in np.flatnonzero(which != times.argmax()):  # of two components, one isn't the largest
+        own = place[start[i] : start[i] + size[i]]
+        mine[own] = 1
+        common = np.add.reduceat(mine[place], start)
+        mine[own] = 0
+        near = np.flatnonzero((100 * common >= percent * (size + size[i] - common)) & (which != which[i]))
+        v += node[near[np.unique(which[near], return_index=True)[1]]].tolist()
+        u += [node[i]] * (len(v) - len(u))
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+
+def _rest_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components, found without listing pairs.
+
+    A bucket of over ``BLOCK_SHINGLES`` is cut into blocks, and each task compares two of them.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tasks = other.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component")
+    return tasks.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(lambda t: _separate_links(t, percent), "u long, v long").distinct()
+
+
+def _linked_sets(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame | None:
+    """(node, component) of all sets that links connect; None if no bucket holds two sets."""
     columns = ["bucket", "node", "n_shingles"]
-    links, groups, centres = None, None, 1
+    links, groups = None, None
     members = members.withColumns({"component": F.col("node"), "links": F.lit(0)})
-    while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("links"), "node"))
-        centre = members.withColumn("place", rank).where(F.col("place") <= centres).checkpoint()
-        star = centre.select("bucket", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"), F.col("component").alias("c_component"))
-        small, large = F.least("n_shingles", "c_size"), F.greatest("n_shingles", "c_size")
-        pairs = members.join(star, "bucket").where((F.col("component") != F.col("c_component")) & (100 * small >= percent * large))
-        pairs = pairs.select(F.least("node", "c").alias("u"), F.greatest("node", "c").alias("v")).distinct()
-        found = stored(_near_pairs(pairs, sets, percent), "links")
+    for turn in range(STARS + 1):
+        if members.isEmpty():
+            break
+        if turn < STARS:
+            first = members.groupBy("bucket").agg(F.min(F.struct(-F.col("links"), "node", "n_shingles", "component")).alias("c"))
+            star = first.select("bucket", F.col("c.node").alias("centre"), F.col("c.n_shingles").alias("c_size"), F.col("c.component").alias("c_component"))
+            alike = 100 * F.least("n_shingles", "c_size") >= percent * F.greatest("n_shingles", "c_size")
+            pairs = members.join(star, "bucket").where((F.col("component") != F.col("c_component")) & alike)
+            found = _near_pairs(pairs.select(F.col("node").alias("u"), F.col("centre").alias("v")).distinct(), sets, percent)
+            members = members.join(star.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+        else:
+            found = _rest_links(members, sets, percent)
+        found = stored(found, "links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links, "u", "v"), "groups")
-        degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-        rest = members.select(columns).join(centre.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        rest = rest.join(groups, "node", "left").join(degree, "node", "left").withColumns({"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))})
-        # Where all that is left is connected, no comparison could add anything.
-        apart = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-        members, centres = stored(rest.join(apart, "bucket", "left_semi"), "members"), 4 * centres
+        if turn < STARS:
+            degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+            rest = members.select(columns).join(groups, "node", "left").join(degree, "node", "left")
+            rest = rest.withColumns({"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))})
+            # Where all that is left is connected, no comparison could add anything.
+            apart = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
+            members = stored(rest.join(apart, "bucket", "left_semi"), "members")
     return groups
 
 
@@ -167,7 +206,7 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 85, id
     once = shared.groupBy("n", "who0", "who1").agg(F.min("bucket").alias("bucket"))  # many buckets hold the same sets
     members = placed.join(once.select("bucket"), "bucket", "left_semi").checkpoint()
     candidates = nodes.drop("buckets").join(members.select("node").distinct(), "node", "left_semi").checkpoint()
-    groups = _linked_sets(candidates, _full_sets(docs, candidates, shingle, id_column).checkpoint(), members, percent)
+    groups = _linked_sets(_full_sets(docs, candidates, shingle, id_column).checkpoint(), members, percent)
     named = nodes.drop("buckets")
     named = named.join(groups, "node", "left") if groups else named.withColumn("component", F.col("node"))
     named = named.withColumn("component", F.coalesce("component", "node"))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from harborcast.llm import minhash
 from harborcast.llm.minhash import _band_keys, _detours, near_duplicate_sets
 from tests.llm.conftest import prose
 
@@ -49,7 +50,9 @@ def family():
     return [(7 * i, t) for i, t in enumerate(texts)]
 
 
-def test_groups_are_those_of_all_pairs(spark, docs, rows, family):
+@pytest.mark.parametrize("block", [3_000, 2_000_000])
+def test_groups_are_those_of_all_pairs(spark, docs, rows, family, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
     given = spark.createDataFrame(family, "doc_id long, text string")
     assert sorted(map(tuple, near_duplicate_sets(given).collect())) == direct(family)
     assert sorted(map(tuple, near_duplicate_sets(docs).collect())) == direct([r[:2] for r in rows])
