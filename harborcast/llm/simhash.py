@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from harborcast.llm import words as W
+from harborcast.llm.blocks import join_classes
 from harborcast.operators.components import connected_components
 from harborcast.session import ensure_checkpoint_dir
 
@@ -156,4 +157,4 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(id_column, "fingerprint", "component_id")
+    return join_classes(prints, classes, ["fingerprint"]).select(id_column, "fingerprint", "component_id")
