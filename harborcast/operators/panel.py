@@ -99,8 +99,8 @@ def fill_panel(panel: DataFrame) -> DataFrame:
 
     Static (``meta__`` numeric) columns: forward, then backward fill.
     Dynamic numeric columns (not ``year``, not ``disrupted``): forward fill,
-    then 0.  One window partitioned by port, ordered by year.  The label is
-    derived here from the unfilled event flag.
+    then 0.  One window partitioned by port, ordered by year.  The event flag
+    is never filled from other years: null becomes 0.  The label is derived from it.
     """
     num = numeric_columns(panel)
     static = [c for c in num if c.startswith("meta__")]
@@ -113,6 +113,8 @@ def fill_panel(panel: DataFrame) -> DataFrame:
             out.append(F.coalesce(F.last(c, True).over(past), F.first(c, True).over(future)).alias(c))
         elif c in dynamic:
             out.append(F.coalesce(F.last(c, True).over(past), F.lit(0.0)).cast("double").alias(c))
+        elif c == FLAG:
+            out.append(F.coalesce(F.col(c), F.lit(0)).alias(c))  # a year without a recorded event is not disrupted
         else:
             out.append(F.col(c))
     label = F.when(F.col(FLAG) == 1, 1).otherwise(0).alias(LABEL) if FLAG in panel.columns else F.lit(0).alias(LABEL)

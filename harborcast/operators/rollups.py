@@ -32,27 +32,17 @@ ACTIVITY_MEASURES = [
 TRANSIT_MEASURES = ["capacity_total", "avg_capacity_per_call", "vessel_calls_total"]
 
 
-def sum_mean_aggs(prefix: str, measures: list[str]) -> list:
-    """``<prefix>__<m>__sum`` (0 when all null) and ``<prefix>__<m>__mean`` (null when none)."""
-    out = []
-    for m in measures:
-        v = F.col(m).cast("double")
-        out.append(F.coalesce(F.sum(v), F.lit(0.0)).alias(f"{prefix}__{m}__sum"))
-        out.append(F.avg(v).alias(f"{prefix}__{m}__mean"))
-    return out
-
-
-def yearly_sum_mean(daily: DataFrame, master: DataFrame, prefix: str, measures: list[str]) -> DataFrame:
-    """Sum and mean of measures per (join_key, year of date); rows without a date are dropped.
-
-    Days are added up by port id and year before ids are resolved, so only
-    port-years are joined, never daily rows.
-    """
+def yearly_parts(daily: DataFrame, measures: list[str]) -> DataFrame:
+    """Sum and number of values of each measure per port id and year; rows without a date are dropped."""
     parts = []
     for m in measures:
         v = F.col(m).cast("double")
         parts += [F.sum(v).alias(f"_sum_{m}"), F.count(v).alias(f"_n_{m}")]
-    years = daily.where(F.col("date").isNotNull()).groupBy(strip_ws(F.col("port_id")).alias("port_id"), F.year("date").alias("year")).agg(*parts)
+    return daily.where(F.col("date").isNotNull()).groupBy(strip_ws(F.col("port_id")).alias("port_id"), F.year("date").alias("year")).agg(*parts)
+
+
+def resolve_parts(years: DataFrame, master: DataFrame, prefix: str, measures: list[str]) -> DataFrame:
+    """Sums and means per (join_key, year) from ``yearly_parts``, under the ports' names of today."""
     out = []
     for m in measures:
         total, n = F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")
@@ -61,6 +51,15 @@ def yearly_sum_mean(daily: DataFrame, master: DataFrame, prefix: str, measures:
     return resolve_by_id(years, master, "port_id").groupBy("join_key", "year").agg(*out)
 
 
+def yearly_sum_mean(daily: DataFrame, master: DataFrame, prefix: str, measures: list[str]) -> DataFrame:
+    """Sum and mean of measures per (join_key, year of date); rows without a date are dropped.
+
+    Days are added up by port id and year before ids are resolved, so only
+    port-years are joined, never daily rows.
+    """
+    return resolve_parts(yearly_parts(daily, measures), master, prefix, measures)
+
+
 def activity_yearly(daily: DataFrame, master: DataFrame) -> DataFrame:
     """Daily port activity (cleaned) to port-year sums and means of the twelve measures."""
     return yearly_sum_mean(daily, master, "activity", ACTIVITY_MEASURES)

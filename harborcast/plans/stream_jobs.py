@@ -19,7 +19,7 @@ def port_activity_stream(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.of(spark, base)
     source = f"{base.rstrip('/')}/port_calls_daily.parquet"
     folder = list_dir(spark, source) != ["port_calls_daily.parquet"]
-    root = ws.lasting("port_activity") if folder else f"{ws.root}/streams/port_activity"
+    root = ws.lasting("port_id_activity") if folder else f"{ws.root}/streams/port_activity"
     return run_activity_stream(
         spark, source if folder else base, ws.master(), f"{root}/table", f"{root}/checkpoint", glob=None if folder else "port_calls_daily.parquet"
     )

@@ -1,10 +1,11 @@
 """Continuous yearly port-activity roll-up over arriving daily port-call files.
 
 The raw daily rows are read as an append-only file stream with a declared
-schema, cleaned by the same projection as the batch job, joined to the
-static port master and aggregated per (join_key, year) in complete output
-mode.  Late rows for past days simply update their year's totals: no
-watermark drops anything, and the state is one row per port and year.
+schema, cleaned by the same projection as the batch job and added up per port
+id and year in complete output mode.  Ids are resolved to ports when the result
+is read, so a port that is renamed or merged later has its new name in all
+years.  Late rows for past days simply update their year's totals: no
+watermark drops anything, and the state is one row per port id and year.
 Each micro-batch overwrites the result table as a whole, and progress is
 kept in the checkpoint folder, so a restart neither loses nor double
 counts rows.
@@ -19,8 +20,7 @@ from pyspark.sql import types as T
 import uuid
 
 from harborcast.operators.clean import clean_daily_activity
-from harborcast.operators.entities import resolve_by_id
-from harborcast.operators.rollups import ACTIVITY_MEASURES, sum_mean_aggs
+from harborcast.operators.rollups import ACTIVITY_MEASURES, resolve_parts, yearly_parts
 from harborcast.sources.tables import list_dir, table_complete
 
 KINDS = ("container", "dry_bulk", "general_cargo", "roro", "tanker")
@@ -48,17 +48,14 @@ PORT_CALLS_SCHEMA = T.StructType(
 )
 
 
-def activity_rollup_stream(spark: SparkSession, source_dir: str, master: DataFrame, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """The streaming aggregate (not started): daily rows in, (join_key, year) sums and means out."""
+def activity_rollup_stream(spark: SparkSession, source_dir: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The streaming aggregate (not started): daily rows in, sums and counts per port id and year out."""
     reader = spark.readStream.schema(PORT_CALLS_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(source_dir)
-    daily = clean_daily_activity(raw)
-    resolved = resolve_by_id(daily, master, "port_id").where(F.col("date").isNotNull())
-    return resolved.groupBy("join_key", F.year("date").alias("year")).agg(*sum_mean_aggs("activity", ACTIVITY_MEASURES))
+    return yearly_parts(clean_daily_activity(reader.parquet(source_dir)), ACTIVITY_MEASURES)
 
 
 def run_activity_stream(
@@ -77,7 +74,7 @@ def run_activity_stream(
         # Complete output mode: each batch carries the whole result; it goes to a new folder.
         batch.write.parquet(f"{table_path.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
-    agg = activity_rollup_stream(spark, source_dir, master, glob, files_per_batch)
+    agg = activity_rollup_stream(spark, source_dir, glob, files_per_batch)
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     if max_batches is None:
         query = writer.trigger(availableNow=True).start()
@@ -93,7 +90,8 @@ def run_activity_stream(
                 query.awaitTermination(0.2)
         finally:
             query.stop()
-    return latest_result(spark, table_path).select("join_key", F.col("year").cast("int"), *[c for c in agg.columns if c not in ("join_key", "year")])
+    activity = resolve_parts(latest_result(spark, table_path), master, "activity", ACTIVITY_MEASURES)
+    return activity.withColumn("year", F.col("year").cast("int"))
 
 
 def latest_result(spark: SparkSession, table_path: str) -> DataFrame:

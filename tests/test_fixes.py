@@ -11,6 +11,7 @@ from harborcast.operators import clean, graph, panel
 from harborcast.operators.components import connected_components
 from harborcast.plans import graph_jobs, panel_jobs, source_jobs, stream_jobs
 from harborcast.plans.workspace import Workspace
+from harborcast.streaming.activity_stream import PORT_CALLS_SCHEMA, run_activity_stream
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -60,13 +61,26 @@ def test_one_year_alone_gives_the_same_yearly_measures(spark, sf0001, tmp_path):
 
 def test_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
     base = tmp_path / "tables"
-    shutil.copytree(sf0001, base, ignore=shutil.ignore_patterns("port_calls_daily.parquet"))
+    base.mkdir()
+    for name in ("port_registry", "locode_gazetteer", "chokepoint_registry"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", base / f"{name}.parquet")
     daily = spark.read.parquet(f"{sf0001}/port_calls_daily.parquet")
     daily.repartition(3).write.parquet(str(base / "port_calls_daily.parquet"))
     whole = stream_jobs.port_activity_stream(spark, sf0001).select("join_key", "year").collect()
     assert sorted(stream_jobs.port_activity_stream(spark, str(base)).select("join_key", "year").collect()) == sorted(whole)
 
 
+def test_stream_uses_the_present_names_of_ports(spark, tmp_path):
+    """Made-up rows: a port is renamed between two runs of one stream."""
+    day = dict(date="2020/01/01 00:00:00+00", portid="p1", portcalls=3, portcalls_cargo=3, objectid=1)
+    master = lambda name: spark.createDataFrame([(name, "p1")], "join_key string, port_id string")
+    columns = [F.lit(day.get(f.name)).cast(f.dataType).alias(f.name) for f in PORT_CALLS_SCHEMA.fields]
+    spark.range(1).select(columns).write.parquet(str(tmp_path / "in"))
+    run = lambda name: run_activity_stream(spark, str(tmp_path / "in"), master(name), str(tmp_path / "out"), str(tmp_path / "progress")).collect()
+    assert [r.join_key for r in run("old")] == ["old"]
+    assert [(r.join_key, r.year, r.activity__vessel_calls_total__sum) for r in run("new")] == [("new", 2020, 3.0)]
+
+
 def test_secondary_sources_are_cleaned(spark, sf0001):
     cargo = source_jobs.clean_cargo_volumes(spark, sf0001).where("cargo_volume_tonnes IS NOT NULL")
     assert cargo.where("cargo_volume_tonnes % 1000 <> 0 OR year NOT BETWEEN 2015 AND 2024").count() == 0 < cargo.count()

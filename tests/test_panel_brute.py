@@ -48,6 +48,7 @@ def _expected_panel(spine, yearly, graph, master) -> pd.DataFrame:
             p[c] = np.log1p(p[c])
     for c in static + dynamic:
         p[c] = p[c].clip(-1.0, 1e6)
+    p["events__disrupted_flag"] = flag.fillna(0)
     p[LABEL] = (flag == 1).astype(int)
     for c in numeric:
         if p[c].isna().any():
