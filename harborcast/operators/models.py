@@ -1,23 +1,21 @@
-"""Classifier training and scoring with Spark MLlib.
+"""Classifier training and scoring.
 
 Training rows carry ``features`` (array<double>), ``label`` and
-``weight``.  Each fit is one distributed MLlib job over a cached table;
-scoring is ``model.transform`` followed by the probability rule of
-:func:`score_column`.
+``weight``.  Logistic regression and the random forest are MLlib's; randomised
+trees, boosted trees and the network are this library's own, as MLlib has
+neither random thresholds nor penalised leaves, and no penalty or row weights
+for networks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harborcast.operators import descent, trees
+from harborcast.operators.fitted import FittedModel
 from harborcast.operators.util import attach_row
 
 SEED = 42
@@ -58,51 +56,38 @@ def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000, tol:
     return lr.fit(training_layout(train))
 
 
-def fit_random_forest(train: DataFrame, seed: int = SEED, trees: int = 150, depth: int = 3, min_rows: int = 500):
+def fit_random_forest(train: DataFrame, seed: int = SEED, count: int = 150, depth: int = 3, min_rows: int = 500):
     rf = RandomForestClassifier(
-        featuresCol="vec", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
+        featuresCol="vec", labelCol="label", weightCol="weight", numTrees=count, maxDepth=depth,
         minInstancesPerNode=min_rows, featureSubsetStrategy="0.1", impurity="gini", bootstrap=True, seed=seed,
     )
     return rf.fit(training_layout(train))
 
 
-def fit_extra_trees(train: DataFrame, seed: int = SEED, trees: int = 200, depth: int = 3):
-    """Randomised trees on all rows (no bootstrap), 10% of features per split.
+def fit_extra_trees(train: DataFrame, seed: int = SEED) -> FittedModel:
+    """200 randomised trees of depth 3 on all rows, 10% of features and random thresholds at each split."""
+    return trees.fit_random_thresholds(train, seed, trees=200, depth=3, share=0.1)
 
-    MLlib chooses split thresholds from quantile bins rather than at random;
-    a small, seed-dependent bin count is the nearest available stand-in.
-    """
-    rf = RandomForestClassifier(
-        featuresCol="vec", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="0.1", impurity="gini", bootstrap=False, subsamplingRate=1.0, maxBins=8, seed=seed,
-    )
-    return rf.fit(training_layout(train))
 
+def fit_boosted_trees(train: DataFrame, seed: int = SEED) -> FittedModel:
+    """100 rounds of depth-2 logistic-loss boosting, rate 0.05, 50% rows and 10% features per round, leaf penalties of 50."""
+    return trees.fit_boosted(train, seed, rounds=100, depth=2, rate=0.05, rows_share=0.5, features_share=0.1, l1=50.0, l2=50.0)
 
-def fit_boosted_trees(train: DataFrame, seed: int = SEED):
-    """100 rounds of depth-2 logistic-loss boosting, rate 0.05, 50% rows and 10% features per round.
 
-    MLlib's boosted trees have no leaf penalties; the shallow depth, low rate
-    and subsampling provide the regularisation.
-    """
-    gbt = GBTClassifier(
-        featuresCol="vec", labelCol="label", weightCol="weight", maxIter=100, maxDepth=2, stepSize=0.05,
-        subsamplingRate=0.5, featureSubsetStrategy="0.1", lossType="logistic", seed=seed,
-    )
-    return gbt.fit(training_layout(train))
+def fit_mlp(train: DataFrame, seed: int = SEED) -> FittedModel:
+    """Two hidden layers (16, 8) and a logistic output, with row weights and an L2 penalty of 5."""
+    return descent.fit_network(train, seed, hidden=(16, 8), penalty=5.0, first_step=1e-4, passes=500)
 
 
-def fit_mlp(train: DataFrame, seed: int = SEED, max_iter: int = 500):
-    """Two hidden layers (16, 8) with a softmax output over the two classes.
+def save(model, spark: SparkSession, path: str) -> None:
+    if isinstance(model, FittedModel):
+        model.save(spark, path)
+    else:
+        model.write().save(path)
 
-    MLlib's perceptron has sigmoid hidden units and takes neither sample
-    weights nor an L2 penalty.
-    """
-    width = len(train.select("features").first()[0])
-    mlp = MultilayerPerceptronClassifier(
-        featuresCol="vec", labelCol="label", layers=[width, 16, 8, 2], maxIter=max_iter, seed=seed, solver="l-bfgs",
-    )
-    return mlp.fit(training_layout(train))
+
+def load(kind: type, spark: SparkSession, path: str):
+    return kind.load(spark, path) if issubclass(kind, FittedModel) else kind.load(path)
 
 
 def score_column(df: DataFrame) -> DataFrame:
@@ -125,4 +110,6 @@ def score_column(df: DataFrame) -> DataFrame:
 
 
 def score(model, rows: DataFrame) -> DataFrame:
+    if isinstance(model, FittedModel):
+        return model.score(rows)
     return score_column(model.transform(as_vectors(rows))).drop("vec", "rawPrediction", "probability", "prediction")

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    RandomForestClassificationModel,
-)
+import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import features as fx
-from harborcast.operators import metrics, models
+from harborcast.operators import descent, metrics, models
+from harborcast.operators.descent import NetworkModel
+from harborcast.operators.rowblocks import RowBlocks
+from harborcast.operators.trees import TreeModel
 from harborcast.plans.eval_jobs import EVENT_FEATURE, knn_classify, leaderboard_scores, neighbour_share
 from harborcast.plans.feature_jobs import CUTOFF, FeatureSpace
 from harborcast.sources.tables import list_dir, new_attempt, table_complete, write_json_summary
@@ -23,9 +22,9 @@ from harborcast.sources.tables import list_dir, new_attempt, table_complete, wri
 FITTERS = {
     "logistic": (models.fit_logistic, LogisticRegressionModel),
     "random_forest": (models.fit_random_forest, RandomForestClassificationModel),
-    "extra_trees": (models.fit_extra_trees, RandomForestClassificationModel),
-    "boosted_trees": (models.fit_boosted_trees, GBTClassificationModel),
-    "mlp": (models.fit_mlp, MultilayerPerceptronClassificationModel),
+    "extra_trees": (models.fit_extra_trees, TreeModel),
+    "boosted_trees": (models.fit_boosted_trees, TreeModel),
+    "mlp": (models.fit_mlp, NetworkModel),
 }
 
 
@@ -44,10 +43,10 @@ def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = True)
         test = fs.model_rows(fs.test()).select("join_key", "year", "label", "features")
         if save:
             path = new_attempt(f"{fs.ws.root}/models/{kind}")
-            model.write().save(f"{path}/model")
+            models.save(model, spark, f"{path}/model")
             names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
             names.write.parquet(f"{path}/features")
-            model = loader.load(f"{path}/model")
+            model = models.load(loader, spark, f"{path}/model")
         return models.score(model, test).select("join_key", "year", "label", "score")
 
     return fs.ws.stored(f"test_scores_{kind}", build)
@@ -59,7 +58,7 @@ def saved_model(spark: SparkSession, base: str, kind: str):
     root = f"{FeatureSpace.of(spark, base).ws.root}/models/{kind}"
     path = next(f"{root}/{a}" for a in list_dir(spark, root) if table_complete(spark, f"{root}/{a}/features"))
     names = spark.read.parquet(f"{path}/features").orderBy("position").collect()
-    return FITTERS[kind][1].load(f"{path}/model"), [r.feature for r in names]
+    return models.load(FITTERS[kind][1], spark, f"{path}/model"), [r.feature for r in names]
 
 
 def score_rows(spark: SparkSession, base: str, kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,32 +115,61 @@ def _fold_train(fs: FeatureSpace, years: list[int]) -> DataFrame:
     return rows.join(w, "label")
 
 
+CV_SCHEMA = "fold int, val_year int, n_train bigint, n_val bigint, auc double, mean_auc double"
+
+
+def _class_weight(counts: dict[int, int], label: int) -> float:
+    """The weight that ``features.class_weights`` gives a label with these counts."""
+    return min(2.0, max(1.0, sum(counts.values()) / (2 * counts[label]))) if counts.get(label) else 1.0
+
+
+def _logistic_fold_aucs(fs: FeatureSpace, folds: list[tuple[int, int, list[int]]], counts: dict[int, dict[int, int]]) -> dict[int, float | None]:
+    """AUC of each fold's regression; all folds are fitted in one series of passes over the training rows."""
+    seen = {i: {c: sum(counts[y].get(c, 0) for y in years) for c in (0, 1)} for i, _, years in folds}
+    fitted = [f for f in folds if min(seen[f[0]].values())]  # a model that has seen one class scores all rows alike
+    out = {i: 0.5 if len(counts[y]) == 2 else None for i, y, _ in folds}
+    if fitted:
+        rows = fs.augmented_train().where(F.col("year") >= CV_FIRST_YEAR)
+        weights = np.array([[_class_weight(seen[i], c) for c in (0, 1)] for i, _, _ in fitted])
+        with RowBlocks(rows) as blocks:
+            used = np.ones((len(fitted), blocks.width), bool)
+            found = descent.fit_logistics(blocks, np.array([years[-1] for *_, years in fitted]), weights, used)
+        place = F.create_map(*[F.lit(v) for n, (_, y, _) in enumerate(fitted) for v in (y, n)])
+        held_out = fs.model_rows(fs.train()).where(F.col("year").isin([y for _, y, _ in fitted])).select("year", "label", "features")
+        scored = descent.score_all(held_out, found).select("label", F.col("year").alias("model"), F.expr("scores")[place[F.col("year")]].alias("score"))
+        aucs = {r["model"]: r["auc"] for r in metrics.roc_auc_gini(scored).collect()}
+        out |= {i: aucs[y] for i, y, _ in fitted}
+    return out
+
+
 def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic") -> DataFrame:
     """Out-of-time AUC: fold i validates on the (i+1)-th training year and trains on all earlier years."""
     fs = FeatureSpace.of(spark, base)
+    folds, counts = _folds(fs), {}
+    for r in fs.train().groupBy("year", "label").count().collect():
+        counts.setdefault(r["year"], {})[r["label"]] = r["count"]
 
     def one_fold(spec):
-        fold, val_year, years = spec
+        _, val_year, years = spec
+        if len(counts[val_year]) < 2:
+            return None
+        if len({c for y in years for c in counts[y]}) < 2:
+            return 0.5  # a model that has seen one class scores all rows alike
         tr = fs.model_rows(fs.train()).where(F.col("year").isin(years)) if kind == "knn" else _fold_train(fs, years)
         val = fs.model_rows(fs.train()).where(F.col("year") == val_year).select("join_key", "year", "label", "features")
-        counts = tr.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
-        vc = val.groupBy().agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("c")).first()
-        auc = None
-        if vc["c"] == 2 and counts["c"] < 2:
-            auc = 0.5  # a model that has seen one class scores all rows alike
-        elif vc["c"] == 2:
-            scored = neighbour_share(val, tr) if kind == "knn" else models.score(FITTERS[kind][0](tr), val)
-            auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()[0]["auc"]
-        return (fold, val_year, counts["n"], vc["n"], auc)
-
-    # Folds are independent fits: submit them together so their jobs overlap.
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        rows = list(pool.map(one_fold, _folds(fs)))
-    valid = [r[4] for r in rows if r[4] is not None]
+        scored = neighbour_share(val, tr) if kind == "knn" else models.score(FITTERS[kind][0](tr), val)
+        return metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()[0]["auc"]
+
+    if kind == "logistic":
+        aucs = _logistic_fold_aucs(fs, folds, counts)
+    else:
+        # These folds are independent fits: submit them together so their jobs overlap.
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            aucs = dict(zip([i for i, *_ in folds], pool.map(one_fold, folds)))
+    valid = [a for a in aucs.values() if a is not None]
     mean = sum(valid) / len(valid) if valid else None
-    return spark.createDataFrame(
-        [(*r, mean) for r in rows], "fold int, val_year int, n_train bigint, n_val bigint, auc double, mean_auc double"
-    )
+    size = lambda years: sum(sum(counts[y].values()) for y in years)
+    return spark.createDataFrame([(i, y, size(years), size([y]), aucs[i], mean) for i, y, years in folds], CV_SCHEMA)
 
 
 def train_and_select(spark: SparkSession, base: str) -> DataFrame:
@@ -251,19 +279,17 @@ def next_year_risk(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_family_ablation(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out AUC of a logistic regression without each family of features, and with all ('none' left out)."""
+    """Held-out AUC of a logistic regression without each family of features, and with all ('none' left out).
+
+    All regressions are fitted in one series of passes over the training rows.
+    """
     fs = FeatureSpace.of(spark, base)
-    families = [n.split("__")[0] for n in fs.model_names()]
+    families = np.array([n.split("__")[0] for n in fs.model_names()])
+    left_out = ["none", *sorted(set(families.tolist()))]
+    used = np.array([families != f for f in left_out])
     train, test = (fs.model_rows(rows).select("join_key", "year", "label", "features") for rows in (fs.train(), fs.test()))
-
-    def without(family: str) -> tuple[str, int, float | None]:
-        kept = [i for i, f in enumerate(families) if f != family]
-        narrow = lambda rows: rows.withColumn("features", fx.select_positions(F.col("features"), kept))
-        scored = _plain_logistic(narrow(train), narrow(test))[0] if kept else test.withColumn("score", F.lit(0.5))
-        auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(family))).first()
-        return family, len(kept), auc["auc"] if auc else None
-
-    # The fits are independent: submit them together so their jobs overlap.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        found = list(pool.map(without, ["none", *sorted(set(families))]))
-    return spark.createDataFrame(found, "family string, n_features int, auc double")
+    with RowBlocks(train.withColumn("weight", F.lit(1.0))) as blocks:
+        found = descent.fit_logistics(blocks, np.full(len(left_out), CUTOFF), np.ones((len(left_out), 2)), used)
+    scored = descent.score_all(test, found).select("label", F.posexplode("scores").alias("model", "score"))
+    aucs = {r["model"]: r["auc"] for r in metrics.roc_auc_gini(scored).collect()}
+    return spark.createDataFrame([(f, int(used[i].sum()), aucs.get(i)) for i, f in enumerate(left_out)], "family string, n_features int, auc double")
