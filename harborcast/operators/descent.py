@@ -90,13 +90,13 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 def fit_logistics(blocks: RowBlocks, years: np.ndarray, label_weights: np.ndarray, used: np.ndarray, c: float = 0.001, passes: int = 1000, tolerance: float = 1e-9) -> np.ndarray:
     """Coefficients and intercept (last) of several L2-penalised logistic regressions.
 
-    Fit ``i`` learns from rows up to the year ``years[i]``, weighs a row by
-    ``label_weights[i, label]`` and sees the features for which ``used[i]`` is
+    Fit ``i`` learns from rows up to the year ``years[i]``, multiplies a row's
+    weight by ``label_weights[i, label]`` and sees the features for which ``used[i]`` is
     true.  ``c`` is the inverse penalty against the weighted sum of losses.
     """
 
     def weights(rows: Rows, which: np.ndarray) -> np.ndarray:
-        return np.where(rows.year[:, None] <= years[which], label_weights[which].T[rows.label.astype(int)], 0.0)
+        return np.where(rows.year[:, None] <= years[which], rows.weight[:, None] * label_weights[which].T[rows.label.astype(int)], 0.0)
 
     every = np.arange(len(years))
     total = np.maximum(blocks.combine(lambda rows: weights(rows, every).sum(axis=0)), 1e-300)
@@ -119,6 +119,25 @@ def fit_logistics(blocks: RowBlocks, years: np.ndarray, label_weights: np.ndarra
     return minimise(evaluate, np.zeros((len(years), blocks.width + 1)), passes, tolerance)
 
 
+class LogisticModel(FittedModel):
+    """One logistic regression: coefficients and the intercept (last)."""
+
+    def __init__(self, coefficients: np.ndarray):
+        self.coefficients = coefficients
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        return {"coefficients": self.coefficients}
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        return sigmoid(x @ self.coefficients[:-1] + self.coefficients[-1])
+
+
+def fit_logistic(train: DataFrame, c: float, passes: int, tolerance: float) -> LogisticModel:
+    with RowBlocks(train) as blocks:
+        found = fit_logistics(blocks, np.array([np.inf]), np.ones((1, 2)), np.ones((1, blocks.width), bool), c, passes, tolerance)
+    return LogisticModel(found[0])
+
+
 def score_all(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
     """Adds ``scores``: the probability that each of the regressions gives a row."""
 

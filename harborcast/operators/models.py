@@ -1,15 +1,15 @@
 """Classifier training and scoring.
 
 Training rows carry ``features`` (array<double>), ``label`` and
-``weight``.  Logistic regression and the random forest are MLlib's; randomised
-trees, boosted trees and the network are this library's own, as MLlib has
-neither random thresholds nor penalised leaves, and no penalty or row weights
-for networks.
+``weight``.  The random forest is MLlib's.  Randomised trees, boosted trees and
+the network are this library's own, as MLlib has neither random thresholds nor
+penalised leaves, and no penalty or row weights for networks; regressions share
+their optimiser, so that many can be fitted in one series of passes.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +41,9 @@ def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return as_vectors(laid).withColumn("label", F.col("label").cast("double"))
 
 
-def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000, tol: float = 1e-6):
-    """L2 logistic regression with inverse strength C against the weighted log-loss sum.
-
-    MLlib minimises the weighted mean loss plus regParam/2 ||b||^2, so
-    regParam = 1 / (C * sum of weights) gives the same optimum; the
-    intercept is not penalised and features are not re-standardised.
-    """
-    total_w = train.agg(F.sum("weight")).collect()[0][0] or 1.0
-    lr = LogisticRegression(
-        featuresCol="vec", labelCol="label", weightCol="weight", regParam=1.0 / (c * total_w), elasticNetParam=0.0,
-        standardization=False, maxIter=max_iter, family="binomial", tol=tol,
-    )
-    return lr.fit(training_layout(train))
+def fit_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 1000, tol: float = 1e-9) -> FittedModel:
+    """L2 logistic regression with inverse strength C against the weighted log-loss sum; the intercept is not penalised."""
+    return descent.fit_logistic(train, c, max_iter, tol)
 
 
 def fit_random_forest(train: DataFrame, seed: int = SEED, count: int = 150, depth: int = 3, min_rows: int = 500):

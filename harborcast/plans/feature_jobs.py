@@ -13,10 +13,14 @@ PROXY_THRESHOLD = 0.80
 
 
 class FeatureSpace:
-    """Roles, fitted encoder, design matrix and model feature list of one workspace."""
+    """Roles, fitted encoder, design matrix and model feature list of one workspace.
 
-    def __init__(self, ws: Workspace):
+    Models keep the features named in ``kept``, however closely they follow the label.
+    """
+
+    def __init__(self, ws: Workspace, kept: tuple[str, ...] = ()):
         self.ws = ws
+        self.kept = kept
         self.spark = ws.spark
 
     @classmethod
@@ -76,7 +80,7 @@ class FeatureSpace:
                 r["position"]
                 for r in self.correlations().where(F.abs(F.col("correlation")) >= PROXY_THRESHOLD).select("position").collect()
             }
-            return [p for p in self.kept_by_name() if p not in dropped]
+            return [p for p in self.kept_by_name() if p not in dropped or self.names()[p] in self.kept]
 
         return self.ws.memo("model_positions", make)
 

@@ -5,22 +5,22 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harborcast.operators import features as fx
 from harborcast.operators import descent, metrics, models
-from harborcast.operators.descent import NetworkModel
+from harborcast.operators.descent import LogisticModel, NetworkModel
 from harborcast.operators.rowblocks import RowBlocks
 from harborcast.operators.trees import TreeModel
-from harborcast.plans.eval_jobs import EVENT_FEATURE, knn_classify, leaderboard_scores, neighbour_share
+from harborcast.plans.eval_jobs import EVENT_FEATURE, leaderboard_scores, neighbour_share
 from harborcast.plans.feature_jobs import CUTOFF, FeatureSpace
 from harborcast.sources.tables import list_dir, new_attempt, table_complete, write_json_summary
 
 FITTERS = {
-    "logistic": (models.fit_logistic, LogisticRegressionModel),
+    "logistic": (models.fit_logistic, LogisticModel),
     "random_forest": (models.fit_random_forest, RandomForestClassificationModel),
     "extra_trees": (models.fit_extra_trees, TreeModel),
     "boosted_trees": (models.fit_boosted_trees, TreeModel),
@@ -28,48 +28,46 @@ FITTERS = {
 }
 
 
-def _fit_and_score(spark: SparkSession, base: str, kind: str, save: bool = True) -> DataFrame:
+def _fit_and_score(fs: FeatureSpace, kind: str) -> DataFrame:
     """Fit one classifier on the augmented training rows and score the test rows (stored once).
 
     The fitted model and its ordered feature names are saved under the
     workspace and the saved model is reloaded for scoring, so the scores
     are those of the persisted model.
     """
-    fs = FeatureSpace.of(spark, base)
+    spark = fs.spark
     fit, loader = FITTERS[kind]
 
     def build():
         model = fit(fs.augmented_train())
         test = fs.model_rows(fs.test()).select("join_key", "year", "label", "features")
-        if save:
-            path = new_attempt(f"{fs.ws.root}/models/{kind}")
-            models.save(model, spark, f"{path}/model")
-            names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
-            names.write.parquet(f"{path}/features")
-            model = models.load(loader, spark, f"{path}/model")
+        path = new_attempt(f"{fs.ws.root}/models/{kind}")
+        models.save(model, spark, f"{path}/model")
+        names = spark.createDataFrame(list(enumerate(fs.model_names())), "position int, feature string")
+        names.write.parquet(f"{path}/features")
+        model = models.load(loader, spark, f"{path}/model")
         return models.score(model, test).select("join_key", "year", "label", "score")
 
     return fs.ws.stored(f"test_scores_{kind}", build)
 
 
-def saved_model(spark: SparkSession, base: str, kind: str):
+def saved_model(fs: FeatureSpace, kind: str):
     """The saved model of a kind, fitted first if there is none, and the names of its features in order."""
-    _fit_and_score(spark, base, kind)
-    root = f"{FeatureSpace.of(spark, base).ws.root}/models/{kind}"
+    _fit_and_score(fs, kind)
+    spark, root = fs.spark, f"{fs.ws.root}/models/{kind}"
     path = next(f"{root}/{a}" for a in list_dir(spark, root) if table_complete(spark, f"{root}/{a}/features"))
     names = spark.read.parquet(f"{path}/features").orderBy("position").collect()
     return models.load(FITTERS[kind][1], spark, f"{path}/model"), [r.feature for r in names]
 
 
-def score_rows(spark: SparkSession, base: str, kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+def score_rows(fs: FeatureSpace, kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replaces the design-matrix ``features`` of ``rows`` by the ``score`` of a trained classifier.
 
     Features reach the model by name, absent ones as 0.  ``keys`` identify a row.
     """
-    fs = FeatureSpace.of(spark, base)
     if kind == "knn":
         return neighbour_share(fs.model_rows(rows), fs.model_rows(fs.train()), keys=tuple(keys))
-    model, names = saved_model(spark, base, kind)
+    model, names = saved_model(fs, kind)
     place = {n: i for i, n in enumerate(fs.names())}
     by_name = F.array(*[F.col("features")[place[n]] if n in place else F.lit(0.0) for n in names])
     return models.score(model, rows.withColumn("features", by_name)).drop("features")
@@ -77,24 +75,24 @@ def score_rows(spark: SparkSession, base: str, kind: str, rows: DataFrame, keys:
 
 def fit_logistic(spark, base):
     """Weighted L2 logistic regression; the model and its feature names are saved and reloaded to score."""
-    return _fit_and_score(spark, base, "logistic")
+    return _fit_and_score(FeatureSpace.of(spark, base), "logistic")
 
 
 def fit_random_forest(spark, base):
-    return _fit_and_score(spark, base, "random_forest")
+    return _fit_and_score(FeatureSpace.of(spark, base), "random_forest")
 
 
 def fit_extra_trees(spark, base):
-    return _fit_and_score(spark, base, "extra_trees")
+    return _fit_and_score(FeatureSpace.of(spark, base), "extra_trees")
 
 
 def fit_boosted_trees(spark, base):
     """Boosted trees; the model is saved for the confidence tiers of what-if scoring."""
-    return _fit_and_score(spark, base, "boosted_trees")
+    return _fit_and_score(FeatureSpace.of(spark, base), "boosted_trees")
 
 
 def fit_mlp(spark, base):
-    return _fit_and_score(spark, base, "mlp")
+    return _fit_and_score(FeatureSpace.of(spark, base), "mlp")
 
 
 CV_FIRST_YEAR = 2015
@@ -129,7 +127,7 @@ def _logistic_fold_aucs(fs: FeatureSpace, folds: list[tuple[int, int, list[int]]
     fitted = [f for f in folds if min(seen[f[0]].values())]  # a model that has seen one class scores all rows alike
     out = {i: 0.5 if len(counts[y]) == 2 else None for i, y, _ in folds}
     if fitted:
-        rows = fs.augmented_train().where(F.col("year") >= CV_FIRST_YEAR)
+        rows = fs.augmented_train().where(F.col("year") >= CV_FIRST_YEAR).withColumn("weight", F.lit(1.0))
         weights = np.array([[_class_weight(seen[i], c) for c in (0, 1)] for i, _, _ in fitted])
         with RowBlocks(rows) as blocks:
             used = np.ones((len(fitted), blocks.width), bool)
@@ -144,7 +142,10 @@ def _logistic_fold_aucs(fs: FeatureSpace, folds: list[tuple[int, int, list[int]]
 
 def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic") -> DataFrame:
     """Out-of-time AUC: fold i validates on the (i+1)-th training year and trains on all earlier years."""
-    fs = FeatureSpace.of(spark, base)
+    return _cross_validation(FeatureSpace.of(spark, base), kind)
+
+
+def _cross_validation(fs: FeatureSpace, kind: str) -> DataFrame:
     folds, counts = _folds(fs), {}
     for r in fs.train().groupBy("year", "label").count().collect():
         counts.setdefault(r["year"], {})[r["label"]] = r["count"]
@@ -169,7 +170,7 @@ def expanding_window_cv(spark: SparkSession, base: str, kind: str = "logistic")
     valid = [a for a in aucs.values() if a is not None]
     mean = sum(valid) / len(valid) if valid else None
     size = lambda years: sum(sum(counts[y].values()) for y in years)
-    return spark.createDataFrame([(i, y, size(years), size([y]), aucs[i], mean) for i, y, years in folds], CV_SCHEMA)
+    return fs.spark.createDataFrame([(i, y, size(years), size([y]), aucs[i], mean) for i, y, years in folds], CV_SCHEMA)
 
 
 def train_and_select(spark: SparkSession, base: str) -> DataFrame:
@@ -180,23 +181,26 @@ def train_and_select(spark: SparkSession, base: str) -> DataFrame:
     held-out AUC (ties by model name).  All fitted models are saved; a JSON
     summary in ``models/selected`` of the workspace names the chosen one.
     """
-    return FeatureSpace.of(spark, base).ws.stored("model_selection", lambda: _selection(spark, base))
+    return _selection(FeatureSpace.of(spark, base))
 
 
-def selected_model(spark: SparkSession, base: str) -> str:
+def selected_model(fs: FeatureSpace) -> str:
     """Name of the classifier that ``train_and_select`` keeps; logistic regression if none could be compared."""
-    best = train_and_select(spark, base).where("selected").first()
+    best = _selection(fs).where("selected").first()
     return best["model"] if best else "logistic"
 
 
-def _selection(spark: SparkSession, base: str) -> DataFrame:
-    fs = FeatureSpace.of(spark, base)
+def _selection(fs: FeatureSpace) -> DataFrame:
+    return fs.ws.stored("model_selection", lambda: _compared(fs))
+
+
+def _compared(fs: FeatureSpace) -> DataFrame:
     fs.augmented_train()  # every fit reads it: write it before they start together
 
     def evaluate(kind):
-        scored = knn_classify(spark, base) if kind == "knn" else _fit_and_score(spark, base, kind)
+        scored = neighbour_share(fs.model_rows(fs.test()), fs.model_rows(fs.train())) if kind == "knn" else _fit_and_score(fs, kind)
         auc = metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()
-        cv = expanding_window_cv(spark, base, kind).select("mean_auc").first()
+        cv = _cross_validation(fs, kind).select("mean_auc").first()
         return (kind, cv[0] if cv else None, auc[0]["auc"] if auc else None)
 
     # The classifiers train independently: overlap their jobs on the cluster.
@@ -205,7 +209,7 @@ def _selection(spark: SparkSession, base: str) -> DataFrame:
         results = list(pool.map(evaluate, kinds))
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], [-ord(ch) for ch in r[0]]), default=None)
     rows = [(m, cv, auc, best is not None and m == best[0]) for m, cv, auc in results]
-    out = spark.createDataFrame(rows, "model string, cv_mean_auc double, test_auc double, selected boolean")
+    out = fs.spark.createDataFrame(rows, "model string, cv_mean_auc double, test_auc double, selected boolean")
     write_json_summary(out.where("selected"), f"{fs.ws.root}/models/selected")
     return out
 
@@ -247,7 +251,7 @@ def _plain_logistic(train: DataFrame, rows: DataFrame) -> tuple[DataFrame, objec
     labels = [r["label"] for r in train.select("label").distinct().limit(2).collect()]
     if len(labels) < 2:
         return rows.withColumn("score", F.lit(float(labels[0]) if labels else None).cast("double")), None
-    model = models.fit_logistic(train.withColumn("weight", F.lit(1.0)), tol=1e-10)
+    model = models.fit_logistic(train.withColumn("weight", F.lit(1.0)), tol=1e-11)
     return models.score(model, rows), model
 
 
@@ -268,7 +272,7 @@ def next_year_risk(spark: SparkSession, base: str) -> DataFrame:
         scored, model = _plain_logistic(pairs.where(F.col("year") < CUTOFF), rows)
         path = new_attempt(f"{fs.ws.root}/models/next_year")
         if model:
-            model.write().save(f"{path}/model")
+            models.save(model, spark, f"{path}/model")
         spark.createDataFrame(list(enumerate(fs.names())), "position int, feature string").write.parquet(f"{path}/features")
         return scored.select("join_key", "year", "label", "score")
 

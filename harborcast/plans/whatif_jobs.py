@@ -19,6 +19,7 @@ from harborcast.operators import whatif as wi
 from harborcast.operators.features import select_positions
 from harborcast.plans import model_jobs
 from harborcast.plans.feature_jobs import FeatureSpace
+from harborcast.plans.workspace import LaggedWorkspace
 from harborcast.sources.tables import write_attempt, write_json_summary
 
 SNAPSHOT_FROM = 2021
@@ -234,14 +235,20 @@ def stress_test_report(spark, base):
 
 
 def trained_stress_test(spark: SparkSession, base: str) -> DataFrame:
-    """The stress test scored by the selected classifier and screened by the boosted trees, both read back from storage."""
-    w = _ws(spark, base)
+    """The stress test scored by the selected classifier and screened by the boosted trees, both read back from storage.
+
+    Models learn from the events of the year before, which tell less of the
+    label than those of the same year, and always see the number of events:
+    it is what shocks change.
+    """
+    plain = _ws(spark, base).ws
+    w = plain.memo("lagged_whatif", lambda: WhatIf(FeatureSpace(LaggedWorkspace(plain), kept=("events__n_events",))))
 
     def build():
         ports = w.snapshot().select("join_key", "country", "features")
         neighbours = w.shocked().where(F.col("role") == "neighbour").select("scenario_id", "join_key", "features")
-        best = model_jobs.selected_model(spark, base)
-        score = lambda kind, rows, keys, name: model_jobs.score_rows(spark, base, kind, rows, keys).withColumnRenamed("score", name)
+        best = model_jobs.selected_model(w.fs)
+        score = lambda kind, rows, keys, name: model_jobs.score_rows(w.fs, kind, rows, keys).withColumnRenamed("score", name)
         risks = score(best, ports, ["join_key"], "base_risk")
         impacts = wi.impacts_of_risks(risks, score(best, neighbours, ["scenario_id", "join_key"], "shocked_risk"), w.resolved())
         second = score("boosted_trees", ports, ["join_key"], "second_risk").select("join_key", "second_risk")

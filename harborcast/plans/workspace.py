@@ -240,6 +240,20 @@ class Workspace:
         return self.stored("port_year_panel", build, partition_by=["year"]).select(*PANEL_COLUMNS)
 
 
+class LaggedWorkspace(Workspace):
+    """The same ports with event and incident counts of the year before; what is derived from this panel is stored apart."""
+
+    def __init__(self, plain: Workspace):
+        self.spark, self.base, self.src, self.plain = plain.spark, plain.base, plain.src, plain
+        self._memo, self.root = {}, f"{plain.root}/lagged"
+
+    def master(self) -> DataFrame:
+        return self.plain.master()
+
+    def panel(self) -> DataFrame:
+        return self.stored("port_year_panel", lambda: panel.lag_panel(self.plain.panel()))
+
+
 # Column layout of the finished panel.
 PANEL_COLUMNS = (
     ["join_key", "year"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from harborcast.operators import descent, rowblocks, trees
 from harborcast.operators.rowblocks import RowBlocks
@@ -108,7 +109,7 @@ def test_several_regressions_in_one_series_of_passes(spark):
     used = np.ones((3, 20), bool)
     used[2, :5] = False
     last, weights = np.array([2012, 2015, 2015]), np.array([[1.0, 1.0], [0.7, 2.0], [1.0, 1.0]])
-    with RowBlocks(df) as blocks:
+    with RowBlocks(df.withColumn("weight", F.lit(1.0))) as blocks:
         found = descent.fit_logistics(blocks, last, weights, used, c=0.05)
     for i, b in enumerate(found):
         rows = year <= last[i]
