@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SLICE_BYTES = 8 << 20  # text whose suffixes are sorted and sent together
 FILTER_BITS = 1 << 24  # size of the filter of frequent words, for any corpus
 BREAK = b"\xff"  # no UTF-8 text holds this byte
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r" + bytes(range(65, 91)), BREAK * 10 + bytes(range(97, 123)))
-SUFFIXES = "part long, lang string, words binary, width int, codes binary, counts binary"
+SUFFIXES = "part long, lang string, words binary, width int, suffixes int, codes binary, counts binary"
 
 
 def _prefix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -47,26 +48,29 @@ def _lang_words(words: list[bytes], lang: str) -> np.ndarray:
     return W.mix(W.hash_words(words) ^ W.hash_words([lang.encode()])[0])
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order of appearance, where each first stands, and every value's number among them."""
+    codes, kinds = pd.factorize(values)
+    return kinds, np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1)), codes
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
     """For each slice of one language's texts: its language and words, the words' keys, and each place's word as a number from 1 (0: a break)."""
+    pause = W.hash_words([BREAK])[0]
     for batch in batches:
         for lang in pa.compute.unique(batch.column("lang")).to_pylist():
             own = batch.filter(pa.compute.equal(batch.column("lang"), lang))
             for part in W.text_slices([own], SLICE_BYTES):
-                keys, kinds = [], {}
+                keys, words = [], {}
                 for texts in W.text_slices([part], 1 << 20):  # few word objects at a time
                     text = BREAK.join(t.translate(_BREAKS) for t in W.text_bytes(texts.column("text")) if t)
                     found = [*text.replace(BREAK, b" \xff ").split(), BREAK]
                     keys.append(W.hash_words(found))
-                    distinct, first = np.unique(keys[-1], return_index=True)
-                    kinds.update((k, found[i]) for k, i in zip(distinct.tolist(), first.tolist()))
-                kinds.pop(int(W.hash_words([BREAK])[0]))
-                raw = np.array(sorted(kinds), np.uint64)
-                every = np.concatenate(keys)
-                place = np.searchsorted(raw, every)
-                known = _is_in(every, raw)
-                words = np.array([kinds[k] for k in raw.tolist()] + [b""], dtype=object)[:-1]
-                yield lang, words, _lang_words(list(words), lang), np.where(known, place + 1, 0)
+                    kinds, first, _ = _distinct(keys[-1])
+                    words.update((k, found[i]) for k, i in zip(kinds.tolist(), first.tolist()))
+                kinds, _, codes = _distinct(np.concatenate(keys))
+                words = np.array([words[k] for k in kinds.tolist()], dtype=object)
+                yield lang, words, _lang_words(list(words), lang), np.where((kinds == pause)[codes], 0, codes + 1)
 
 
 def _suffixes(codes: np.ndarray, longest: int) -> np.ndarray:
@@ -113,7 +117,8 @@ def _prefix_counts(texts: DataFrame, hot: list[np.ndarray]) -> DataFrame:
             for level, known in enumerate(hot, 1):
                 more, prefix = _extended(prefix, suffixes, keys, level, known)
                 suffixes = suffixes[:, more]
-            found, n = np.unique(prefix, return_counts=True)
+            found, _, codes = _distinct(prefix)
+            n = np.bincount(codes, minlength=len(found))
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "prefix", "n"])
 
     return texts.mapInArrow(run, "lang string, prefix long, n long").groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
@@ -154,10 +159,15 @@ def _send_suffixes(texts: DataFrame, longest: int, frequent: np.ndarray, hot: li
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             for own in np.split(order, cuts) if len(order) else []:
-                used, local = np.unique(np.append(suffixes[:, own], 0), return_inverse=True)  # 0 stays 0
-                kind = np.uint16 if len(used) < 1 << 16 else np.uint32
-                row = [[int(part[own[0]])], [lang], [b" ".join(words[used[1:] - 1])], [kind().itemsize], [local[:-1].astype(kind).tobytes()], [counts[own].astype(np.uint32).tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.binary(), pa.binary()))], names=["part", "lang", "words", "width", "codes", "counts"])
+                used, _, local = _distinct(np.append(0, suffixes[:, own]))
+                # Frequent words get small numbers, whose bytes compress well; 0 stays 0.
+                by_use = np.append(0, 1 + np.argsort(-np.bincount(local)[1:], kind="stable"))
+                number = np.empty(len(used), np.uint16 if len(used) < 1 << 16 else np.uint32)
+                number[by_use] = np.arange(len(used))
+                small = number[local[1:]]
+                packed = pa.compress(small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes(), codec="zstd", asbytes=True)
+                row = [[int(part[own[0]])], [lang], [b" ".join(words[used[by_use[1:]] - 1])], [small.itemsize], [len(own)], [packed], [counts[own].astype(np.uint32).tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["part", "lang", "words", "width", "suffixes", "codes", "counts"])
 
     return texts.mapInArrow(run, SUFFIXES)
 
@@ -167,7 +177,9 @@ def _count_subtrees(table: pa.Table, longest: int, least: int, hot: list[np.ndar
     langs, words, keys, columns, counts, at = [], [], [], [], [], 0
     for row in table.to_pylist():
         own = row["words"].split(b" ")
-        code = np.frombuffer(row["codes"], np.uint16 if row["width"] == 2 else np.uint32).astype(np.int64).reshape(longest, -1)
+        size = longest * row["suffixes"] * row["width"]
+        parts = np.frombuffer(pa.decompress(row["codes"], size, codec="zstd", asbytes=True), np.uint8).reshape(row["width"], -1)
+        code = np.ascontiguousarray(parts.T).view(f"u{row['width']}").astype(np.int64).reshape(longest, -1)
         columns.append(np.where(code > 0, code + at, 0))
         counts.append(np.frombuffer(row["counts"], np.uint32).astype(np.int64))
         keys.append(_lang_words(own, row["lang"]))
