@@ -29,7 +29,7 @@ SLICE_BYTES = 8 << 20  # text whose suffixes are sorted and sent together
 FILTER_BITS = 1 << 24  # size of the filter of frequent words, for any corpus
 BREAK = b"\xff"  # no UTF-8 text holds this byte
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r" + bytes(range(65, 91)), BREAK * 10 + bytes(range(97, 123)))
-SUFFIXES = "part long, lang string, words binary, width int, suffixes int, codes binary, counts binary"
+SUFFIXES = "part long, lang string, words binary, letters int, width int, suffixes int, codes binary, counts binary"
 
 
 def _prefix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -166,8 +166,9 @@ def _send_suffixes(texts: DataFrame, longest: int, frequent: np.ndarray, hot: li
                 number[by_use] = np.arange(len(used))
                 small = number[local[1:]]
                 packed = pa.compress(small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes(), codec="zstd", asbytes=True)
-                row = [[int(part[own[0]])], [lang], [b" ".join(words[used[by_use[1:]] - 1])], [small.itemsize], [len(own)], [packed], [counts[own].astype(np.uint32).tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["part", "lang", "words", "width", "suffixes", "codes", "counts"])
+                spelt = b" ".join(words[used[by_use[1:]] - 1])
+                row = [[int(part[own[0]])], [lang], [pa.compress(spelt, codec="zstd", asbytes=True)], [len(spelt)], [small.itemsize], [len(own)], [packed], [counts[own].astype(np.uint32).tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["part", "lang", "words", "letters", "width", "suffixes", "codes", "counts"])
 
     return texts.mapInArrow(run, SUFFIXES)
 
@@ -176,7 +177,7 @@ def _count_subtrees(table: pa.Table, longest: int, least: int, hot: list[np.ndar
     """Phrases of one part of the tree with at least ``least`` places; those that were extended as prefixes have a share of their places here."""
     langs, words, keys, columns, counts, at = [], [], [], [], [], 0
     for row in table.to_pylist():
-        own = row["words"].split(b" ")
+        own = pa.decompress(row["words"], row["letters"], codec="zstd", asbytes=True).split(b" ")
         size = longest * row["suffixes"] * row["width"]
         parts = np.frombuffer(pa.decompress(row["codes"], size, codec="zstd", asbytes=True), np.uint8).reshape(row["width"], -1)
         code = np.ascontiguousarray(parts.T).view(f"u{row['width']}").astype(np.int64).reshape(longest, -1)
