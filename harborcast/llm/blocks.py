@@ -24,6 +24,20 @@ def default_blocks(docs: DataFrame) -> int:
     return max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def blocks_by_size(docs: DataFrame, most_bytes: int = 64 << 20) -> int:
+    """``default_blocks``, or as many as keep a block of ``text`` near ``most_bytes`` whatever the session's setting is."""
+    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
+    return max(default_blocks(docs), -(-size // most_bytes))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def with_range_block(docs: DataFrame, id_column: str, blocks: int, name: str = "_block") -> DataFrame:
     """Adds the document's block: ranges of ids, in order, with about equally many documents each (null ids: block 0)."""
     bounds = sorted(set(docs.approxQuantile(id_column, [i / blocks for i in range(1, blocks)], 0.2 / blocks))) if blocks > 1 else []
@@ -70,6 +84,21 @@ def slice_edges(keys: np.ndarray, slices: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(starts, dtype=np.uint64)), [len(keys)]]).astype(np.int64)
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Numbers from 0 to 2^64 - 1, compressed byte by byte: all lowest bytes first, then the next ones that any number needs."""
+    values = np.ascontiguousarray(values, dtype=np.uint64)
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(8, "little") + bytes([width]) + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), data[8]
+    values = np.zeros((n, 8), np.uint8)
+    values[:, :width] = np.frombuffer(pa.decompress(data[9:], n * width, codec="zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return values.view(np.uint64).ravel()
+
+
 def packed_flags(flags: np.ndarray) -> bytes:
     return np.packbits(flags).tobytes()
 

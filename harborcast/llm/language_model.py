@@ -1,22 +1,23 @@
 """A hierarchical Pitman-Yor language model of all training documents, and every document's probability.
 
-Every context is a restaurant whose customers are the words seen in it.  A new
-table's dish comes from the parent restaurant, which all contexts share; its
-own new tables draw from all words alike.  Contexts are the endings of the word
-before, folded into ``CONTEXTS`` classes, so the model stays a small multiple
-of the vocabulary.  Gibbs sampling draws the number of tables of each word in
-each context again and again, given everyone else's tables, and probabilities
-are averaged over these draws.
-
-Blocks of documents send their distinct (word, context) pairs with training
-counts as packed keys to slices of the vocabulary (see ``blocks``).  A slice
-holds whole words, so it can seat them on its own; only the totals of each
-context are shared between rounds.  The answers return to the blocks.
+Every word is a restaurant whose customers are the words that follow it.  A new
+table's dish comes from the parent restaurant, which all words with the same
+ending (folded into ``CLASSES`` classes) share; the classes share one parent
+of their own, whose new tables draw from all words alike.  Gibbs sampling draws
+the number of tables of each dish in each restaurant again and again, given
+everyone else's tables, and probabilities are averaged over these draws.
+
+Blocks of documents send their distinct (word, word before) pairs with training
+counts to slices of the vocabulary (see ``blocks``).  A slice holds whole
+dishes, so it can seat them on its own.  How many customers and tables the
+restaurant of a word before has in all is added up by the slice that owns it
+and returned to those that asked; only the classes' totals pass through the
+driver.  The answers return to the blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,18 +31,20 @@ from harborcast.llm import blocks as B
 from harborcast.llm import words as W
 from harborcast.session import ensure_checkpoint_dir
 
-CONTEXTS = 64  # the low six bits of a key
-ROUNDS = 3  # times that the contexts' totals are brought up to date
-SWEEPS = 3  # seatings before one counts
-SAMPLES = 5  # seatings that probabilities are averaged over
-COUNTED = 512  # up to so many customers, the weights of all numbers of tables are listed
+CLASSES = 64
+NAME_BITS = 34  # of a context's hash; its class stands above them
+ROUNDS = 1  # times that all restaurants' totals are brought up to date after a seating
+SWEEPS = 4  # seatings before one counts
+SAMPLES = 4  # seatings that probabilities are averaged over
+COUNTED = 256  # up to so many customers, the weights of all numbers of tables are listed
 CONCENTRATION = 1.0
+STEP = 2048  # a token's log10 probability is kept in steps of 1 / STEP
 END = b" "  # no word holds white space
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def token_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hash and context of each token in one number, and each text's number of tokens (its end is one)."""
+def token_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hash and context of each token, and each text's number of tokens (its end is one)."""
     counts, words = np.zeros(len(texts), np.int64), []
     for i, text in enumerate(texts):
         own = text.lower().split() if text else []
@@ -51,10 +54,28 @@ def token_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     data, last = np.frombuffer(b" " + b"".join(words), np.uint8).astype(np.uint32), np.cumsum(lengths)
     ending = data[last] << np.uint32(8) | np.where(lengths > 1, data[last - 1], 0).astype(np.uint32)
-    kind = 1 + (ending * np.uint32(0x9E3779B1) >> np.uint32(12)) % np.uint32(CONTEXTS - 1)
-    kind[np.cumsum(counts) - 1] = 0
-    context = np.concatenate([[0], kind[:-1]]).astype(np.uint64)
-    return W.mix(W.hash_words(words)) & np.uint64(2**64 - CONTEXTS) | context, counts
+    kind = 1 + (ending * np.uint32(0x9E3779B1) >> np.uint32(12)) % np.uint32(CLASSES - 1)
+    word = W.mix(W.hash_words(words))
+    name = kind.astype(np.uint64) << np.uint64(NAME_BITS) | word >> np.uint64(64 - NAME_BITS)
+    name[np.cumsum(counts) - 1] = 0
+    return word, np.concatenate([np.zeros(1, np.uint64), name[:-1]]), counts
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """Distinct (word, context) pairs in order, and where the given ones are among them."""
+
+    words: np.ndarray
+    word: np.ndarray  # of each pair, as a place in ``words``
+    context: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, word: np.ndarray, context: np.ndarray) -> Pairs:
+        words, w = np.unique(word, return_inverse=True)
+        contexts, c = np.unique(context, return_inverse=True)
+        pairs, place = np.unique(w * len(contexts) + c, return_inverse=True)
+        return cls(words, pairs // len(contexts), contexts[pairs % len(contexts)], place)
 
 
 @lru_cache(maxsize=8)
@@ -68,148 +89,241 @@ def seatings(discount: float) -> np.ndarray:
     return log
 
 
-def _seat_many(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """``seat`` for dishes with many customers: a binomial with the distribution's saddle-point mean and variance."""
+def _spread(customers: np.ndarray, pull: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Saddle-point mean of the number of tables, and the chance of the binomial that has its variance too."""
     low, high = -np.log1p(customers / pull) / (1 - discount) - 1, np.zeros(len(customers))
-    for _ in range(60):
+    for _ in range(45):
         middle = (low + high) / 2
         above = np.log(pull) + (discount - 1) * middle + np.log(-np.expm1(middle)) > np.log(customers)
         low, high = np.where(above, middle, low), np.where(above, high, middle)
     x, share = -np.expm1(low), -np.expm1(discount * low)
-    mean = pull / discount * share
-    chance = np.clip(discount * x * (1 - share) / share / (1 - discount * x), 1e-9, 1.0)
-    return np.minimum(1 + rng.binomial(np.rint(mean / chance).astype(np.int64), chance), customers)
+    return pull / discount * share, np.clip(discount * x * (1 - share) / share / (1 - discount * x), 1e-9, 1.0)
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, pull: np.ndarray | Callable, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Draws how many tables each dish's customers take, given everyone else.
 
-    ``pull`` is the weight of a new table.  ``t`` tables have the probability
-    that Gibbs sampling of single customers settles at: ``pull ** t`` times the
-    weight of all seatings at ``t`` tables.
+    ``pull(i, j)`` is the weight of one more table of dish ``i`` beside ``j``
+    of its own; an array stands for weights that don't depend on ``j``.  ``t``
+    tables have the probability that Gibbs sampling of single customers settles
+    at: the product of their weights times that of all seatings at ``t`` tables.
     """
+    if not callable(pull):
+        fixed, pull = pull, lambda i, j: fixed[i] + 0.0 * j
     tables = np.minimum(customers, 1)
-    many = customers > COUNTED
-    if many.any():
-        tables[many] = _seat_many(customers[many], pull[many], discount, rng)
-    some = np.flatnonzero((customers > 1) & ~many)
+    many = np.flatnonzero(customers > COUNTED)
+    if len(many):
+        own = customers[many]
+        likely = own**discount
+        for _ in range(10):  # the weight at the mean settles
+            mean, chance = _spread(own, pull(many, likely), discount)
+            likely = np.sqrt(likely * np.clip(mean, 1, own))
+        mean, chance = _spread(own, pull(many, likely), discount)
+        tables[many] = np.minimum(1 + rng.binomial(np.rint(mean / chance).astype(np.int64), chance), own)
+    some = np.flatnonzero((customers > 1) & (customers <= COUNTED))
     some = some[np.argsort(customers[some], kind="stable")]
     for group in np.split(some, np.flatnonzero(np.diff(customers[some])) + 1) if len(some) else []:
         n = int(customers[group[0]])
         for part in np.array_split(group, 1 + len(group) * n // (1 << 20)):
-            log = np.log(pull[part])[:, None] * np.arange(1, n + 1) + seatings(discount)[n, 1 : n + 1]
+            log = np.cumsum(np.log(pull(part[:, None], np.arange(n)[None, :])), axis=1) + seatings(discount)[n, 1 : n + 1]
             weight = np.cumsum(np.exp(log - log.max(axis=1, keepdims=True)), axis=1)
             tables[part] = 1 + (weight[:, :-1] < rng.random((len(part), 1)) * weight[:, -1:]).sum(axis=1)
     return tables
 
 
+def tables_left(tables: np.ndarray, customers: np.ndarray, left: np.ndarray, discount: float) -> np.ndarray:
+    """How many of a dish's tables stay, on average, when only ``left`` of its customers do: tables grow as their power."""
+    return np.maximum(tables * (left / np.maximum(customers, 1)) ** discount, np.minimum(left, 1))
+
+
 @dataclass(frozen=True)
 class Totals:
-    """What all slices share: training tokens and words, and each context's customers and tables."""
+    """What all slices share: training tokens and words, each class's customers and tables, the discount of each level."""
 
     tokens: int
     vocabulary: int
     customers: np.ndarray
     tables: np.ndarray
     root_tables: int
-    discount: float
-    root_discount: float
+    discounts: tuple[float, float, float]
 
+    @classmethod
+    def of(cls, sums: np.ndarray, known: Totals | None = None) -> Totals:
+        customers, tables, rest = np.split(sums, [CLASSES, 2 * CLASSES])
+        tokens, vocabulary, root_tables, *seen = map(int, rest)
+        # The share of dishes seen once tells how readily new ones turn up.
+        discounts = tuple(min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5 for a, b in zip(seen[::2], seen[1::2]))
+        return cls(tokens, vocabulary, customers, tables, root_tables, known.discounts if known else discounts)
 
-class Seating:
-    """One slice's restaurants: ``customers[i]`` of dish ``keys[i] >> 6`` sit in context ``keys[i] & 63``."""
 
-    def __init__(self, keys: np.ndarray, customers: np.ndarray, totals: Totals | None, rng: np.random.Generator):
-        self.context, word = (keys % np.uint64(CONTEXTS)).astype(np.int64), keys // np.uint64(CONTEXTS)
-        new = np.ones(len(keys), bool)
+class Seating:
+    """One slice's dishes: ``customers[i]`` of dish ``word[i]`` sit in the restaurant ``context[i]``."""
+
+    def __init__(self, word: np.ndarray, context: np.ndarray, customers: np.ndarray, rng: np.random.Generator):
+        self.contexts, self.context = np.unique(context, return_inverse=True)
+        kind = (context >> np.uint64(NAME_BITS)).astype(np.int64)
+        new = np.ones(len(word), bool)
+        new[1:] = (word[1:] != word[:-1]) | (kind[1:] != kind[:-1])
+        self.first, self.group = np.flatnonzero(new), np.cumsum(new) - 1
+        self.kind, word = kind[self.first], word[self.first]
+        new = np.ones(len(word), bool)
         new[1:] = word[1:] != word[:-1]
-        self.first, self.word = np.flatnonzero(new), np.cumsum(new) - 1
-        self.customers, self.totals, self.rng = customers, totals, rng
-        self.tables = np.minimum(customers, 1)
+        self.first_kind, self.word = np.flatnonzero(new), np.cumsum(new) - 1
+        self.customers, self.rng = customers, rng
+        self.tables = np.rint(customers**0.8).astype(np.int64)  # until the totals are known
+        self.class_tables = np.minimum(self.in_class(), 1)
         self.root_tables = np.minimum(self.at_root(), 1)
 
-    def by_word(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.first)
+    def in_class(self) -> np.ndarray:
+        """Each table of a word's restaurant is a customer of its class."""
+        return np.add.reduceat(self.tables, self.first)
 
     def at_root(self) -> np.ndarray:
-        """Each table in a context is a customer of the shared restaurant."""
-        return self.by_word(self.tables)
+        return np.add.reduceat(self.class_tables, self.first_kind)
+
+    def totals_of_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """This slice's share of each of its contexts' customers and tables."""
+        return tuple(np.bincount(self.context, v, len(self.contexts)).astype(np.int64) for v in (self.customers, self.tables))
+
+    def shared_totals(self) -> np.ndarray:
+        """This slice's share of what ``Totals`` holds."""
+        inside, root = self.in_class(), self.at_root()
+        per = [np.bincount(self.kind, v, CLASSES) for v in (inside, self.class_tables)]
+        seen = [(level == n).sum() for level in (self.customers, inside, root) for n in (1, 2)]
+        return np.concatenate([*per, [self.customers.sum(), (root > 0).sum(), self.root_tables.sum(), *seen]]).astype(np.int64)
+
+    def know(self, totals: Totals, customers: np.ndarray, tables: np.ndarray) -> None:
+        """Takes the totals of all slices; ``customers`` and ``tables`` are those of each of ``contexts``."""
+        self.totals, self.guests, self.house = totals, customers[self.context], tables[self.context]
+        _, up, top = totals.discounts
+        self.class_fresh = (CONCENTRATION + up * totals.tables)[self.kind]
+        self.root_fresh = (CONCENTRATION + top * totals.root_tables) / (totals.vocabulary + 1)
 
     def root_probability(self) -> np.ndarray:
-        t = self.totals
-        guests = CONCENTRATION + t.tables.sum()
-        fresh = (CONCENTRATION + t.root_discount * t.root_tables) / (t.vocabulary + 1)
-        return (np.maximum(self.at_root() - t.root_discount * self.root_tables, 0) + fresh) / guests
+        old = np.maximum(self.at_root() - self.totals.discounts[2] * self.root_tables, 0)
+        return (old + self.root_fresh) / (CONCENTRATION + self.totals.tables.sum())
+
+    def class_probability(self) -> np.ndarray:
+        old = np.maximum(self.in_class() - self.totals.discounts[1] * self.class_tables, 0)
+        return (old + self.class_fresh * self.root_probability()[self.word]) / (CONCENTRATION + self.totals.customers[self.kind])
+
+    def _reseat(self, level: int, customers, tables, house, above, above_tables, fresh, guests, echo) -> np.ndarray:
+        """Draws a level's tables.  A dish's own tables leave its parent first and return to it one by one.
+
+        ``fresh`` is the weight of a new table at the parent, and ``echo`` what it gains once there is one.
+        """
+        own, up = self.totals.discounts[level : level + 2]
+        others = above - tables
+        base = np.maximum(others - up * tables_left(above_tables, above, others, up), 0) + fresh
+        opened = fresh / base * (echo - up)  # the first of them may open a table there, which changes the weight of the next ones
+        house, guests = np.maximum(house - tables, 0), np.maximum(guests - tables, 0)
+
+        def pull(i, j):
+            return (CONCENTRATION + own * (house[i] + j)) * (base[i] + j + opened[i] * (j > 0)) / (CONCENTRATION + guests[i] + j)
+
+        return seat(customers, pull, own, self.rng)
 
     def sweep(self) -> None:
-        t = self.totals
-        pull = (CONCENTRATION + t.discount * t.tables[self.context]) * self.root_probability()[self.word]
-        self.tables = seat(self.customers, pull, t.discount, self.rng)
-        fresh = (CONCENTRATION + t.root_discount * t.root_tables) / (t.vocabulary + 1)
-        self.root_tables = seat(self.at_root(), np.full(len(self.first), fresh), t.root_discount, self.rng)
+        t, group, word = self.totals, self.group, self.word
+        inside, root, everyone = self.in_class(), self.at_root(), t.tables.sum()
+        # The class's tables that are there for a restaurant's own leave the root with them.
+        _, up, top = t.discounts
+        gone = self.class_tables[group] - tables_left(self.class_tables[group], inside[group], inside[group] - self.tables, up)
+        left = root[word][group] - gone
+        old = np.maximum(left - top * tables_left(self.root_tables[word][group], root[word][group], left, top), 0)
+        new = np.maximum(self.class_fresh[group] - up * gone, CONCENTRATION) / np.maximum(CONCENTRATION + everyone - gone, CONCENTRATION)
+        echo = new * (1 - top * self.root_fresh / (old + self.root_fresh))
+        self.tables = self._reseat(0, self.customers, self.tables, self.house, inside[group], self.class_tables[group], new * (old + self.root_fresh), t.customers[self.kind][group], echo)
+        inside = self.in_class()
+        everyone, shared = np.full(len(word), everyone), np.full(len(word), self.root_fresh)
+        self.class_tables = self._reseat(1, inside, np.minimum(self.class_tables, inside), t.tables[self.kind], self.at_root()[word], self.root_tables[word], shared, everyone, 0.0)
+        self.root_tables = seat(self.at_root(), np.full(len(self.root_tables), self.root_fresh), top, self.rng)
 
     def probability(self) -> np.ndarray:
-        t = self.totals
-        old = np.maximum(self.customers - t.discount * self.tables, 0)
-        fresh = (CONCENTRATION + t.discount * t.tables[self.context]) * self.root_probability()[self.word]
-        return (old + fresh) / (CONCENTRATION + t.customers[self.context])
+        own = self.totals.discounts[0]
+        old = np.maximum(self.customers - own * self.tables, 0)
+        return (old + (CONCENTRATION + own * self.house) * self.class_probability()[self.group]) / (CONCENTRATION + self.guests)
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray, block: int, slices: int) -> pa.Table:
-    edges = B.slice_edges(keys, slices)
-    rows = [(block, i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-    block, piece, keys, counts = zip(*rows)
-    return pa.table({"_block": pa.array(block, pa.int32()), "slice": pa.array(piece, pa.int32()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
+def _rows(rows: list[dict], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
+    return pa.Table.from_pylist(rows, schema=pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in schema.split(", "))]))
 
 
-def _block_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+SENT = "block int, slice int, words binary, each binary, contexts binary, counts binary"
+SLICES = "slice int, blocks array<int>, n_pairs array<long>, n_words array<long>, places binary, word_places binary, each binary, contexts binary, counts binary"
+ASKED = "slice int, owner int, contexts binary, customers binary, tables binary, shared array<long>"
+TOLD = "slice int, owner int, customers binary, tables binary"
+ANSWERS = "block int, slice int, scores binary, seen binary"
+
+
+def _block_tokens(table: pa.Table) -> tuple[Pairs, np.ndarray]:
     parts = [token_keys(W.text_bytes(p.column("text"))) for p in W.text_slices(table.select(["text"]).to_batches(), 1 << 20)]
-    return tuple(np.concatenate(x) for x in zip(*parts))
+    word, context, sizes = (np.concatenate(x) for x in zip(*parts))
+    return Pairs.of(word, context), sizes
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """All that blocks sent to one slice in one row: distinct keys with their counts, and where each block's keys are among them."""
-    keys = [np.frombuffer(k, np.uint64) for k in B.column_values(table, "keys")]
-    counts = np.concatenate([np.frombuffer(k, np.int64) for k in B.column_values(table, "counts")])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, place, counts)
-    row = {"slice": table.column("slice")[0].as_py(), "blocks": B.column_values(table, "_block"), "sizes": [len(k) for k in keys], "place": place.astype(np.uint32).tobytes(), "keys": distinct.tobytes(), "counts": total.tobytes()}
-    return pa.Table.from_pylist([row], schema=pa.schema([("slice", pa.int32()), ("blocks", pa.list_(pa.int32())), ("sizes", pa.list_(pa.int64())), ("place", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-
-def _seatings(batches: Iterator[pa.RecordBatch], totals: Totals | None, seed: int) -> Iterator[tuple[dict, Seating]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            rng = np.random.default_rng([seed, row["slice"]])
-            yield row, Seating(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64), totals, rng)
-
-
-def _totals(slices: DataFrame, known: Totals | None, seed: int) -> Totals:
-    """Seats every slice's customers and adds up the contexts' totals (``CONTEXTS`` rows come to the driver)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, s in _seatings(batches, known, seed):
-            for _ in range(SWEEPS if known else 0):
-                s.sweep()
-            per = lambda values: np.bincount(s.context, values, minlength=CONTEXTS).astype(np.int64)
-            once = lambda n: [(n == 1).sum(), (n == 2).sum()]
-            shared = np.zeros((6, CONTEXTS), np.int64)
-            root = s.at_root()
-            shared[:, 0] = [(root > 0).sum(), s.root_tables.sum(), *once(s.customers), *once(root)]
-            columns = [np.arange(CONTEXTS), per(s.customers), per(s.tables), *shared]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["context", *"abcdefgh"])
-
-    sums = slices.select("slice", "keys", "counts").mapInArrow(run, "context long, " + ", ".join(f"{c} long" for c in "abcdefgh"))
-    rows = sums.groupBy("context").agg(*[F.sum(c).alias(c) for c in "abcdefgh"]).collect()
-    table = np.zeros((CONTEXTS, 8), np.int64)
-    for r in rows:
-        table[r.context] = r[1:]
-    words, root_tables, one, two, root_one, root_two = map(int, table[:, 2:].sum(axis=0))
-    # The share of words seen once tells how readily new ones turn up.
-    discount = lambda a, b: min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5
-    return Totals(int(table[:, 0].sum()), words, table[:, 0], table[:, 1], root_tables, known.discount if known else discount(one, two), known.root_discount if known else discount(root_one, root_two))
+    """All that blocks sent to one slice in one row: distinct pairs with their counts, and where each block's pairs and words are among them."""
+    rows = table.to_pylist()
+    words, each, contexts, counts = ([B.unpacked_numbers(r[c]) for r in rows] for c in ("words", "each", "contexts", "counts"))
+    word = np.concatenate([np.repeat(w, e.astype(np.int64)) for w, e in zip(words, each)])
+    pairs = Pairs.of(word, np.concatenate(contexts))
+    # Places rise within a block, so their steps are small.
+    steps = lambda places: B.packed_numbers(np.diff(places.astype(np.uint32), prepend=np.uint32(0)))
+    return _rows([{
+        "slice": rows[0]["slice"], "blocks": [r["block"] for r in rows], "n_pairs": [len(c) for c in contexts], "n_words": [len(w) for w in words],
+        "places": steps(pairs.place), "word_places": steps(np.searchsorted(pairs.words, np.concatenate(words))),
+        "each": B.packed_numbers(np.bincount(pairs.word)), "contexts": B.packed_numbers(pairs.context),
+        "counts": B.packed_numbers(np.bincount(pairs.place, np.concatenate(counts))),
+    }], SLICES)
+
+
+def _seating(row: dict, seed: int) -> Seating:
+    each, contexts, counts = (B.unpacked_numbers(row[c]) for c in ("each", "contexts", "counts"))
+    return Seating(np.repeat(np.arange(len(each)), each.astype(np.int64)), contexts, counts.astype(np.int64), np.random.default_rng([seed, row["slice"]]))
+
+
+def _ask(row: dict, s: Seating, slices: int) -> list[dict]:
+    """Rows that bring a slice's share of its contexts' totals to the slices that own them."""
+    owner = (s.contexts % np.uint64(slices)).astype(np.int64)
+    order = np.argsort(owner, kind="stable")
+    cuts = np.searchsorted(owner[order], np.arange(slices + 1))
+    customers, tables = s.totals_of_contexts()
+    parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    rows = [{"slice": row["slice"], "owner": i} | {k: B.packed_numbers(v[own]) for k, v in (("contexts", s.contexts), ("customers", customers), ("tables", tables))} for i, own in parts]
+    rows[0]["shared"] = s.shared_totals().tolist()
+    return rows
+
+
+def _tell(table: pa.Table) -> pa.Table:
+    """One owner's answers: its contexts' totals over all slices, to each slice in the order it asked."""
+    rows = table.to_pylist()
+    contexts = [B.unpacked_numbers(r["contexts"]) for r in rows]
+    _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    cuts = np.cumsum([len(c) for c in contexts])[:-1]
+    total = lambda name: np.split(np.bincount(place, np.concatenate([B.unpacked_numbers(r[name]) for r in rows]))[place], cuts)
+    return _rows([{"slice": r["slice"], "owner": r["owner"], "customers": B.packed_numbers(c), "tables": B.packed_numbers(t)} for r, c, t in zip(rows, total("customers"), total("tables"))], TOLD)
+
+
+def _informed(row: dict, told: pa.Table, totals: Totals, slices: int, seed: int) -> Seating:
+    """A slice's seating after some sweeps, given everyone's totals."""
+    s, replies = _seating(row, seed), sorted(told.to_pylist(), key=lambda r: r["owner"])
+    order, known = np.argsort(s.contexts % np.uint64(slices), kind="stable"), np.zeros((2, len(s.contexts)))
+    for i, name in enumerate(("customers", "tables")):
+        known[i, order] = np.concatenate([B.unpacked_numbers(r[name]) for r in replies])
+    s.know(totals, *known)
+    for _ in range(SWEEPS):
+        s.sweep()
+    return s
+
+
+def _shared(asked: DataFrame, known: Totals | None) -> Totals:
+    """Adds up what all slices share (a fixed number of sums comes to the driver)."""
+    sums = np.zeros(2 * CLASSES + 9, np.int64)
+    for r in asked.select(F.posexplode("shared")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        sums[r.pos] = r.n
+    return Totals.of(sums, known)
 
 
 def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id", blocks: int | None = None, seed: int = 1) -> DataFrame:
@@ -220,58 +334,80 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
     and an end, which is all that null and empty texts have.  Adds ``n_tokens``,
     ``n_known`` (tokens that training texts have), ``train_tokens``,
     ``base_score`` (add-one smoothing without context) and ``score`` (this
-    model's).  Perplexity is ``10 ** (-sum(score) / sum(n_tokens))``.  Without
-    training rows all words are equally likely.  Input columns of these names
-    are replaced.  ``blocks`` (default: the session's shuffle partitions) sets
-    how many groups of documents and slices of the vocabulary there are.
+    model's; each token's part is rounded to 1/2048).  Perplexity is
+    ``10 ** (-sum(score) / sum(n_tokens))``.  Without training rows all words
+    are equally likely.  Repeated rows each count and are each returned, null ids
+    are ids like others, and an empty table gives an empty one.  Input columns
+    named like the added ones are replaced.  ``blocks`` sets how many groups of
+    documents and slices of the vocabulary there are (default: the session's
+    shuffle partitions, or more where a block would hold over 64 MB of text).
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    n = blocks or B.default_blocks(docs)
     docs = docs.drop(*ADDED)
-    placed = docs.withColumn("_block", F.pmod(F.xxhash64(id_column), F.lit(n)).cast("int"))
+    n = blocks or B.blocks_by_size(docs)
+    block = B.free_name(docs, "block")
+    placed = docs.withColumn(block, F.pmod(F.xxhash64(id_column, "text"), F.lit(n)).cast("int"))
 
     def count(table: pa.Table) -> pa.Table:
-        keys, sizes = _block_keys(table)
-        distinct, place = np.unique(keys, return_inverse=True)
-        train = np.repeat(np.asarray(table.column("_train")), sizes)
-        return _packed(distinct, np.bincount(place[train], minlength=len(distinct)), table.column("_block")[0].as_py(), n)
-
-    sent = placed.select("_block", "text", F.coalesce(is_training, F.lit(False)).alias("_train")).groupBy("_block").applyInArrow(count, "_block int, slice int, keys binary, counts binary")
-    slices = sent.groupBy("slice").applyInArrow(_merge, "slice int, blocks array<int>, sizes array<long>, place binary, keys binary, counts binary").checkpoint()
-    totals = _totals(slices, None, seed)
+        pairs, sizes = _block_tokens(table)
+        counts = np.bincount(pairs.place[np.repeat(np.asarray(table.column("training")), sizes)], minlength=len(pairs.word))
+        edges, each = B.slice_edges(pairs.words, n), np.bincount(pairs.word)
+        starts = np.searchsorted(pairs.word, edges)
+        return _rows([
+            {"block": table.column("block")[0].as_py(), "slice": i, "words": B.packed_numbers(pairs.words[a:b]), "each": B.packed_numbers(each[a:b]), "contexts": B.packed_numbers(pairs.context[p:q]), "counts": B.packed_numbers(counts[p:q])}
+            for i, (a, b, p, q) in enumerate(zip(edges[:-1], edges[1:], starts[:-1], starts[1:])) if b > a
+        ], SENT)
+
+    texts = placed.select(F.col(block).alias("block"), "text", F.coalesce(is_training, F.lit(False)).alias("training"))
+    slices = texts.groupBy("block").applyInArrow(count, SENT).groupBy("slice").applyInArrow(_merge, SLICES).checkpoint()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+            yield from _rows(_ask(row, _seating(row, seed), n), ASKED).to_batches()
+
+    asked = slices.select("slice", "each", "contexts", "counts").mapInArrow(first, ASKED).checkpoint()
+    totals = _shared(asked, None)
+
+    def again(totals: Totals, seed: int) -> Callable:
+        def run(own: pa.Table, told: pa.Table) -> pa.Table:
+            row = own.to_pylist()[0]
+            return _rows(_ask(row, _informed(row, told, totals, n, seed), n), ASKED)
+
+        return run
+
     for turn in range(ROUNDS):
-        totals = _totals(slices, totals, seed + 1 + turn)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, s in _seatings(batches, totals, seed + 1 + ROUNDS):
-            mean = np.zeros(len(s.context))
-            for turn in range(SWEEPS + SAMPLES):
-                s.sweep()
-                if turn >= SWEEPS:
-                    mean += s.probability() / SAMPLES
-            score, seen = np.log10(mean).astype(np.float32), s.by_word(s.customers)[s.word]
-            place, cuts = np.frombuffer(row["place"], np.uint32), np.cumsum([0, *row["sizes"]])
-            for block, a, b in zip(row["blocks"], cuts[:-1], cuts[1:]):
-                own = place[a:b]
-                values = [[block], [row["slice"]], [score[own].tobytes()], [seen[own].tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["_block", "slice", "scores", "seen"])
-
-    answers = slices.mapInArrow(answer, "_block int, slice int, scores binary, seen binary")
+        told = asked.drop("shared").groupBy("owner").applyInArrow(_tell, TOLD)
+        asked = slices.select("slice", "each", "contexts", "counts").groupBy("slice").cogroup(told.groupBy("slice")).applyInArrow(again(totals, seed + 1 + turn), ASKED).checkpoint()
+        totals = _shared(asked, totals)
+
+    def answer(own: pa.Table, told: pa.Table) -> pa.Table:
+        row = own.to_pylist()[0]
+        s = _informed(row, told, totals, n, seed + 1 + ROUNDS)
+        mean = np.zeros(len(s.customers))
+        for _ in range(SAMPLES):
+            s.sweep()
+            mean += s.probability() / SAMPLES
+        score = np.rint(-np.log10(mean) * STEP).astype(np.uint64)
+        seen = np.add.reduceat(np.add.reduceat(s.customers, s.first), s.first_kind)
+        split = lambda name, sizes: np.split(np.cumsum(B.unpacked_numbers(row[name]).astype(np.uint32), dtype=np.uint32), np.cumsum(row[sizes])[:-1])
+        return _rows([{"block": b, "slice": row["slice"], "scores": B.packed_numbers(score[p]), "seen": B.packed_numbers(seen[w])} for b, p, w in zip(row["blocks"], split("places", "n_pairs"), split("word_places", "n_words"))], ANSWERS)
+
+    told = asked.drop("shared").groupBy("owner").applyInArrow(_tell, TOLD)
+    answers = slices.groupBy("slice").cogroup(told.groupBy("slice")).applyInArrow(answer, ANSWERS)
     kinds = (T.LongType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType())
     schema = T.StructType([*docs.schema.fields, *map(T.StructField, ADDED, kinds)])
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        keys, sizes = _block_keys(table)
-        _, place = np.unique(keys, return_inverse=True)
-        order = np.argsort(np.asarray(found.column("slice")))
-        joined = lambda name, kind: np.frombuffer(b"".join(found.column(name)[int(i)].as_py() for i in order), kind)[place]
-        seen, starts = joined("seen", np.int64), np.cumsum(sizes) - sizes
+        pairs, sizes = _block_tokens(table)
+        rows = sorted(found.to_pylist(), key=lambda r: r["slice"])
+        joined = lambda name: np.concatenate([B.unpacked_numbers(r[name]) for r in rows])
+        seen, starts = joined("seen")[pairs.word][pairs.place], np.cumsum(sizes) - sizes
         per_text = lambda values: np.add.reduceat(values, starts)
         base = per_text(np.log10(seen + 1.0)) - sizes * np.log10(totals.tokens + totals.vocabulary + 1.0)
-        added = [sizes, per_text((seen > 0).astype(np.int64)), np.full(len(sizes), totals.tokens), base, per_text(joined("scores", np.float32).astype(np.float64))]
-        table = table.drop_columns(["_block"])
-        for name, values in zip(ADDED, added):
+        own = per_text(joined("scores")[pairs.place].astype(np.int64)) / -STEP
+        table = table.drop_columns([block])
+        for name, values in zip(ADDED, [sizes, per_text((seen > 0).astype(np.int64)), np.full(len(sizes), totals.tokens), base, own]):
             table = table.append_column(name, pa.array(values))
         return table
 
-    return placed.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
+    return placed.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)

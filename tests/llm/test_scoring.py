@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from harborcast.llm import language_model, languages, quality
+from harborcast.llm import blocks, language_model, languages, quality
 
 # Letters of made-up languages.
 SOUNDS = {"aa": "ka lo mi nu", "bb": "sch eit ung ver", "cc": "eau oi tre ç", "dd": "ción ez ado ñ", "ee": "ka ung oi ez"}
@@ -92,18 +94,113 @@ def test_base_scores_are_direct_counts_and_context_helps(spark, docs, rows):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_probabilities_of_a_context_add_up_to_one():
-    rng = np.random.default_rng(1)
-    keys = np.unique(rng.integers(1, 200, 3000).astype(np.uint64) * np.uint64(64) + rng.integers(0, 4, 3000).astype(np.uint64))
-    customers = rng.integers(1, 50, len(keys))
-    context = (keys % np.uint64(64)).astype(int)
-    per = lambda v: np.bincount(context, v, minlength=64).astype(np.int64)
-    seating = language_model.Seating(keys, customers, None, rng)
-    words = len(seating.first)
-    seating.totals = language_model.Totals(int(customers.sum()), words, per(customers), per(seating.tables), words, 0.6, 0.5)
-    unseen = 0.5 * words + 1
-    root = seating.root_probability().sum() + unseen / (words + 1) / (1 + seating.tables.sum())
-    assert abs(root - 1) < 1e-6
+DISCOUNTS = (0.7, 0.5, 0.4)
+
+
+def full_seating(customers: np.ndarray, kinds: list[int]) -> language_model.Seating:
+    """Every word (row) in every context (column); ``kinds`` are the contexts' classes, in order."""
+    words, contexts = customers.shape
+    names = np.array([(k << language_model.NAME_BITS) + i for i, k in enumerate(kinds)], np.uint64)
+    return language_model.Seating(np.repeat(np.arange(words), contexts), np.tile(names, words), customers.ravel(), np.random.default_rng(5))
+
+
+def inform(s: language_model.Seating) -> None:
+    found = language_model.Totals.of(s.shared_totals())
+    s.know(replace(found, discounts=DISCOUNTS), *s.totals_of_contexts())
+
+
+def test_probabilities_of_each_context_add_up_to_one():
+    customers = np.random.default_rng(1).integers(0, 9, (300, 5)) * np.random.default_rng(2).integers(0, 2, (300, 5))
+    s = full_seating(customers, [0, 1, 1, 2, 2])
+    for _ in range(3):
+        inform(s)
+        s.sweep()
+    inform(s)
+    # A word that no training text has, seated nowhere, takes what the others leave.
+    t = s.totals
+    unseen = s.root_fresh / (1 + t.tables.sum())
+    known = s.customers.reshape(300, 5).sum(axis=1) > 0
+    root = s.root_probability()[known].sum() + unseen * (t.vocabulary + 1 - known.sum())
+    assert abs(root - 1) < 1e-9
+    by_class = 1 + DISCOUNTS[1] * t.tables
+    new = by_class[[0, 1, 1, 2, 2]] * unseen / (1 + t.customers[[0, 1, 1, 2, 2]])
+    new *= (1 + DISCOUNTS[0] * s.totals_of_contexts()[1]) / (1 + customers.sum(axis=0))
+    assert np.allclose(s.probability().reshape(300, 5)[known].sum(axis=0) + new, 1)
+
+
+class Restaurant:
+    """Seats one customer at a time, as the model is defined."""
+
+    def __init__(self, discount, parent, words):
+        self.discount, self.parent, self.words = discount, parent, words
+        self.tables = [[] for _ in range(words)]
+        self.guests = self.count = 0
+
+    def above(self, w):
+        return self.parent.probability(w) if self.parent else 1 / (self.words + 1)
+
+    def probability(self, w):
+        fresh = (1 + self.discount * self.count) * self.above(w)
+        return (sum(self.tables[w]) - self.discount * len(self.tables[w]) + fresh) / (1 + self.guests)
+
+    def add(self, w, rng):
+        weights = [n - self.discount for n in self.tables[w]] + [(1 + self.discount * self.count) * self.above(w)]
+        i = rng.choices(range(len(weights)), weights)[0]
+        self.guests += 1
+        if i < len(self.tables[w]):
+            self.tables[w][i] += 1
+            return
+        self.tables[w].append(1)
+        self.count += 1
+        if self.parent:
+            self.parent.add(w, rng)
+
+    def remove(self, w, rng):
+        i = rng.choices(range(len(self.tables[w])), self.tables[w])[0]
+        self.tables[w][i] -= 1
+        self.guests -= 1
+        if not self.tables[w][i]:
+            del self.tables[w][i]
+            self.count -= 1
+            if self.parent:
+                self.parent.remove(w, rng)
+
+
+@pytest.mark.parametrize("kinds", [[1], [1, 1, 2, 2]])
+def test_tables_match_sampling_of_single_customers(kinds):
+    customers = np.random.default_rng(4).zipf(1.6, (100, len(kinds))).clip(0, 60)
+    s, drawn = full_seating(customers, kinds), []
+    for _ in range(400):
+        inform(s)
+        s.sweep()
+        drawn.append(s.tables.sum())
+    rng, words = random.Random(1), len(customers)
+    root = Restaurant(DISCOUNTS[2], None, words)
+    classes = {k: Restaurant(DISCOUNTS[1], root, words) for k in kinds}
+    houses = [Restaurant(DISCOUNTS[0], classes[k], words) for k in kinds]
+    guests = [(houses[c], w) for w in range(words) for c in range(len(kinds)) for _ in range(customers[w, c])]
+    for house, w in guests:
+        house.add(w, rng)
+    single = []
+    for _ in range(200):
+        for house, w in guests:
+            house.remove(w, rng)
+            house.add(w, rng)
+        single.append(sum(h.count for h in houses))
+    assert abs(np.mean(drawn[50:]) / np.mean(single[30:]) - 1) < 0.03
+
+
+def test_numbers_survive_packing():
+    for values in ([], [0], [1, 2**64 - 1, 255, 256], range(70_000)):
+        given = np.array(values, np.uint64)
+        assert (blocks.unpacked_numbers(blocks.packed_numbers(given)) == given).all()
+
+
+def test_clashing_names_and_null_ids_are_kept(spark):
+    given = spark.createDataFrame([(None, "a b", 1, 2), (None, None, 3, 4), (1, "a b", 5, 6), (1, "a b", 5, 6)], "doc_id string, text string, block int, Training int")
+    found = language_model.score_texts(given, F.lit(True), blocks=2)
+    assert found.columns[:4] == given.columns
+    assert sorted(map(str, found.select(*given.columns).collect())) == sorted(map(str, given.collect()))
 
 
 def test_tables_follow_their_exact_distribution():
