@@ -84,6 +84,15 @@ def slice_edges(keys: np.ndarray, slices: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(starts, dtype=np.uint64)), [len(keys)]]).astype(np.int64)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and each value's place among them; sorts only the distinct ones."""
+    codes, found = pd.factorize(values)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[codes]
+
+
 def packed_numbers(values: np.ndarray) -> bytes:
     """Numbers from 0 to 2^64 - 1, compressed byte by byte: all lowest bytes first, then the next ones that any number needs."""
     values = np.ascontiguousarray(values, dtype=np.uint64)

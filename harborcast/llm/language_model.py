@@ -72,9 +72,9 @@ class Pairs:
 
     @classmethod
     def of(cls, word: np.ndarray, context: np.ndarray) -> Pairs:
-        words, w = np.unique(word, return_inverse=True)
-        contexts, c = np.unique(context, return_inverse=True)
-        pairs, place = np.unique(w * len(contexts) + c, return_inverse=True)
+        words, w = B.distinct(word)
+        contexts, c = B.distinct(context)
+        pairs, place = B.distinct(w * len(contexts) + c)
         return cls(words, pairs // len(contexts), contexts[pairs % len(contexts)], place)
 
 
@@ -160,7 +160,7 @@ class Seating:
     """One slice's dishes: ``customers[i]`` of dish ``word[i]`` sit in the restaurant ``context[i]``."""
 
     def __init__(self, word: np.ndarray, context: np.ndarray, customers: np.ndarray, rng: np.random.Generator):
-        self.contexts, self.context = np.unique(context, return_inverse=True)
+        self.contexts, self.context = B.distinct(context)
         kind = (context >> np.uint64(NAME_BITS)).astype(np.int64)
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (kind[1:] != kind[:-1])
@@ -170,6 +170,7 @@ class Seating:
         new[1:] = word[1:] != word[:-1]
         self.first_kind, self.word = np.flatnonzero(new), np.cumsum(new) - 1
         self.customers, self.rng = customers, rng
+        self.open = np.flatnonzero(customers > 1)  # a single customer always has one table
         self.tables = np.rint(customers**0.8).astype(np.int64)  # until the totals are known
         self.class_tables = np.minimum(self.in_class(), 1)
         self.root_tables = np.minimum(self.at_root(), 1)
@@ -224,16 +225,17 @@ class Seating:
         return seat(customers, pull, own, self.rng)
 
     def sweep(self) -> None:
-        t, group, word = self.totals, self.group, self.word
-        inside, root, everyone = self.in_class(), self.at_root(), t.tables.sum()
+        t, word, some = self.totals, self.word, self.open
+        group, tables = self.group[some], self.tables[some]
+        inside, root, everyone = self.in_class()[group], self.at_root()[word[group]], t.tables.sum()
         # The class's tables that are there for a restaurant's own leave the root with them.
         _, up, top = t.discounts
-        gone = self.class_tables[group] - tables_left(self.class_tables[group], inside[group], inside[group] - self.tables, up)
-        left = root[word][group] - gone
-        old = np.maximum(left - top * tables_left(self.root_tables[word][group], root[word][group], left, top), 0)
+        gone = self.class_tables[group] - tables_left(self.class_tables[group], inside, inside - tables, up)
+        left = root - gone
+        old = np.maximum(left - top * tables_left(self.root_tables[word[group]], root, left, top), 0)
         new = np.maximum(self.class_fresh[group] - up * gone, CONCENTRATION) / np.maximum(CONCENTRATION + everyone - gone, CONCENTRATION)
         echo = new * (1 - top * self.root_fresh / (old + self.root_fresh))
-        self.tables = self._reseat(0, self.customers, self.tables, self.house, inside[group], self.class_tables[group], new * (old + self.root_fresh), t.customers[self.kind][group], echo)
+        self.tables[some] = self._reseat(0, self.customers[some], tables, self.house[some], inside, self.class_tables[group], new * (old + self.root_fresh), t.customers[self.kind[group]], echo)
         inside = self.in_class()
         everyone, shared = np.full(len(word), everyone), np.full(len(word), self.root_fresh)
         self.class_tables = self._reseat(1, inside, np.minimum(self.class_tables, inside), t.tables[self.kind], self.at_root()[word], self.root_tables[word], shared, everyone, 0.0)
@@ -300,7 +302,7 @@ def _tell(table: pa.Table) -> pa.Table:
     """One owner's answers: its contexts' totals over all slices, to each slice in the order it asked."""
     rows = table.to_pylist()
     contexts = [B.unpacked_numbers(r["contexts"]) for r in rows]
-    _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    _, place = B.distinct(np.concatenate(contexts))
     cuts = np.cumsum([len(c) for c in contexts])[:-1]
     total = lambda name: np.split(np.bincount(place, np.concatenate([B.unpacked_numbers(r[name]) for r in rows]))[place], cuts)
     return _rows([{"slice": r["slice"], "owner": r["owner"], "customers": B.packed_numbers(c), "tables": B.packed_numbers(t)} for r, c, t in zip(rows, total("customers"), total("tables"))], TOLD)
