@@ -44,8 +44,8 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _lang_words(words: list[bytes], lang: str) -> np.ndarray:
-    """A key for each word of a language."""
-    return W.mix(W.hash_words(words) ^ W.hash_words([lang.encode()])[0])
+    """A key for each word of a language; the language's hash is mixed first, so "es" in ``de`` and "de" in ``es`` differ."""
+    return W.mix(W.hash_words(words) ^ W.mix(W.hash_words([lang.encode()])))
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

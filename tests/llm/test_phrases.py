@@ -50,6 +50,14 @@ def test_phrases_are_those_of_a_direct_count(spark, texts, budget):
     assert got == want
 
 
+def test_words_that_are_language_codes_are_counted_by_language(spark):
+    """Made-up texts in which each language's code is a word of the other one and of its own."""
+    texts = [("de", "es gibt es de gibt . " * 20), ("es", "de la de es la . " * 30), ("fr", "fr la fr de . " * 15)]
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    got = sorted(tuple(r) for r in mine_phrases(docs, longest=5, least=12, top=60).collect())
+    assert got == direct(texts, 5, 12, 60)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert mine_phrases(docs).collect() == []
