@@ -90,17 +90,22 @@ class _Nearest:
             own = slice(start, start + self.step)
             near = self.left[own] @ right
             slack = rounding * (self.norm[own] + norm.max())
-            if buckets is not None:
-                shared = np.zeros(near.shape, bool)
-                for mine, other in zip(self.buckets[own].T, buckets.T):
-                    shared |= mine[:, None] == other
-                near[~shared] = np.nan
             limit = self.limit[own]
-            if len(x) > self.k and np.isinf(limit).any():
-                limit = np.minimum(limit, np.nan_to_num(np.partition(near, self.k - 1, axis=1)[:, self.k - 1], nan=np.inf) + slack)
+            if np.isinf(limit).any():
+                if buckets is not None:
+                    near[~self._share(np.arange(start, start + len(near))[:, None], buckets[None])] = np.nan
+                if len(x) > self.k:
+                    limit = np.minimum(limit, np.nan_to_num(np.partition(near, self.k - 1, axis=1)[:, self.k - 1], nan=np.inf) + slack)
             query, reference = np.nonzero(near <= (limit + slack)[:, None])
+            if buckets is not None:
+                shared = self._share(start + query, buckets[reference])
+                query, reference = query[shared], reference[shared]
             self._keep(piece, start, query, reference, x, number, value)
 
+    def _share(self, query: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Whether queries and references agree in any of their buckets."""
+        return np.logical_or.reduce([self.buckets[query, i] == buckets[..., i] for i in range(buckets.shape[-1])])
+
     def _keep(self, piece: int, start: int, query: np.ndarray, reference: np.ndarray, x: np.ndarray, number: np.ndarray, value: np.ndarray) -> None:
         if not len(query):
             return
