@@ -48,6 +48,8 @@ def test_parse_date_layouts(spark):
         ("4 Sep 2021", dt.date(2021, 9, 4)),
         ("04 Sep 2021", dt.date(2021, 9, 4)),
         ("2021-02-30", None),
+        ("2021/2/3 10:00", None),
+        ("2021-02-03 10:00", None),
         ("13/01/2020", None),
         ("TBD", None),
         ("", None),

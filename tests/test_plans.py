@@ -26,6 +26,12 @@ def test_daily_rollup_aggregates_before_the_shuffle_and_prunes_columns(spark, sf
     assert "import_container" not in plan and "objectid" not in plan
 
 
+def test_daily_rollup_parses_each_date_once(spark, sf001):
+    raw = Workspace.of(spark, sf001).src.require("port_calls_daily")
+    years = rollups.yearly_parts(clean_daily_activity(raw), rollups.ACTIVITY_MEASURES)
+    assert years._jdf.queryExecution().optimizedPlan().toString().count("dd MMM yyyy") == 1
+
+
 def test_panel_plans_have_no_python_udfs(spark, sf001):
     for fn in (panel_jobs.events_yearly, panel_jobs.country_fanout, panel_jobs.explode_event_ports):
         plan = _plan(fn(spark, sf001))
