@@ -34,3 +34,9 @@ def test_identity_dropout_is_hashed_and_targets_identity_columns(spark):
     for r in out:
         expect = [1.0, 0.0, 0.0, 1.0, 0.0] if r["dropped"] else [1.0] * 5
         assert r["features"] == expect
+
+
+def test_dropout_compiles_to_plain_expressions(spark):
+    rows = spark.createDataFrame([("a", 2019, [1.0, 2.0])], "join_key string, year int, features array<double>")
+    plan = fx.identity_dropout(rows, ["meta__lat", "events__n_events"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
