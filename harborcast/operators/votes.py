@@ -1,16 +1,20 @@
 """Mean value of each row's k nearest reference rows, where both tables are large.
 
 Queries are dealt into blocks, and each block is one task that reads the
-packed reference rows chunk by chunk.  A matrix product gives the squared
-distances of a chunk up to rounding; only references that may be among a
-query's k nearest so far are compared exactly.  A task therefore holds one
-block, one chunk and k neighbours per query, and a query leaves it as one row.
+packed reference rows chunk by chunk, twice.  A matrix product gives the squared
+distances of a chunk up to rounding.  The first time they tell how far each
+query's k-th nearest reference is; the second time all nearer ones count, and
+only those at that distance are compared exactly.  A task therefore holds one
+block, one chunk and k distances per query, and a query leaves it as one row.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,8 @@ QUERY_ROWS = 8192  # queries of one task
 LEAST_ROWS = 256  # fewer queries are not worth a task that reads all references
 TASKS = 48  # as long as blocks stay between these sizes
 CHUNK_ROWS = 2048  # references compared at a time
-PIECE_BYTES = 32 << 20  # distances, or differences of rows, held at a time
+PIECE_BYTES = 32 << 20  # distances held at a time
+COMPARED_BYTES = 1 << 20  # differences of rows held at a time
 PACKED = "n int, x binary, bytes int, value binary, buckets binary"
 
 
@@ -64,52 +69,66 @@ def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray | None]:
     return np.ascontiguousarray(x), buckets
 
 
+def _finite(x: np.ndarray, buckets: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
+    """References with their squared lengths, buckets and places, without those at no finite distance from any row."""
+    norm = np.einsum("ij,ij->i", x, x)
+    known = np.flatnonzero(np.isfinite(norm))
+    return x[known], norm[known], buckets[known] if buckets is not None else None, known
+
+
 class _Nearest:
-    """The k nearest references of each query of a block among the chunks seen so far; ties go to the smaller number."""
+    """Mean value of the k nearest references of each query of a block; ties go to the smaller number.
+
+    It sees all references twice: ``look`` finds how far the k-th nearest is, up
+    to rounding, and ``add`` then compares exactly only what lies at that distance.
+    """
 
     def __init__(self, x: np.ndarray, buckets: np.ndarray | None, k: int):
         self.x, self.buckets, self.k = x, buckets, k
         self.norm = np.einsum("ij,ij->i", x, x)
         self.left = np.column_stack([x, self.norm, np.ones(len(x))])
-        self.limit = np.full(len(x), np.inf)  # squared distance of the k-th nearest
-        # For each piece of the block: query, distance, number and value of its candidates.
         self.step = max(1, PIECE_BYTES // (8 * CHUNK_ROWS))
-        self.found = [[np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0)] for _ in range(0, len(x), self.step)]
+        self.least = [np.full((min(self.step, len(x) - start), k), np.inf) for start in range(0, len(x), self.step)]
+        self.largest = 0.0  # squared length of the longest reference
+        self.total, self.inside = np.zeros(len(x)), np.zeros(len(x), np.int64)  # of references that are surely among the k
+        # For each piece of the block: query, distance, number and value of the references at the distance of the k-th.
+        self.found = [[np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.empty(0)] for _ in self.least]
         self.added = [0] * len(self.found)
 
-    def add(self, x: np.ndarray, buckets: np.ndarray | None, first: int, value: np.ndarray) -> None:
-        norm = np.einsum("ij,ij->i", x, x)
-        known = np.isfinite(norm)  # other rows are at no finite distance from any
-        x, norm, value, number = x[known], norm[known], value[known], first + np.flatnonzero(known)
-        buckets = buckets[known] if buckets is not None else None
-        if not len(x):
-            return
+    def _squares(self, x: np.ndarray, norm: np.ndarray, buckets: np.ndarray | None) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Squared distances of each piece of the block, up to rounding; not a number without a shared bucket."""
         right = np.column_stack([-2 * x, np.ones(len(x)), norm]).T
-        rounding = 8 * (x.shape[1] + 4) * np.finfo(float).eps
         for piece, start in enumerate(range(0, len(self.x), self.step)):
             own = slice(start, start + self.step)
             near = self.left[own] @ right
-            slack = rounding * (self.norm[own] + norm.max())
-            limit = self.limit[own]
-            if np.isinf(limit).any():
-                if buckets is not None:
-                    near[~self._share(np.arange(start, start + len(near))[:, None], buckets[None])] = np.nan
-                if len(x) > self.k:
-                    limit = np.minimum(limit, np.nan_to_num(np.partition(near, self.k - 1, axis=1)[:, self.k - 1], nan=np.inf) + slack)
-            query, reference = np.nonzero(near <= (limit + slack)[:, None])
             if buckets is not None:
-                shared = self._share(start + query, buckets[reference])
-                query, reference = query[shared], reference[shared]
-            self._keep(piece, start, query, reference, x, number, value)
+                near[~np.logical_or.reduce([self.buckets[own, i, None] == buckets[:, i] for i in range(buckets.shape[1])])] = np.nan
+            yield piece, own, near
 
-    def _share(self, query: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """Whether queries and references agree in any of their buckets."""
-        return np.logical_or.reduce([self.buckets[query, i] == buckets[..., i] for i in range(buckets.shape[-1])])
+    def look(self, x: np.ndarray, buckets: np.ndarray | None) -> None:
+        x, norm, buckets, _ = _finite(x, buckets)
+        self.largest = max(self.largest, norm.max(initial=0.0))
+        for piece, _, near in self._squares(x, norm, buckets):
+            self.least[piece] = np.partition(np.hstack([self.least[piece], near]), self.k - 1, axis=1)[:, : self.k]
+
+    def add(self, x: np.ndarray, buckets: np.ndarray | None, first: int, value: np.ndarray) -> None:
+        x, norm, buckets, known = _finite(x, buckets)
+        value, number = value[known], first + known
+        plain = np.isfinite(value)
+        rounding = 16 * (x.shape[1] + 4) * np.finfo(float).eps
+        for piece, own, near in self._squares(x, norm, buckets):
+            last = np.nan_to_num(self.least[piece][:, self.k - 1], nan=np.inf, posinf=np.inf)
+            slack = rounding * (self.norm[own] + self.largest)
+            inside = near < (last - slack)[:, None]
+            self.inside[own] += np.count_nonzero(inside, axis=1)
+            self.total[own] += inside @ np.where(plain, value, 0.0)
+            for i in np.flatnonzero(~plain):
+                self.total[own][inside[:, i]] += value[i]
+            query, reference = np.nonzero((near <= (last + slack)[:, None]) & ~inside)
+            self._keep(piece, own.start, query, reference, x, number, value)
 
     def _keep(self, piece: int, start: int, query: np.ndarray, reference: np.ndarray, x: np.ndarray, number: np.ndarray, value: np.ndarray) -> None:
-        if not len(query):
-            return
-        distance, size = np.empty(len(query)), max(1, PIECE_BYTES // (8 * max(1, x.shape[1])))
+        distance, size = np.empty(len(query)), max(1, COMPARED_BYTES // (8 * max(1, x.shape[1])))
         for i in range(0, len(query), size):
             part = slice(i, i + size)
             apart = self.x[start + query[part]] - x[reference[part]]
@@ -117,32 +136,53 @@ class _Nearest:
         new = [query, distance, number[reference], value[reference]]
         self.found[piece] = [np.concatenate(both) for both in zip(self.found[piece], new)]
         self.added[piece] += len(query)
-        if np.isinf(self.limit[start]) or self.added[piece] > self.step * self.k // 2:
-            self._cut(piece, start)
+        if self.added[piece] > self.step * self.k // 2:
+            self._cut(piece, self.k)
 
-    def _cut(self, piece: int, start: int) -> None:
+    def _cut(self, piece: int, most: int | np.ndarray) -> None:
+        """Keeps the nearest ``most`` of each query."""
         query, distance, number, _ = self.found[piece]
         order = np.lexsort((number, distance, query))
         query = query[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
-        kept = (rank < self.k) & np.isfinite(distance[order])
+        kept = (rank < (most if np.isscalar(most) else most[query])) & np.isfinite(distance[order])
         self.found[piece] = [c[order[kept]] for c in self.found[piece]]
-        last = kept & (rank == self.k - 1)
-        self.limit[start + query[last]] = distance[order[last]] ** 2 * (1 + 1e-12)
         self.added[piece] = 0
 
     def means(self) -> np.ndarray:
         """Mean value of each query's neighbours; not a number where there are none."""
         out = []
         for piece, start in enumerate(range(0, len(self.x), self.step)):
-            self._cut(piece, start)
+            own = slice(start, start + self.step)
+            self._cut(piece, self.k - self.inside[own])
             query, _, _, value = self.found[piece]
-            size = min(self.step, len(self.x) - start)
-            n = np.bincount(query, minlength=size)
-            out.append(np.where(n > 0, np.bincount(query, value, minlength=size) / np.maximum(n, 1), np.nan))
+            size = len(self.least[piece])
+            n = self.inside[own] + np.bincount(query, minlength=size)
+            total = self.total[own] + np.bincount(query, value, minlength=size)
+            out.append(np.where(n > 0, total / np.maximum(n, 1), np.nan))
         return np.concatenate(out)
 
 
+def _voted(rows: Iterator[dict], k: int) -> Iterator[pa.RecordBatch]:
+    """The scored queries of one block: its packed queries come first, then all references, which wait on disk for their second turn."""
+    queries = next(rows)
+    if queries["first"] >= 0:
+        return  # a block without queries
+    nearest = _Nearest(*_unpacked(queries), k)
+    with TemporaryFile() as seen:
+        for row in rows:
+            nearest.look(*_unpacked(row))
+            pickle.dump(row, seen)
+        end = seen.tell()
+        seen.seek(0)
+        while seen.tell() < end:
+            row = pickle.load(seen)
+            nearest.add(*_unpacked(row), row["first"], np.frombuffer(row["value"]))
+    ids = pa.ipc.open_stream(queries["ids"]).read_all()
+    score = pa.array(nearest.means(), from_pandas=True)
+    yield ids.append_column("score", score).combine_chunks().to_batches()[0]
+
+
 def mean_of_nearest(queries: DataFrame, refs: DataFrame, k: int, q_ids: list[str], r_ids: list[str], value: str, buckets: str | None = None) -> DataFrame:
     """``queries`` without ``features`` and with ``score``, the mean ``value`` of the k nearest ``refs`` (all, if fewer).
 
@@ -166,24 +206,9 @@ def mean_of_nearest(queries: DataFrame, refs: DataFrame, k: int, q_ids: list[str
     sent = packed.unionByName(chunks.crossJoin(every), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, nearest = None, None
-
-        def scored() -> pa.RecordBatch:
-            score = pa.array(nearest.means(), from_pandas=True)
-            return ids.append_column("score", score).combine_chunks().to_batches()[0]
-
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                if row["first"] < 0:
-                    if ids is not None:
-                        yield scored()
-                    current = row["block"]
-                    ids, nearest = pa.ipc.open_stream(row["ids"]).read_all(), _Nearest(*_unpacked(row), k)
-                elif ids is not None and row["block"] == current:
-                    nearest.add(*_unpacked(row), row["first"], np.frombuffer(row["value"]))
-        if ids is not None:
-            yield scored()
+        rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+        for _, block in groupby(rows, lambda row: row["block"]):
+            yield from _voted(block, k)
 
     schema = queries.select(*[f.name for f in rest]).withColumn("score", F.lit(None).cast("double")).schema
     return sent.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "first").mapInArrow(run, schema)

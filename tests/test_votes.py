@@ -47,3 +47,17 @@ def test_each_query_leaves_its_task_as_one_row(spark):
     assert found.count() == 300
     assert votes.mean_of_nearest(rows.limit(0), rows, 5, ["id"], ["id"], "label").count() == 0
     assert votes.mean_of_nearest(rows, rows.limit(0), 5, ["id"], ["id"], "label").where("score is null").count() == 300
+
+
+def test_only_references_at_the_distance_of_the_last_neighbour_are_compared_exactly():
+    """Nearer ones are known to count from the matrix product, which is far cheaper."""
+    rng = np.random.default_rng(5)
+    q, r = rng.normal(size=(40, 6)), rng.normal(size=(600, 6))
+    value = rng.integers(0, 2, len(r)).astype(float)
+    nearest = votes._Nearest(q, None, 50)
+    for start in range(0, len(r), 100):
+        nearest.look(r[start : start + 100], None)
+    for start in range(0, len(r), 100):
+        nearest.add(r[start : start + 100], None, start, value[start : start + 100])
+    assert sum(len(query) for query, *_ in nearest.found) == len(q)
+    assert nearest.means().tolist() == pytest.approx(direct(q, r, value, 50, np.ones((len(q), len(r)), bool)))
