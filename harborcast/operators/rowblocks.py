@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from harborcast.session import ensure_checkpoint_dir
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+TASK_BLOCKS = 16  # blocks that a task reads at most
 COMBINED_AT_ONCE = 64  # arrays that the driver combines; more are combined in groups first
 PARTS = ("x", "label", "weight", "year", "key")
 
@@ -61,7 +62,11 @@ class RowBlocks:
         keyed = train.select("features", F.col("label").cast("double").alias("label"), F.col("weight").cast("double").alias("weight"), year.alias("year"), F.xxhash64(*names).alias("key"))
         placed = keyed.withColumn("block", F.pmod("key", F.lit(self.count)).cast("int"))
         schema = "block int, " + ", ".join(f"{c} binary" for c in PARTS)
-        self.table = placed.groupBy("block").applyInArrow(_pack, schema).checkpoint().persist()
+        # Blocks are placed by their numbers, so that all tasks of a pass have about as many.  A pass is
+        # short, and starting a task costs more than reading a block: there is one for each core, if that will do.
+        tasks = min(self.count, max(train.sparkSession.sparkContext.defaultParallelism, ceil(self.count / TASK_BLOCKS)))
+        packed = placed.repartitionById(self.count, F.col("block")).groupBy("block").applyInArrow(_pack, schema)
+        self.table = packed.checkpoint().coalesce(tasks).persist()
 
     def __enter__(self) -> RowBlocks:
         return self
