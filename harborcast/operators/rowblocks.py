@@ -4,17 +4,20 @@ Rows are dealt into blocks by a hash of their key and sorted inside, so a block
 holds the same matrix however the input was partitioned.  Each pass is one
 job: every task computes an array for its blocks, and these arrays are combined
 in the order of the blocks.  Models are therefore reproducible to the last bit,
-and only arrays of the size of a model reach the driver.
+and only arrays of the size of a model reach the driver.  The blocks are kept as an
+RDD of pickled rows: Spark hands those to Python as they are, and a learner makes
+hundreds of passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,41 +69,34 @@ class RowBlocks:
         # short, and starting a task costs more than reading a block: there is one for each core, if that will do.
         tasks = min(self.count, max(train.sparkSession.sparkContext.defaultParallelism, ceil(self.count / TASK_BLOCKS)))
         packed = placed.repartitionById(self.count, F.col("block")).groupBy("block").applyInArrow(_pack, schema)
-        self.table = packed.checkpoint().coalesce(tasks).persist()
+        self.table = packed.checkpoint().coalesce(tasks)
+        self.blocks = self.table.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __enter__(self) -> RowBlocks:
         return self
 
     def __exit__(self, *exc) -> None:
-        self.table.unpersist()
+        self.blocks.unpersist()
 
     def combine(self, compute: Callable[[Rows], np.ndarray], add: Callable = np.add) -> np.ndarray:
         """``compute`` of all blocks, combined by ``add`` in the order of the blocks."""
         width = self.width
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    read = {c: np.frombuffer(row[c], np.uint64 if c == "key" else np.float64) for c in PARTS}
-                    found = compute(Rows(**read | {"x": read["x"].reshape(-1, width)}))
-                    yield pa.RecordBatch.from_arrays([pa.array([row["block"]], pa.int32()), pa.array([found.astype(np.float64).tobytes()], pa.binary())], names=["block", "found"])
-
-        def merged(table: pa.Table) -> pa.Table:
-            table = table.sort_by("block")
-            total = None
-            for value in table.column("found").to_pylist():
-                value = np.frombuffer(value)
-                total = value if total is None else add(total, value)
-            return pa.table({"block": table.column("block")[:1], "found": pa.array([total.tobytes()], pa.binary())})
-
-        found = self.table.mapInArrow(run, "block int, found binary")
+        def run(row: tuple) -> tuple[int, np.ndarray]:
+            read = {c: np.frombuffer(v, np.uint64 if c == "key" else np.float64) for c, v in zip(PARTS, row[1:])}
+            return row[0], compute(Rows(**read | {"x": read["x"].reshape(-1, width)})).astype(np.float64)
+
+        def merged(found: Iterable[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+            (first, total), *others = sorted(found, key=lambda f: f[0])
+            for _, value in others:
+                total = add(total, value)
+            return first, total
+
+        found = self.blocks.map(run)
         if self.count > COMBINED_AT_ONCE:
-            found = found.groupBy(F.floor(F.col("block") / isqrt(self.count)).alias("group")).applyInArrow(merged, "block int, found binary")
-        values = [np.frombuffer(r["found"]) for r in sorted(found.collect(), key=lambda r: r["block"])]
-        total = values[0].copy()
-        for value in values[1:]:
-            total = add(total, value)
-        return total
+            size = isqrt(self.count)
+            found = found.map(lambda f: (f[0] // size, f)).groupByKey().map(lambda group: merged(group[1]))
+        return merged(found.collect())[1]
 
     def sample(self, size: int) -> np.ndarray:
         """Features of about ``size`` rows (all, if there are fewer), chosen by their keys."""
