@@ -187,22 +187,38 @@ class NetworkModel(FittedModel):
         return sigmoid(network_margin(self.flat, self.sizes, x)[0])
 
 
-def fit_network(train: DataFrame, seed: int, hidden: tuple[int, ...] = (16, 8), penalty: float = 5.0, first_step: float = 1e-4, passes: int = 500, tolerance: float = 1e-6) -> NetworkModel:
-    """Minimises the weighted logistic loss plus ``penalty / 2`` times the squared weights (not the biases)."""
+def fit_networks(blocks: RowBlocks, years: np.ndarray, label_weights: np.ndarray, seed: int, hidden: tuple[int, ...] = (16, 8), penalty: float = 5.0, first_step: float = 1e-4, passes: int = 500, tolerance: float = 1e-6) -> list[NetworkModel]:
+    """Networks that minimise the weighted logistic loss plus ``penalty / 2`` times the squared weights (not the biases).
+
+    As in :func:`fit_logistics`, network ``i`` learns from rows up to the year ``years[i]`` and
+    multiplies a row's weight by ``label_weights[i, label]``.
+    """
+    sizes = np.array([blocks.width, *hidden, 1])
+    rng, start, punished = np.random.default_rng(seed), [], []
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        reach = (6 / (a + b)) ** 0.5
+        start += [rng.uniform(-reach, reach, a * b), np.zeros(b)]
+        punished += [np.ones(a * b), np.zeros(b)]
+    start, punished = np.concatenate(start), np.concatenate(punished)
+
+    def seen(rows: Rows, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = slice(None) if rows.year.max() <= years[i] else rows.year <= years[i]
+        return rows.x[own], rows.label[own], rows.weight[own] * label_weights[i, rows.label[own].astype(int)]
+
+    every = range(len(years))
+    total = np.maximum(blocks.combine(lambda rows: np.array([seen(rows, i)[2].sum() for i in every])), 1e-300)
+
+    def evaluate(points: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = blocks.combine(lambda rows: np.concatenate([network_sums(flat, sizes, *seen(rows, i)) for flat, i in zip(points, which)]))
+        found = found.reshape(len(which), -1)
+        losses = found[:, -1] + penalty / 2 * (punished * points**2).sum(axis=1)
+        return losses / total[which], (found[:, :-1] + penalty * punished * points) / total[which, None]
+
+    found = minimise(evaluate, np.tile(start, (len(years), 1)), passes, tolerance, first_step)
+    return [NetworkModel(flat, sizes) for flat in found]
+
+
+def fit_network(train: DataFrame, seed: int, **options) -> NetworkModel:
+    """One network that learns from all rows; ``options`` are those of :func:`fit_networks`."""
     with RowBlocks(train) as blocks:
-        sizes = np.array([blocks.width, *hidden, 1])
-        rng, start, punished = np.random.default_rng(seed), [], []
-        for a, b in zip(sizes[:-1], sizes[1:]):
-            reach = (6 / (a + b)) ** 0.5
-            start += [rng.uniform(-reach, reach, a * b), np.zeros(b)]
-            punished += [np.ones(a * b), np.zeros(b)]
-        start, punished = np.concatenate(start), np.concatenate(punished)
-        total = max(float(blocks.combine(lambda rows: rows.weight.sum(keepdims=True))[0]), 1e-300)
-
-        def evaluate(points: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            flat = points[0]
-            found = blocks.combine(lambda rows: network_sums(flat, sizes, rows.x, rows.label, rows.weight))
-            loss = found[-1] + penalty / 2 * (punished * flat**2).sum()
-            return np.array([loss / total]), (found[:-1] + penalty * punished * flat)[None] / total
-
-        return NetworkModel(minimise(evaluate, start[None], passes, tolerance, first_step)[0], sizes)
+        return fit_networks(blocks, np.array([np.inf]), np.ones((1, 2)), seed, **options)[0]

@@ -64,9 +64,12 @@ def fit_boosted_trees(train: DataFrame, seed: int = SEED) -> FittedModel:
     return trees.fit_boosted(train, seed, rounds=100, depth=2, rate=0.05, rows_share=0.5, features_share=0.1, l1=50.0, l2=50.0)
 
 
+#: Two hidden layers and a logistic output, with row weights and an L2 penalty.
+NETWORK = {"hidden": (16, 8), "penalty": 5.0, "first_step": 1e-4, "passes": 500}
+
+
 def fit_mlp(train: DataFrame, seed: int = SEED) -> FittedModel:
-    """Two hidden layers (16, 8) and a logistic output, with row weights and an L2 penalty of 5."""
-    return descent.fit_network(train, seed, hidden=(16, 8), penalty=5.0, first_step=1e-4, passes=500)
+    return descent.fit_network(train, seed, **NETWORK)
 
 
 def save(model, spark: SparkSession, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -121,20 +122,25 @@ def _class_weight(counts: dict[int, int], label: int) -> float:
     return min(2.0, max(1.0, sum(counts.values()) / (2 * counts[label]))) if counts.get(label) else 1.0
 
 
-def _logistic_fold_aucs(fs: FeatureSpace, folds: list[tuple[int, int, list[int]]], counts: dict[int, dict[int, int]]) -> dict[int, float | None]:
-    """AUC of each fold's regression; all folds are fitted in one series of passes over the training rows."""
+def _joint_fold_aucs(fs: FeatureSpace, kind: str, folds: list[tuple[int, int, list[int]]], counts: dict[int, dict[int, int]]) -> dict[int, float | None]:
+    """AUC of each fold's regression or network; all folds are fitted in one series of passes over the training rows."""
     seen = {i: {c: sum(counts[y].get(c, 0) for y in years) for c in (0, 1)} for i, _, years in folds}
     fitted = [f for f in folds if min(seen[f[0]].values())]  # a model that has seen one class scores all rows alike
     out = {i: 0.5 if len(counts[y]) == 2 else None for i, y, _ in folds}
     if fitted:
-        rows = fs.augmented_train().where(F.col("year") >= CV_FIRST_YEAR).withColumn("weight", F.lit(1.0))
+        last = np.array([years[-1] for *_, years in fitted])
+        rows = fs.augmented_train().where(F.col("year").between(CV_FIRST_YEAR, int(last.max()))).withColumn("weight", F.lit(1.0))
         weights = np.array([[_class_weight(seen[i], c) for c in (0, 1)] for i, _, _ in fitted])
-        with RowBlocks(rows) as blocks:
-            used = np.ones((len(fitted), blocks.width), bool)
-            found = descent.fit_logistics(blocks, np.array([years[-1] for *_, years in fitted]), weights, used)
-        place = F.create_map(*[F.lit(v) for n, (_, y, _) in enumerate(fitted) for v in (y, n)])
         held_out = fs.model_rows(fs.train()).where(F.col("year").isin([y for _, y, _ in fitted])).select("year", "label", "features")
-        scored = descent.score_all(held_out, found).select("label", F.col("year").alias("model"), F.expr("scores")[place[F.col("year")]].alias("score"))
+        with RowBlocks(rows) as blocks:
+            if kind == "mlp":
+                networks = descent.fit_networks(blocks, last, weights, models.SEED, **models.NETWORK)
+                each = [models.score(n, held_out.where(F.col("year") == y)) for n, (_, y, _) in zip(networks, fitted)]
+                scored = reduce(DataFrame.unionByName, each).withColumnRenamed("year", "model")
+            else:
+                found = descent.fit_logistics(blocks, last, weights, np.ones((len(fitted), blocks.width), bool))
+                place = F.create_map(*[F.lit(v) for n, (_, y, _) in enumerate(fitted) for v in (y, n)])
+                scored = descent.score_all(held_out, found).select("label", F.col("year").alias("model"), F.expr("scores")[place[F.col("year")]].alias("score"))
         aucs = {r["model"]: r["auc"] for r in metrics.roc_auc_gini(scored).collect()}
         out |= {i: aucs[y] for i, y, _ in fitted}
     return out
@@ -161,8 +167,8 @@ def _cross_validation(fs: FeatureSpace, kind: str) -> DataFrame:
         scored = neighbour_share(val, tr) if kind == "knn" else models.score(FITTERS[kind][0](tr), val)
         return metrics.roc_auc_gini(scored.withColumn("model", F.lit(kind))).collect()[0]["auc"]
 
-    if kind == "logistic":
-        aucs = _logistic_fold_aucs(fs, folds, counts)
+    if kind in ("logistic", "mlp"):
+        aucs = _joint_fold_aucs(fs, kind, folds, counts)
     else:
         # These folds are independent fits: submit them together so their jobs overlap.
         with ThreadPoolExecutor(max_workers=5) as pool:

@@ -119,6 +119,19 @@ def test_several_regressions_in_one_series_of_passes(spark):
         assert np.abs(off.sum()) < 1e-2 and np.abs((off @ x[rows] + b[:-1] / 0.05)[used[i]]).max() < 1e-2
 
 
+def test_several_networks_in_one_series_of_passes(spark, monkeypatch):
+    df, x, _ = training_rows(spark)
+    years, weights, passes = np.array([2012, 2015]), np.array([[1.0, 2.0], [1.5, 1.0]]), []
+    combine = RowBlocks.combine
+    monkeypatch.setattr(RowBlocks, "combine", lambda *args: passes.append(1) or combine(*args))
+    with RowBlocks(df.withColumn("weight", F.lit(1.0))) as blocks:
+        found = descent.fit_networks(blocks, years, weights, seed=1, passes=40)
+    assert len(passes) <= 41
+    for network, year, (no, yes) in zip(found, years, weights):
+        own = df.where(F.col("year") <= int(year)).withColumn("weight", F.when(F.col("label") == 1, float(yes)).otherwise(float(no)))
+        assert network.scores(x) == pytest.approx(descent.fit_network(own, seed=1, passes=40).scores(x), abs=1e-6)
+
+
 def test_models_score_alike_after_reloading(spark, tmp_path):
     df, x, _ = training_rows(spark, n=200)
     for i, model in enumerate((trees.fit_random_thresholds(df, 1, trees=5), trees.fit_boosted(df, 1, rounds=3), descent.fit_network(df, 1, passes=5))):
