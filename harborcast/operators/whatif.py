@@ -131,15 +131,19 @@ def scenario_neighbors(resolved: DataFrame, snapshot: DataFrame, k: int = 50, gr
     return nb.select(*groups, "scenario_id", F.col("nb_join_key").alias("join_key"), "distance", F.col("rank").cast("int"))
 
 
-def decay_weights(nb: DataFrame, groups: list[str] | None = None) -> DataFrame:
+def decay_weight(scenario: list[str]) -> Column:
     """exp(-(d - d_min) / (sigma + 1e-12)); sigma = population deviation, else mean, else 1."""
-    groups = groups or []
-    w = Window.partitionBy(*groups, "scenario_id")
+    w = Window.partitionBy(*scenario)
     sd = F.stddev_pop("distance").over(w)
     mean = F.avg("distance").over(w)
     sigma = F.when(sd > 0, sd).when(mean > 0, mean).otherwise(1.0)
-    weight = F.exp(-(F.col("distance") - F.min("distance").over(w)) / (sigma + 1e-12))
-    return nb.select(*groups, "scenario_id", "join_key", "distance", weight.alias("weight"))
+    return F.exp(-(F.col("distance") - F.min("distance").over(w)) / (sigma + 1e-12))
+
+
+def decay_weights(nb: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """The :func:`decay_weight` of every neighbour."""
+    groups = groups or []
+    return nb.select(*groups, "scenario_id", "join_key", "distance", decay_weight([*groups, "scenario_id"]).alias("weight"))
 
 
 def _set_positions(features: Column, positions: list[int], value: Column) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harborcast.operators import mitigation as mg
+from harborcast.operators import neighbors
 from harborcast.operators import whatif as wi
 from harborcast.operators.features import select_positions
 from harborcast.plans import model_jobs
@@ -141,36 +142,65 @@ class WhatIf:
         return ranking
 
     # Portfolio risk -----------------------------------------------------------------
+    def fundable(self, funded: list[str], factors: list[float]) -> tuple[DataFrame, DataFrame]:
+        """What any portfolio of ``funded`` ports needs of the snapshot; stored once.
+
+        First every source and funded port with its event features times each factor.
+        Then the other ports nearest to each scenario's source, for each factor of the source.
+        """
+        content = hashlib.sha256(repr((funded, factors)).encode()).hexdigest()[:24]
+        snap = self.snapshot().select("join_key", "features")
+
+        def scaled():
+            keys = self.resolved().select(F.col("source_key").alias("join_key"))
+            keys = keys.unionByName(self.spark.createDataFrame([(k,) for k in funded], "join_key string")).distinct()
+            rows = snap.join(F.broadcast(keys), "join_key").withColumn("factor", F.explode(F.array(*[F.lit(f) for f in factors])))
+            return rows.withColumn("features", mg.scale_funded(F.col("features"), self.event_positions, F.col("factor")))
+
+        states = self.ws.stored(f"fundable_ports_{content}", scaled)
+
+        def nearest():
+            rest = snap.join(F.broadcast(states.select("join_key").distinct()), "join_key", "left_anti")
+            sources = self.resolved().select("scenario_id", F.col("source_key").alias("join_key")).join(states, "join_key")
+            found = neighbors.knn(sources, rest, NEIGHBOURS, ["scenario_id", "factor"], ["join_key"])
+            found = found.select("scenario_id", "factor", F.col("nb_join_key").alias("join_key"), "distance")
+            return snap.join(F.broadcast(found), "join_key")
+
+        return states, self.ws.stored(f"nearest_other_ports_{content}", nearest)
+
     def portfolio_risk(self, portfolios: DataFrame, factors=TRIAL_FACTORS) -> DataFrame:
         """Mean and population deviation over trials of the summed shocked risk, per portfolio.
 
         ``portfolios``: (portfolio_id, join_key, fraction, marginal_key); a
         portfolio with no funded port has a null join_key.  Each portfolio
         scales its funded ports' event features by max(0, 1 - fraction) and
-        recomputes neighbours, weights and impacts on that snapshot.
+        has the neighbours, weights and impacts of that snapshot.  Few ports differ
+        between portfolios, so all others are searched once for all of them.
         """
-        ids = sorted({r[0] for r in portfolios.select("portfolio_id").distinct().collect()})
-        ev = self.event_positions
-        snap = self.snapshot().withColumn("portfolio_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])))
-        fund = portfolios.where(F.col("join_key").isNotNull()).groupBy("portfolio_id", "join_key").agg(
-            F.max(F.greatest(F.lit(0.0), 1 - F.col("fraction"))).alias("factor")
-        )
-        snap = snap.join(fund, ["portfolio_id", "join_key"], "left").withColumn(
-            "features", mg.scale_funded(F.col("features"), ev, F.col("factor"))
-        ).drop("factor")
-        # Named by what is funded, so that another run's portfolios are never taken for these.
-        funded = sorted(map(str, portfolios.select("portfolio_id", "join_key", "fraction").distinct().collect()))
-        content = hashlib.sha256("\n".join(funded).encode()).hexdigest()[:24]
-        snap = self.ws.stored(f"portfolio_snapshot_{content}", lambda built=snap: built)
-        res = self.resolved().withColumn("portfolio_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])))
-        nb = wi.scenario_neighbors(res, snap, NEIGHBOURS, groups=["portfolio_id"])
-        w = wi.decay_weights(nb, groups=["portfolio_id"])
-        scorer = self.scorer()
-        rows = w.join(res.select("portfolio_id", "scenario_id", "shock", "source_key"), ["portfolio_id", "scenario_id"]).join(
-            snap.select("portfolio_id", "join_key", "features"), ["portfolio_id", "join_key"]
-        ).where(F.col("join_key") != F.col("source_key"))
+        given = portfolios.select("portfolio_id", "join_key", "fraction").distinct().collect()
+        ids = sorted({r["portfolio_id"] for r in given})
+        scale = {}
+        for r in given:
+            if r["join_key"] is not None:
+                place = (r["portfolio_id"], r["join_key"])
+                scale[place] = max(0.0, 1 - r["fraction"], scale.get(place, 0.0))
+        ev, scorer = self.event_positions, self.scorer()
+        states, nearest = self.fundable(sorted({k for _, k in scale}), sorted({1.0, *scale.values()}))
+        every = self.spark.createDataFrame([(i,) for i in ids], "portfolio_id bigint")
+        funded = self.spark.createDataFrame([(*place, f) for place, f in sorted(scale.items())], "portfolio_id bigint, join_key string, factor double")
+        own = every.crossJoin(states.select("join_key").distinct()).join(funded, ["portfolio_id", "join_key"], "left")
+        own = own.fillna(1.0, ["factor"]).join(states, ["join_key", "factor"])
+        res = self.resolved().select("scenario_id", "shock", "source_key")
+        sources = res.join(own.withColumnRenamed("join_key", "source_key"), "source_key")
+        within = neighbors.knn(sources, own, NEIGHBOURS, ["scenario_id"], ["join_key"], groups=["portfolio_id"], exclude=("source_key", "join_key"))
+        within = within.withColumnRenamed("nb_join_key", "join_key").join(own, ["portfolio_id", "join_key"])
+        columns = ["portfolio_id", "scenario_id", "join_key", "distance", "features"]
+        outside = sources.select("portfolio_id", "scenario_id", "factor").join(nearest, ["scenario_id", "factor"])
+        order = Window.partitionBy("portfolio_id", "scenario_id").orderBy("distance", "join_key")
+        near = within.select(*columns).unionByName(outside.select(*columns)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS)
+        rows = near.withColumn("weight", wi.decay_weight(["portfolio_id", "scenario_id"])).join(res, "scenario_id")
         trials = F.explode(F.array(*[F.struct(F.lit(t + 1).alias("trial"), F.lit(f).alias("factor")) for t, f in enumerate(factors)]))
-        rows = rows.select("*", trials.alias("tr")).select("portfolio_id", "scenario_id", "join_key", "features", "weight", F.col("tr.trial").alias("trial"), (F.col("shock") * F.col("tr.factor")).alias("shock"))
+        rows = rows.select("*", trials.alias("tr")).select("portfolio_id", "features", "weight", F.col("tr.trial").alias("trial"), (F.col("shock") * F.col("tr.factor")).alias("shock"))
         bumped = wi._add_positions(F.col("features"), ev, F.col("shock") * wi.SPREAD * F.col("weight"))
         scored = rows.select("portfolio_id", "trial", scorer(bumped).alias("shocked"), scorer(F.col("features")).alias("base"))
         hit = scored.where(F.col("shocked") - F.col("base") >= wi.MIN_INCREASE)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from harborcast.operators import mitigation, neighbors, whatif
 from harborcast.plans import eval_jobs, model_jobs, whatif_jobs
 
 
@@ -44,3 +47,22 @@ def test_approximate_neighbours_score_like_exact_ones(spark, sf0001):
     near = {(r.join_key, r.year): r.score for r in eval_jobs.approx_knn_classify(spark, sf0001, k=20).collect()}
     assert near.keys() == exact.keys() and all(0 <= s <= 1 for s in near.values())
     assert sum(abs(near[k] - exact[k]) for k in exact) / len(exact) < 0.05
+
+
+def test_portfolios_share_one_search_of_the_ports_they_leave_alone(spark, sf0001, monkeypatch):
+    job = whatif_jobs.WhatIf.of(spark, sf0001)
+    keys, searched, knn = job.source_keys(), [], neighbors.knn
+    monkeypatch.setattr(neighbors, "knn", lambda queries, refs, *args, **named: searched.append(refs.count()) or knn(queries, refs, *args, **named))
+    portfolios = job.portfolios(keys[:1], keys[1:3], 0.25)
+    found = {r.portfolio_id: r.mean_risk for r in job.portfolio_risk(portfolios).collect()}
+    assert sum(searched) <= job.snapshot().count() + 3 * len(keys)
+    for i, funded in enumerate((keys[:1], keys[:2], [keys[0], keys[2]])):
+        factor = F.when(F.col("join_key").isin(funded), 0.75)
+        snap = job.snapshot().withColumn("features", mitigation.scale_funded(F.col("features"), job.event_positions, factor))
+        weights = whatif.decay_weights(whatif.scenario_neighbors(job.resolved(), snap, whatif_jobs.NEIGHBOURS))
+        risks = []
+        for trial in whatif_jobs.TRIAL_FACTORS:
+            shocks = job.resolved().withColumn("shock", F.col("shock") * trial)
+            shocked = whatif.apply_shocks(shocks, weights, snap, job.event_positions)
+            risks.append(whatif.scenario_impacts(snap, shocked, shocks, job.scorer()).agg(F.sum("shocked_risk")).first()[0] or 0.0)
+        assert found[i] == pytest.approx(sum(risks) / len(risks))
